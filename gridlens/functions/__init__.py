@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs."""
 
-from gridlens.functions.rounding import rnd, safe_corr, pct
+from gridlens.functions.rounding import denoise, pct, rnd, safe_corr
 from gridlens.functions.calendar import (
     calendar_columns,
     is_peak,
@@ -18,6 +18,7 @@ from gridlens.functions.codes import (
 
 __all__ = [
     "rnd",
+    "denoise",
     "safe_corr",
     "pct",
     "calendar_columns",

@@ -18,6 +18,17 @@ def rnd(col: Column | str, digits: int) -> Column:
     return F.bround(c.cast("decimal(38,9)"), digits).cast("double")
 
 
+def denoise(col: Column | str) -> Column:
+    """Snap a double to 9 decimals: ``rint(x * 1e9) / 1e9``.
+
+    Means and differences of 2-dp prices carry binary noise that depends on summation
+    order (30.000000000000004 instead of 30).  Snapping them before thresholds such as
+    ``spread < -30`` makes the comparison, and so the result, independent of partitioning.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * F.lit(1e9)) / F.lit(1e9)
+
+
 def pct(part: Column, whole: Column) -> Column:
     """``part / whole * 100`` with null instead of a division error for a zero whole."""
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)

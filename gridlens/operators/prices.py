@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.rounding import rnd
+from gridlens.functions.rounding import denoise, rnd
 
 KEY = ("node_id", "timestamp_utc")
 # Fixed lira to euro rate used by the Turkish price feed.
@@ -97,7 +97,7 @@ def hourly_prices(raw: DataFrame, euro: bool = False, fx: float = TRY_PER_EUR) -
     value = to_euro("price", "currency", fx) if euro else F.col("price")
     return clean.groupBy("node_id", "timestamp_h").agg(
         F.first("zone").alias("zone"),
-        F.avg(value).alias("price"),
+        denoise(F.avg(value)).alias("price"),
         F.count(F.lit(1)).alias("intervals"),
     ).select("node_id", "zone", "timestamp_h", "price", "intervals")
 
@@ -108,5 +108,5 @@ def zone_hourly_prices(raw: DataFrame, zones: list[str] | None = None) -> DataFr
     src = raw.where(F.col("zone").isin(*zones)) if zones else raw
     clean = settle_first_landed(src, ["zone"])
     return clean.groupBy("zone", F.date_trunc("hour", "timestamp_utc").alias("timestamp_h")).agg(
-        F.avg("price").alias("price")
+        denoise(F.avg("price")).alias("price")
     )

@@ -13,6 +13,11 @@ def rnd(expr: str, digits: int) -> str:
     return f"CAST(round_even(CAST(({expr}) AS DECIMAL(38,9)), {digits}) AS DOUBLE)"
 
 
+def denoise(expr: str) -> str:
+    """Snap to 9 decimals, as ``gridlens.functions.denoise``."""
+    return f"(round_even(({expr}) * 1e9, 0) / 1e9)"
+
+
 def utc(expr: str) -> str:
     """UTC wall clock of an instant column."""
     return f"timezone('UTC', {expr})"
@@ -43,14 +48,14 @@ HOURLY_PRICES = CLEAN_PRICES + """,
 hourly AS (
   SELECT node_id, any_value(zone) AS zone,
          date_trunc('hour', timezone('UTC', timestamp_utc)) AS th,
-         avg(price) AS price, count(*) AS intervals
+         (round_even(avg(price) * 1e9, 0) / 1e9) AS price, count(*) AS intervals
   FROM clean GROUP BY node_id, date_trunc('hour', timezone('UTC', timestamp_utc)))"""
 
 # Hourly node prices in euro, lira converted row by row at 35.
 HOURLY_EURO_PRICES = CLEAN_PRICES + """,
 hourly AS (
   SELECT node_id, date_trunc('hour', timezone('UTC', timestamp_utc)) AS th,
-         avg(CASE WHEN currency = 'TRY' THEN price / 35.0 ELSE price END) AS price
+         (round_even(avg(CASE WHEN currency = 'TRY' THEN price / 35.0 ELSE price END) * 1e9, 0) / 1e9) AS price
   FROM clean GROUP BY node_id, date_trunc('hour', timezone('UTC', timestamp_utc)))"""
 
 # Turkish-zone clean prices on the local wall clock (UTC + 3).
@@ -62,12 +67,13 @@ tr AS (
 # Hourly zone prices for the five cross-border zones on the hours all five share.
 ALIGNED_ZONES = CLEAN_PRICES + """,
 zone_hourly AS (
-  SELECT zone, date_trunc('hour', timezone('UTC', timestamp_utc)) AS th, avg(price) AS price
+  SELECT zone, date_trunc('hour', timezone('UTC', timestamp_utc)) AS th,
+         (round_even(avg(price) * 1e9, 0) / 1e9) AS price
   FROM clean WHERE zone IN ('DE_LU', 'FR', 'NL', 'NO2', 'PL') GROUP BY 1, 2),
 aligned AS (
   SELECT zone, th, price FROM zone_hourly
   WHERE th IN (SELECT th FROM zone_hourly GROUP BY th HAVING count(DISTINCT zone) = 5)),
 spreads AS (
-  SELECT a.th, a.zone, a.price - b.price AS spread
+  SELECT a.th, a.zone, (round_even((a.price - b.price) * 1e9, 0) / 1e9) AS spread
   FROM aligned a JOIN aligned b ON a.th = b.th AND b.zone = 'DE_LU'
   WHERE a.zone <> 'DE_LU')"""

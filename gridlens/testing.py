@@ -28,8 +28,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif str(s.dtype).startswith("datetime64"):
             out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and len(s) and any(isinstance(v, (list, tuple)) for v in s.dropna().head(5)):
-            out[c] = s.map(lambda v: tuple(v) if v is not None else None)
+        elif s.dtype == object and len(s) and any(hasattr(v, "__len__") and not isinstance(v, str) for v in s.dropna().head(5)):
+            out[c] = s.map(lambda v: tuple(int(x) if hasattr(x, "item") else x for x in v) if v is not None else None)
         elif s.dtype == object:
             sample = s.dropna().head(1)
             if len(sample) and hasattr(sample.iloc[0], "isoformat") and not isinstance(sample.iloc[0], str):
