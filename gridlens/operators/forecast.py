@@ -204,10 +204,12 @@ def forecast_metrics(predictions: DataFrame, key: str = "node_id", actual: str =
 
 # --- random forests --------------------------------------------------------------------------
 def fit_forests(train: DataFrame, features, label: str = "label", key: str = "node_id", trees: int = 100,
-                depth: int = 10, seed: int = 42, max_bins: int = 64, parallelism: int = 4):
+                depth: int = 10, seed: int = 42, max_bins: int = 64, parallelism: int = 2,
+                max_memory_mb: int = 64):
     """Fit one MLlib regression forest per key (every feature considered at each split).
 
-    Returns ``{key_value: model}``.  Fits for different keys run as concurrent Spark jobs.
+    Returns ``{key_value: model}``.  Fits for different keys run as concurrent Spark jobs;
+    ``max_memory_mb`` bounds the split statistics each task gathers per tree level.
     The list of key values is the only thing collected: it is bounded by the number of
     nodes, not by the data.
     """
@@ -222,6 +224,7 @@ def fit_forests(train: DataFrame, features, label: str = "label", key: str = "no
         rf = RandomForestRegressor(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, maxBins=max_bins,
             subsamplingRate=1.0, bootstrap=True, labelCol="label", featuresCol="features",
+            maxMemoryInMB=max_memory_mb,
         )
         return k, rf.fit(data.where(F.col(key) == k))
 
