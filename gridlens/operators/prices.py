@@ -20,23 +20,20 @@ KEY = ("node_id", "timestamp_utc")
 TRY_PER_EUR = 35.0
 
 
-def _settle(raw: DataFrame, pick, carry: list[str], cluster_by: list[Column] | None = None) -> DataFrame:
+def _settle(raw: DataFrame, pick, carry: list[str], hourly: bool = False) -> DataFrame:
     kept = raw.where(F.col("price").isNotNull())
     extra = []
-    if cluster_by is not None:
-        # Cluster the landed rows once by a coarser key (for example node and hour) so that
-        # the settle aggregate and a following hourly aggregate share one shuffle.
-        names = []
-        for i, c in enumerate(cluster_by):
-            name = f"_cluster{i}"
-            kept = kept.withColumn(name, c)
-            names.append(name)
-        kept = kept.repartition(*names)
-        extra = names
+    if hourly:
+        # Cluster the landed rows once by (node_id, hour): the settle aggregate on
+        # (node_id, hour, interval) and the following hourly aggregate on (node_id, hour)
+        # then both run inside this one shuffle.
+        kept = kept.withColumn("timestamp_h", F.date_trunc("hour", F.col("timestamp_utc")))
+        kept = kept.repartition("node_id", "timestamp_h")
+        extra = ["timestamp_h"]
     order = ["landed_at", "batch_id", "price"]
     rest = [c for c in carry if c not in order]
     winner = pick(F.struct(*order, *rest)).alias("w")
-    out = kept.groupBy(*KEY, *extra).agg(winner)
+    out = kept.groupBy("node_id", *extra, "timestamp_utc").agg(winner)
     return out.select(*KEY, *extra, *[F.col(f"w.{c}").alias(c) for c in order + rest])
 
 
@@ -91,9 +88,7 @@ def hourly_prices(raw: DataFrame, euro: bool = False, fx: float = TRY_PER_EUR) -
     hourly aggregate both run inside that partitioning.  A node with a large share of the
     rows is still spread over its hours.
     """
-    hour = F.date_trunc("hour", F.col("timestamp_utc"))
-    clean = _settle(raw, F.min, ["zone", "currency"], cluster_by=[F.col("node_id"), hour])
-    clean = clean.withColumnRenamed("_cluster1", "timestamp_h").drop("_cluster0")
+    clean = _settle(raw, F.min, ["zone", "currency"], hourly=True)
     value = to_euro("price", "currency", fx) if euro else F.col("price")
     return clean.groupBy("node_id", "timestamp_h").agg(
         F.first("zone").alias("zone"),

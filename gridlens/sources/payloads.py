@@ -68,9 +68,29 @@ def parse(payload: Column, fmt: str, schema: str) -> Column:
 
 def parsed(payloads: DataFrame, feeds: tuple[str, ...] | list[str], fmt: str, schema: str) -> DataFrame:
     """Well-formed payloads of ``feeds`` with their parsed document in column ``doc``."""
-    p = payloads.where(F.col("feed").isin(*feeds))
-    p = p.select(*[c for c in META if c in p.columns], parse(F.col("payload"), fmt, schema).alias("doc"))
-    return p.where(F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull())
+    p = spread_for_parsing(payloads.where(F.col("feed").isin(*feeds)))
+    meta = [c for c in META if c in p.columns]
+    p = p.select(*meta, parse(F.col("payload"), fmt, schema).alias("doc"))
+    # A malformed document keeps its text in the corrupt-record field and may carry partly
+    # parsed fields; null the whole document instead of filtering, so the parse runs once
+    # per payload and exploding a null document yields no rows.
+    # The first explode over the document is an outer one followed by a null filter:
+    # the filter Spark infers from a plain explode would be pushed below the projection
+    # and parse every document a second time.
+    return p.select(*meta, F.when(F.col(f"doc.{CORRUPT}").isNull(), F.col("doc")).alias("doc"))
+
+
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over the cluster's cores when the scan has fewer splits.
+
+    Parsing text is CPU-bound; a few large landed files would otherwise parse in a few
+    tasks.  A scan with enough splits (the normal case for large landings) is left as is,
+    so no shuffle is added there.
+    """
+    target = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < target:
+        return payloads.repartition(target)
+    return payloads
 
 
 def is_malformed(feed: Column, payload: Column) -> Column:
@@ -81,13 +101,12 @@ def is_malformed(feed: Column, payload: Column) -> Column:
     """
     expr = None
     for name, (fmt, schema) in FEED_SCHEMAS.items():
-        d = parse(payload, fmt, schema)
-        bad = d.isNull() | d[CORRUPT].isNotNull()
+        bad = F.coalesce(parse(payload, fmt, schema)[CORRUPT].isNotNull(), F.lit(True))
         expr = F.when(feed == name, bad) if expr is None else expr.when(feed == name, bad)
     xml_doc = parse(payload, "xml", GENERIC_XML_SCHEMA)
     json_doc = parse(payload, "json", GENERIC_JSON_SCHEMA)
-    expr = expr.when(feed.endswith("_xml"), xml_doc.isNull() | xml_doc[CORRUPT].isNotNull())
-    return expr.otherwise(json_doc.isNull() | json_doc[CORRUPT].isNotNull())
+    expr = expr.when(feed.endswith("_xml"), F.coalesce(xml_doc[CORRUPT].isNotNull(), F.lit(True)))
+    return expr.otherwise(F.coalesce(json_doc[CORRUPT].isNotNull(), F.lit(True)))
 
 
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
@@ -110,8 +129,8 @@ def pair_points(payloads: DataFrame, feeds=PAIR_FEEDS) -> DataFrame:
     Columns: feed, node_id, payload_id, batch_id, landed_at, timestamp, value (may be null).
     """
     p = parsed(payloads, tuple(feeds), "json", PAIR_SCHEMA)
-    pts = p.select("feed", "node_id", "payload_id", "batch_id", "landed_at", F.explode("doc.series").alias("pair"))
-    pts = pts.where(F.col("pair")[0].isNotNull())
+    pts = p.select("feed", "node_id", "payload_id", "batch_id", "landed_at", F.explode_outer("doc.series").alias("pair"))
+    pts = pts.where(F.col("pair").isNotNull() & F.col("pair")[0].isNotNull())
     return pts.select(
         "feed",
         "node_id",
@@ -170,7 +189,8 @@ def price_points(payloads: DataFrame) -> DataFrame:
     periods without a start and points without a price are skipped.
     """
     p = parsed(payloads, ("price_xml",), "xml", PRICE_XML_SCHEMA)
-    ts = p.select("payload_id", "zone", "node_id", "batch_id", "landed_at", F.explode("doc.TimeSeries").alias("s"))
+    ts = p.select("payload_id", "zone", "node_id", "batch_id", "landed_at", F.explode_outer("doc.TimeSeries").alias("s"))
+    ts = ts.where(F.col("s").isNotNull())
     per = ts.select(
         "payload_id", "zone", "node_id", "batch_id", "landed_at",
         F.coalesce(F.col("s.`currency_Unit.name`"), F.lit("EUR")).alias("currency"),
@@ -214,7 +234,8 @@ def generation_points(payloads: DataFrame) -> DataFrame:
     else ``Unknown``; a missing or non-hourly resolution means 15 minutes.
     """
     p = parsed(payloads, ("generation_xml",), "xml", GENERATION_XML_SCHEMA)
-    ts = p.select("payload_id", "node_id", "landed_at", F.explode("doc.TimeSeries").alias("s"))
+    ts = p.select("payload_id", "node_id", "landed_at", F.explode_outer("doc.TimeSeries").alias("s"))
+    ts = ts.where(F.col("s").isNotNull())
     per = ts.select(
         "payload_id", "node_id", "landed_at",
         F.coalesce(F.col("s.psrType"), F.col("s.MktPSRType.psrType"), F.lit(UNKNOWN)).alias("psr_type"),
@@ -259,7 +280,8 @@ def ingest_price_records(payloads: DataFrame, fx: float = 35.0) -> DataFrame:
     unparsable date or a null price are skipped.  ``currency`` stays the source currency.
     """
     p = parsed(payloads, ("price_records",), "json", PRICE_RECORDS_SCHEMA)
-    recs = p.select("payload_id", "node_id", "landed_at", F.explode("doc.body.ptfSmfList").alias("r"))
+    recs = p.select("payload_id", "node_id", "landed_at", F.explode_outer("doc.body.ptfSmfList").alias("r"))
+    recs = recs.where(F.col("r").isNotNull())
     recs = recs.select(
         "payload_id", "node_id", "landed_at",
         F.try_to_timestamp(F.col("r.date")).alias("timestamp_utc"),
@@ -283,7 +305,7 @@ def ingest_weather_arrays(payloads: DataFrame) -> DataFrame:
     """
     p = parsed(payloads, ("weather_hourly",), "json", WEATHER_SCHEMA)
     z = F.arrays_zip(*[F.col(f"doc.hourly.{c}").alias(c) for c in ("time",) + WEATHER_FIELDS])
-    rows = p.select("payload_id", "node_id", "landed_at", F.inline(z))
+    rows = p.select("payload_id", "node_id", "landed_at", F.inline_outer(z))
     rows = rows.select(
         "payload_id", "node_id", "landed_at",
         F.col("time").try_cast("timestamp_ntz").alias("datetime"),
