@@ -106,7 +106,9 @@ SELECT node_id, ts AS timestamp,
 
 
 def _split_features(features: DataFrame, ts: str) -> DataFrame:
-    split = FC.chronological_split(features, ts)
+    """Split rows, kept in memory clustered and sorted by node: each per-node fit then reads
+    only the cached batches of its node (the in-memory scan skips batches by statistics)."""
+    split = FC.chronological_split(features, ts).sortWithinPartitions("node_id", ts)
     return split.persist(StorageLevel.MEMORY_AND_DISK)
 
 
