@@ -8,6 +8,8 @@ only the date partitions from the earliest changed hour on.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,34 @@ def refresh_price_history(spark: SparkSession, payloads: DataFrame, store: str)
         stored_history = read_stored(spark, history_path)
         return stored_history if stored_history is not None else history_features(incoming.drop("date"))
     write_partitioned(merged, points_path, ["date"])
-    points = spark.read.parquet(points_path).select(*POINT_COLUMNS)
-    features = history_features(points).where(F.col("date") >= F.lit(start))
-    write_partitioned(features, history_path, ["date"])
+    points = spark.read.parquet(points_path).select(*POINT_COLUMNS, "date")
+    rewrite_history_from(points, start, history_path)
     return spark.read.parquet(history_path)
 
 
+# Rolling windows reach back 167 rows before the row they describe.
+CONTEXT_ROWS = 167
+
+
+def rewrite_history_from(points: DataFrame, start, history_path: str, lookback_days: int = 14) -> None:
+    """Recompute the features of every row dated ``start`` or later and rewrite those date
+    partitions of the history.
+
+    Windows need the 167 rows before each row.  Only the points from ``start -
+    lookback_days`` on are read (date partitions are pruned) when every node in that range
+    has at least 167 earlier rows in it or no rows before it; otherwise the whole point
+    history is used, so the result is always exact.
+    """
+    lo = start - datetime.timedelta(days=lookback_days)
+    recent = points.where(F.col("date") >= F.lit(lo))
+    before = recent.groupBy("node_id").agg(F.count_if(F.col("date") < F.lit(start)).alias("n"))
+    short = before.where(F.col("n") < CONTEXT_ROWS).select("node_id")
+    older = points.where(F.col("date") < F.lit(lo)).select("node_id").distinct()
+    source = points if short.join(older, "node_id", "left_semi").limit(1).count() else recent
+    features = history_features(source.select(*POINT_COLUMNS)).where(F.col("date") >= F.lit(start))
+    write_partitioned(features, history_path, ["date"])
+
+
 PRICE_HISTORY_REFRESH_SQL = """
 WITH pj AS (SELECT node_id, payload_id, batch_id, landed_at,
                    unnest(CAST(json_extract(payload, '$.series') AS DOUBLE[][])) AS pair

@@ -65,21 +65,27 @@ def run_price_history_stream(spark: SparkSession, source: str, work_dir: str | N
                              max_files: int | None = None) -> str:
     """Process every landed price block under ``source`` not seen yet; returns the store.
 
-    Each micro-batch's settled points go to ``store/landed/batch=<id>``; the history is then
-    recomputed from all landed points (earliest landing wins per node and instant) and the
-    date partitions from the batch's earliest hour on are rewritten.
+    Each micro-batch's price points go to ``store/landed/batch=<id>/date=<d>``; the history
+    rows dated from the batch's earliest point on are then recomputed from the landed points
+    (earliest landing wins per node and instant) with enough earlier rows for the rolling
+    windows, and those date partitions are rewritten.
     """
     store = _work_dir(spark, "price_history", source, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pts = H.price_points(batch)
-        write_table(pts, f"{store}/landed/batch={batch_id}")
-        start = pts.agg(F.min(F.to_date("timestamp"))).first()[0]
+        pts = H.price_points(batch).withColumn("date", F.to_date("timestamp"))
+        pts.write.mode("overwrite").partitionBy("date").parquet(f"{store}/landed/batch={batch_id}")
+        start = batch.sparkSession.read.parquet(f"{store}/landed/batch={batch_id}").agg(F.min("date")).first()[0]
         if start is None:
             return
-        landed = batch.sparkSession.read.parquet(f"{store}/landed").select(*H.POINT_COLUMNS)
-        features = H.history_features(H.first_landed_points(landed))
-        write_partitioned(features.where(F.col("date") >= F.lit(start)), f"{store}/history", ["date"])
+        landed = batch.sparkSession.read.parquet(f"{store}/landed")
+        # All landings of one (node, instant) share its date; keeping the date partition
+        # column in the key lets a date filter prune the landed partitions.
+        points = PL.first_landed(
+            landed, ["node_id", "date", "timestamp"], ["landed_at", "batch_id", "payload_id"],
+            ["price_eur_mwh", "landed_at", "batch_id", "payload_id"],
+        ).select(*H.POINT_COLUMNS, "date")
+        H.rewrite_history_from(points, start, f"{store}/history")
 
     _run(payload_stream(spark, source, ("price_pairs",), max_files), handle, f"{store}/_checkpoint")
     return store
