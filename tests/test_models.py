@@ -35,7 +35,7 @@ def test_least_squares_matches_numpy_with_collinear_feature(spark):
         assert np.allclose(got, want[np.argsort(g["datetime"].to_numpy())], atol=1e-6)
 
 
-def test_forest_beats_train_mean_and_importances_sum_to_one(spark):
+def test_forest_beats_train_mean_and_importances_sum_to_one(spark, scratch):
     df = _planted(spark, n=300)
     split = FC.chronological_split(df, "datetime")
     feats = ["a", "b", "c", "d"]
@@ -46,6 +46,11 @@ def test_forest_beats_train_mean_and_importances_sum_to_one(spark):
     p = pred.toPandas()
     for node, g in p.groupby("node_id"):
         assert np.mean(np.abs(g.label - g.predicted)) < np.mean(np.abs(g.label - means[node]))
+    FC.save_models(models, f"{scratch}/forests")
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    loaded = RandomForestRegressionModel.load(f"{scratch}/forests/node_id=1")
+    assert loaded.getNumTrees == 20
     imp = FC.importance_table(spark, models, feats).toPandas()
     for _, g in imp.groupby("node_id"):
         assert abs(g.importance.sum() - 1.0) < 1e-9 and sorted(g["rank"]) == [1, 2, 3, 4]
