@@ -72,3 +72,35 @@ def hourly_generation(mix: DataFrame) -> DataFrame:
         F.avg("total_generation_mw").alias("total_generation_mw"),
         F.avg("total_renewable_mw").alias("total_renewable_mw"),
     )
+
+
+def join_price_generation(hourly: DataFrame, mix: DataFrame, resample: bool = True) -> DataFrame:
+    """Left join of hourly prices (``node_id, timestamp_h, ...``) with generation totals.
+
+    With ``resample`` (the default) the mix is averaged to hours first, one generation row
+    per price hour.  ``resample=False`` joins every generation timestamp on its hour bucket,
+    so with quarter-hour generation each price hour appears four times, as a join on the
+    raw feed resolution would.
+    """
+    if resample:
+        gen = hourly_generation(mix)
+    else:
+        gen = mix.select(
+            "node_id", F.date_trunc("hour", "timestamp_utc").alias("timestamp_h"),
+            "total_generation_mw", "total_renewable_mw",
+        )
+    return hourly.join(gen, ["node_id", "timestamp_h"], "left").select(
+        *hourly.columns, "total_generation_mw", "total_renewable_mw"
+    )
+
+
+def generation_mix_wide(by_source: DataFrame, sources: list[str]) -> DataFrame:
+    """Wide generation mix: one row per node and timestamp, one MW column per source name in
+    ``sources`` (explicit, so the schema does not depend on the data), plus totals."""
+    cols = [F.max(F.when(F.col("source") == s, F.col("mw"))).alias(s) for s in sources]
+    ren = F.sum(F.when(F.col("is_renewable"), F.col("mw")).otherwise(F.lit(0.0)))
+    out = by_source.groupBy("node_id", "timestamp_utc").agg(
+        *cols, ren.alias("total_renewable_mw"), F.sum("mw").alias("total_generation_mw")
+    )
+    share = F.when(F.col("total_generation_mw") != 0, rnd(pct(F.col("total_renewable_mw"), F.col("total_generation_mw")), 1))
+    return out.withColumn("renewable_share_pct", share)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.rounding import rnd
+from gridlens.operators import features as FT
 from gridlens.operators import generation as G
 from gridlens.operators import prices as P
 from gridlens.operators import timeseries as TS
@@ -60,31 +61,23 @@ FROM mix"""
 
 
 def merged_dataset(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01T06:00:00Z",
-                   gas_price: float = 35.0, efficiency: float = 0.5, output: str | None = None) -> DataFrame:
+                   gas_price: float = 35.0, efficiency: float = 0.5, output: str | None = None,
+                   resample: bool = True) -> DataFrame:
     """Hourly node prices in euro joined with hourly generation totals, with spark spread,
     hourly return and the run stamp (``as_of`` on the Berlin clock).
 
     Generation is resampled to hours before the join, so quarter-hour readings do not
-    repeat a price four times.  Both sides are aggregated by (node_id, hour) and the join
-    reuses that partitioning.
+    repeat a price four times (``resample=False`` reproduces that join on raw generation
+    timestamps).  Both sides are aggregated by (node_id, hour) and the join reuses that
+    partitioning.
     """
     hourly = P.hourly_prices(tables.dayahead_prices(spark, base_dir), euro=True).select(
         "node_id", "timestamp_h", rnd("price", 2).alias("price_eur_mwh")
     )
-    gen = G.hourly_generation(G.generation_mix(tables.generation_readings(spark, base_dir)))
-    joined = hourly.join(gen, ["node_id", "timestamp_h"], "left")
-    spread = rnd(F.col("price_eur_mwh") - F.lit(gas_price / efficiency), 2)
-    stamp = F.date_format(F.from_utc_timestamp(F.to_timestamp(F.lit(as_of)), "Europe/Berlin"), "yyyy-MM-dd HH:mm")
-    out = joined.select(
-        "node_id",
-        "timestamp_h",
-        "price_eur_mwh",
-        "total_generation_mw",
-        "total_renewable_mw",
-        F.lit(gas_price).alias("gas_price_eur_mwh_mock"),
-        spread.alias("spark_spread_eur_mwh"),
-    ).withColumn("spark_spread_positive", F.col("spark_spread_eur_mwh") > 0)
-    out = TS.returns_pct(out, value="price_eur_mwh").withColumn("last_updated", stamp)
+    mix = G.generation_mix(tables.generation_readings(spark, base_dir))
+    joined = G.join_price_generation(hourly, mix, resample=resample)
+    out = FT.spark_spread(joined, gas=gas_price, efficiency=efficiency)
+    out = FT.stamp_run(TS.returns_pct(out, value="price_eur_mwh"), as_of)
     if output:
         write_partitioned(out.withColumn("date", F.to_date("timestamp_h")), output, ["date"])
     return out

@@ -77,3 +77,17 @@ def contract_delivery_times(trades: DataFrame) -> DataFrame:
         "node_id", "contract_name", "delivery_time", F.hour("delivery_time").cast("int").alias("hour"),
         "weighted_avg_price",
     )
+
+
+def normalize_market_feed(df: DataFrame, mapping: dict[str, str], time_col: str = "datetime",
+                          value_cols: list[str] = (), drop_null: list[str] = ()) -> DataFrame:
+    """Rename a raw market table by name (``mapping`` old -> new), read ``time_col`` as a
+    local wall clock (its offset dropped), coerce ``value_cols`` from text to numbers and
+    drop rows with a null in ``drop_null`` or an unparsable time."""
+    out = df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+    if dict(out.dtypes).get(time_col) == "string":
+        out = out.withColumn(time_col, local_wall_clock_text(F.col(time_col)))
+    for c in value_cols:
+        if dict(out.dtypes).get(c) == "string":
+            out = out.withColumn(c, decimal_text(F.col(c)))
+    return out.dropna(subset=[time_col, *drop_null])

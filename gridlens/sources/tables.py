@@ -6,7 +6,12 @@ job needs so that Parquet column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from gridlens.session import ensure_utc
 
@@ -55,3 +60,30 @@ def realtime_generation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def realtime_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "realtime_consumption")
+
+
+def read_series_csv(spark: SparkSession, path: str, schema: StructType | str, timestamp_cols: list[str] = (),
+                    fmt: str | None = None) -> DataFrame:
+    """Read a CSV series export with a header row.
+
+    Columns are read as declared; the ``timestamp_cols`` are read as text and parsed with
+    ``try_to_timestamp`` (ISO text with an offset such as ``+01:00`` becomes the instant),
+    unparsable values becoming null.  A missing file gives an empty table of that schema.
+    """
+    ensure_utc(spark)
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    text = StructType([f if f.name not in timestamp_cols else StructField(f.name, StringType(), True) for f in struct])
+    try:
+        df = spark.read.schema(text).option("header", "true").csv(path)
+    except AnalysisException:
+        return spark.createDataFrame([], struct)
+    for c in timestamp_cols:
+        parsed = F.try_to_timestamp(F.col(c), F.lit(fmt)) if fmt else F.try_to_timestamp(F.col(c))
+        df = df.withColumn(c, parsed)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct])
+
+
+def union_feeds(*dfs: DataFrame) -> DataFrame:
+    """Union by column name across zones, feeds or time chunks; columns missing in one part
+    are null there.  Parts that failed upstream are simply not passed."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
