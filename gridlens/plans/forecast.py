@@ -141,6 +141,11 @@ def fundamental_forest_forecast(spark: SparkSession, base_dir: str, model_dir: s
     return pred.select("node_id", "timestamp", F.col("label").alias("actual"), "predicted")
 
 
+def fundamental_forest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per node: test rows, MAE and R squared of the fundamental price forest."""
+    return FC.forecast_metrics(fundamental_forest_forecast(spark, base_dir))
+
+
 # --- Turkish bid model ----------------------------------------------------------------------------
 def bid_inputs(spark: SparkSession, base_dir: str):
     """The four local-hour Turkish inputs: prices, weather, generation and consumption."""
