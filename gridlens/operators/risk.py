@@ -38,7 +38,7 @@ def hour_pair_backtest(hourly: DataFrame, buy_hour: int = 11, sell_hour: int = 1
 
     Written as a conditional aggregate per node and date rather than a self-join of two hour
     slices.  ``flagged`` marks days whose realised |P&L| exceeds ``min_spread``; it looks at
-    the outcome of the same day, as the original study does, so it is not a tradable signal.
+    the outcome of the same day, a known look-ahead, so it is not a tradable signal.
     """
     h = hourly.where(F.hour("timestamp_h").isin(buy_hour, sell_hour)).select(
         "node_id", F.to_date("timestamp_h").alias("date"), F.hour("timestamp_h").alias("hour"), "price"

@@ -281,7 +281,7 @@ def bid_report(spark: SparkSession, base_dir: str, day: str = DELIVERY_DAY, outp
     band, recommended bid, historical acceptance and risk class.
 
     Bid statistics use the whole first-landed price history at each hour, including the
-    model's test period, as the original study does.  With ``output`` the report is
+    model's test period (a known look-ahead, kept so reports stay comparable).  With ``output`` the report is
     written partitioned by delivery day.
     """
     models, _ = train_bid_forests(spark, base_dir)

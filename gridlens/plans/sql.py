@@ -1,6 +1,6 @@
 """Building blocks for the DuckDB statements that state what the jobs return.
 
-Each job module keeps its reference statement as a top-level constant next to the job;
+Each job module keeps its DuckDB statement as a top-level constant next to the job;
 these fragments keep the shared cleaning rules written once.  Views are named after the
 landed tables.
 """
