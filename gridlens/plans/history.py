@@ -82,7 +82,7 @@ def refresh_price_history(spark: SparkSession, payloads: DataFrame, store: str)
         return stored_history if stored_history is not None else history_features(incoming.drop("date"))
     write_partitioned(merged, points_path, ["date"])
     points = spark.read.parquet(points_path).select(*POINT_COLUMNS, "date")
-    rewrite_history_from(points, start, history_path)
+    rewrite_history_from(points, start, history_path, new_keys=incoming.select("node_id", "timestamp"))
     return spark.read.parquet(history_path)
 
 
@@ -90,22 +90,47 @@ def refresh_price_history(spark: SparkSession, payloads: DataFrame, store: str)
 CONTEXT_ROWS = 167
 
 
-def rewrite_history_from(points: DataFrame, start, history_path: str, lookback_days: int = 14) -> None:
-    """Recompute the features of every row dated ``start`` or later and rewrite those date
+def rewrite_history_from(points: DataFrame, start, history_path: str, new_keys: DataFrame | None = None,
+                         lookback_days: int = 14, lookahead_days: int = 14) -> None:
+    """Recompute the features of the rows a landing can change and rewrite those date
     partitions of the history.
 
-    Windows need the 167 rows before each row.  Only the points from ``start -
-    lookback_days`` on are read (date partitions are pruned) when every node in that range
-    has at least 167 earlier rows in it or no rows before it; otherwise the whole point
-    history is used, so the result is always exact.
+    Rolling windows reach 167 rows back, so a new point changes itself and the next 167
+    rows of its node.  The rows dated ``start`` or later are recomputed from the points of
+    ``start - lookback_days`` on, when every node there has 167 earlier rows in that range
+    or none before it; otherwise from the whole point history.  With ``new_keys`` (the
+    ``node_id, timestamp`` of the landed points) the rewrite also stops ``lookahead_days``
+    after the last new point, when every node with new points has 167 later rows by then
+    or no rows after that date.  Both bounds only prune what is read and written; the
+    result is always exact.
     """
     lo = start - datetime.timedelta(days=lookback_days)
-    recent = points.where(F.col("date") >= F.lit(lo))
+    hi = None
+    if new_keys is not None:
+        last = new_keys.groupBy("node_id").agg(F.max("timestamp").alias("last_new"))
+        last_date = last.agg(F.max(F.to_date("last_new"))).first()[0]
+        if last_date is not None:
+            hi = last_date + datetime.timedelta(days=lookahead_days)
+            ahead = points.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(hi))).join(last, "node_id")
+            after = ahead.groupBy("node_id").agg(F.count_if(F.col("timestamp") > F.col("last_new")).alias("n"))
+            # Nodes with new points and no row at all in the range count as short, too.
+            short_ahead = last.join(after, "node_id", "left").where(F.coalesce(F.col("n"), F.lit(0)) < CONTEXT_ROWS)
+            later = points.where(F.col("date") > F.lit(hi)).select("node_id").distinct()
+            if short_ahead.select("node_id").join(later, "node_id", "left_semi").limit(1).count():
+                hi = None
+    in_range = F.col("date") >= F.lit(lo)
+    if hi is not None:
+        in_range = in_range & (F.col("date") <= F.lit(hi))
+    recent = points.where(in_range)
     before = recent.groupBy("node_id").agg(F.count_if(F.col("date") < F.lit(start)).alias("n"))
     short = before.where(F.col("n") < CONTEXT_ROWS).select("node_id")
     older = points.where(F.col("date") < F.lit(lo)).select("node_id").distinct()
-    source = points if short.join(older, "node_id", "left_semi").limit(1).count() else recent
-    features = history_features(source.select(*POINT_COLUMNS)).where(F.col("date") >= F.lit(start))
+    if short.join(older, "node_id", "left_semi").limit(1).count():
+        recent = points if hi is None else points.where(F.col("date") <= F.lit(hi))
+    keep = F.col("date") >= F.lit(start)
+    if hi is not None:
+        keep = keep & (F.col("date") <= F.lit(hi))
+    features = history_features(recent.select(*POINT_COLUMNS)).where(keep)
     write_partitioned(features, history_path, ["date"])
 
 

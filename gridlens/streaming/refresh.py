@@ -66,9 +66,10 @@ def run_price_history_stream(spark: SparkSession, source: str, work_dir: str | N
     """Process every landed price block under ``source`` not seen yet; returns the store.
 
     Each micro-batch's price points go to ``store/landed/batch=<id>/date=<d>``; the history
-    rows dated from the batch's earliest point on are then recomputed from the landed points
-    (earliest landing wins per node and instant) with enough earlier rows for the rolling
-    windows, and those date partitions are rewritten.
+    rows the batch can change (from its earliest point to 167 rows after its last one, per
+    node) are then recomputed from the landed points (earliest landing wins per node and
+    instant) with enough earlier rows for the rolling windows, and those date partitions
+    are rewritten.
     """
     store = _work_dir(spark, "price_history", source, work_dir)
 
@@ -85,7 +86,8 @@ def run_price_history_stream(spark: SparkSession, source: str, work_dir: str | N
             landed, ["node_id", "date", "timestamp"], ["landed_at", "batch_id", "payload_id"],
             ["price_eur_mwh", "landed_at", "batch_id", "payload_id"],
         ).select(*H.POINT_COLUMNS, "date")
-        H.rewrite_history_from(points, start, f"{store}/history")
+        new_keys = batch.sparkSession.read.parquet(f"{store}/landed/batch={batch_id}").select("node_id", "timestamp")
+        H.rewrite_history_from(points, start, f"{store}/history", new_keys=new_keys)
 
     _run(payload_stream(spark, source, ("price_pairs",), max_files), handle, f"{store}/_checkpoint")
     return store

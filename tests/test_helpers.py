@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 def test_read_series_csv_parses_offsets_and_tolerates_missing_file(spark, scratch):
     path = os.path.join(scratch, "prices_csv")
     os.makedirs(path, exist_ok=True)
+    # Made-up export for the test, with one deliberately unparsable time.
     with open(os.path.join(path, "part.csv"), "w") as fh:
         fh.write("timestamp,price_eur_mwh\n2025-01-01 01:00:00+01:00,10.5\nnot a time,3\n")
     df = tables.read_series_csv(spark, path, "timestamp timestamp, price_eur_mwh double", ["timestamp"])
@@ -35,6 +36,7 @@ def test_union_feeds_fills_missing_columns(spark):
 
 
 def test_normalize_market_feed(spark):
+    # Made-up raw rows for the test: a padded number, a dash for a missing value, a bad time.
     raw = spark.createDataFrame(
         [("2025-01-01T03:00:00+03:00", " 12.5 "), ("2025-01-01T04:00:00+03:00", "-"), ("bad", "1")],
         "tarih string, deger string",
