@@ -204,21 +204,23 @@ def forecast_metrics(predictions: DataFrame, key: str = "node_id", actual: str =
 
 # --- random forests --------------------------------------------------------------------------
 def fit_forests(train: DataFrame, features, label: str = "label", key: str = "node_id", trees: int = 100,
-                depth: int = 10, seed: int = 42, max_bins: int = 64, parallelism: int = 2,
-                max_memory_mb: int = 64):
+                depth: int = 10, seed: int = 42, max_bins: int = 32, parallelism: int = 2,
+                max_memory_mb: int = 64, rows_per_task: int = 2_000):
     """Fit one MLlib regression forest per key (every feature considered at each split).
 
-    Returns ``{key_value: model}``.  Fits for different keys run as concurrent Spark jobs;
-    ``max_memory_mb`` bounds the split statistics each task gathers per tree level.
-    The list of key values is the only thing collected: it is bounded by the number of
-    nodes, not by the data.
+    Returns ``{key_value: model}``.  Fits for different keys run as concurrent Spark jobs.
+    Each key's rows are spread over ``ceil(rows / rows_per_task)`` tasks, so a small series
+    is not split into many tasks that each hold a full set of split statistics, and a long
+    one still trains in parallel; ``max_memory_mb`` bounds the statistics a task gathers per
+    tree level.  The per-key row counts (one row per node) are the only data collected.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     data = assembler.transform(train).select(key, "features", F.col(label).alias("label"))
-    keys = [r[0] for r in train.select(key).distinct().collect()]
+    counts = {r[0]: r[1] for r in train.groupBy(key).count().collect()}
+    cores = train.sparkSession.sparkContext.defaultParallelism
 
     def fit(k):
         rf = RandomForestRegressor(
@@ -226,10 +228,11 @@ def fit_forests(train: DataFrame, features, label: str = "label", key: str = "no
             subsamplingRate=1.0, bootstrap=True, labelCol="label", featuresCol="features",
             maxMemoryInMB=max_memory_mb,
         )
-        return k, rf.fit(data.where(F.col(key) == k))
+        tasks = max(1, min(cores, -(-counts[k] // rows_per_task)))
+        return k, rf.fit(data.where(F.col(key) == k).coalesce(tasks))
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(keys)))) as pool:
-        return dict(pool.map(fit, keys))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(counts)))) as pool:
+        return dict(pool.map(fit, counts))
 
 
 def predict_forests(models: dict, rows: DataFrame, features, key: str = "node_id") -> DataFrame | None:
