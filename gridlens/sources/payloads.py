@@ -87,10 +87,13 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
     tasks.  A scan with enough splits (the normal case for large landings) is left as is,
     so no shuffle is added there.
     """
-    target = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < target:
-        return payloads.repartition(target)
-    return payloads
+    try:
+        target = payloads.sparkSession.sparkContext.defaultParallelism
+        splits = payloads.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return payloads
+    return payloads.repartition(target) if splits < target else payloads
 
 
 def is_malformed(feed: Column, payload: Column) -> Column:
