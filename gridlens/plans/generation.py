@@ -96,3 +96,27 @@ SELECT node_id, {S.instant('th')} AS timestamp_h, price_eur_mwh, total_generatio
             ELSE (price_eur_mwh / lag(price_eur_mwh) OVER w - 1.0) * 100.0 END AS price_return_pct,
        '2026-01-01 07:00' AS last_updated
 FROM j WINDOW w AS (PARTITION BY node_id ORDER BY th)"""
+
+
+def generation_share_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily shape of the mix: per node and UTC hour of day, the mean renewable share and
+    mean total generation over the node's timestamps in that hour, 1 dp."""
+    mix = G.generation_mix(tables.generation_readings(spark, base_dir))
+    agg = mix.groupBy("node_id", F.hour("timestamp_utc").cast("int").alias("hour")).agg(
+        F.avg("renewable_share_pct").alias("share"), F.avg("total_generation_mw").alias("total"),
+        F.count(F.lit(1)).alias("timestamps"),
+    )
+    return agg.select("node_id", "hour", rnd("share", 1).alias("avg_renewable_share_pct"),
+                      rnd("total", 1).alias("avg_total_generation_mw"),
+                      F.col("timestamps").cast("bigint").alias("timestamps"))
+
+
+GENERATION_SHARE_PROFILE_SQL = "WITH " + MIX_CTE + f""",
+s AS (SELECT node_id, timestamp_utc, total_generation_mw,
+             CASE WHEN total_generation_mw <> 0
+                  THEN {S.rnd('total_renewable_mw / total_generation_mw * 100.0', 1)} END AS share
+      FROM mix)
+SELECT node_id, CAST(hour(timezone('UTC', timestamp_utc)) AS INTEGER) AS hour,
+       {S.rnd('avg(share)', 1)} AS avg_renewable_share_pct, {S.rnd('avg(total_generation_mw)', 1)} AS avg_total_generation_mw,
+       count(*) AS timestamps
+FROM s GROUP BY 1, 2"""

@@ -335,3 +335,35 @@ SELECT node_id, zone, timestamp_utc, price, currency, batch_id, landed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY node_id, timestamp_utc
                                ORDER BY landed_at DESC, batch_id DESC, price DESC) AS rn
   FROM dayahead_prices WHERE price IS NOT NULL) s WHERE rn = 1"""
+
+
+def peak_offpeak_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per node and calendar month (UTC): mean peak-hour price (08-20, Monday to Friday),
+    mean off-peak price, their spread and the hours behind each, in euro, 2 dp."""
+    from gridlens.functions.calendar import is_peak, weekday_monday0
+
+    h = node_hourly(spark, base_dir, euro=True)
+    peak = is_peak(F.hour("timestamp_h"), weekday_monday0("timestamp_h") >= 5)
+    p = F.col("price")
+    agg = h.groupBy("node_id", F.year("timestamp_h").alias("year"), F.month("timestamp_h").alias("month")).agg(
+        F.avg(F.when(peak, p)).alias("pk"), F.avg(F.when(~peak, p)).alias("op"),
+        F.count_if(peak).alias("peak_hours"), F.count_if(~peak).alias("offpeak_hours"),
+    )
+    return agg.select(
+        "node_id", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        rnd("pk", 2).alias("peak_avg_price"), rnd("op", 2).alias("offpeak_avg_price"),
+        rnd(F.col("pk") - F.col("op"), 2).alias("peak_offpeak_spread"),
+        F.col("peak_hours").cast("bigint").alias("peak_hours"),
+        F.col("offpeak_hours").cast("bigint").alias("offpeak_hours"),
+    )
+
+
+PEAK_OFFPEAK_SPREAD_SQL = "WITH " + S.HOURLY_EURO_PRICES + f""",
+h AS (SELECT node_id, year(th) AS y, month(th) AS m, price,
+             (hour(th) BETWEEN 8 AND 20) AND isodow(th) <= 5 AS peak FROM hourly),
+a AS (SELECT node_id, y, m, avg(price) FILTER (WHERE peak) AS pk, avg(price) FILTER (WHERE NOT peak) AS op,
+             count(*) FILTER (WHERE peak) AS peak_hours, count(*) FILTER (WHERE NOT peak) AS offpeak_hours
+      FROM h GROUP BY 1, 2, 3)
+SELECT node_id, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, {S.rnd('pk', 2)} AS peak_avg_price,
+       {S.rnd('op', 2)} AS offpeak_avg_price, {S.rnd('pk - op', 2)} AS peak_offpeak_spread, peak_hours, offpeak_hours
+FROM a"""
