@@ -2,8 +2,8 @@
 
 Readings are long: one row per node, interval, production type and flow direction, with
 exact repeats and both directions for pumped storage.  The mix is two nested aggregates
-(per source, then per interval); the readings are clustered once by (node, interval) so both
-run inside one shuffle, and a node with a large share of the rows is spread over its
+(per source, then per interval), each pre-aggregated on the map side, so repeated rows
+collapse before they shuffle and a node with a large share of the rows is spread over its
 intervals.
 """
 
@@ -16,20 +16,18 @@ from gridlens.functions.codes import RENEWABLE_CODES, UNKNOWN, is_renewable, sou
 from gridlens.functions.rounding import pct, rnd
 
 
-def source_means(readings: DataFrame, cluster: bool = True) -> DataFrame:
+def source_means(readings: DataFrame) -> DataFrame:
     """Mean non-null quantity per (node_id, timestamp_utc, psr_type), whatever the flow
     direction; a missing type is ``Unknown``.  Repeated rows count as rows."""
     r = readings.where(F.col("quantity_mw").isNotNull()).select(
         "node_id", "timestamp_utc", F.coalesce(F.col("psr_type"), F.lit(UNKNOWN)).alias("psr_type"), "quantity_mw"
     )
-    if cluster:
-        r = r.repartition("node_id", "timestamp_utc")
     return r.groupBy("node_id", "timestamp_utc", "psr_type").agg(F.avg("quantity_mw").alias("mw"))
 
 
 def generation_by_source(readings: DataFrame) -> DataFrame:
     """Long generation mix: mean MW per node, timestamp and named source."""
-    m = source_means(readings, cluster=False)
+    m = source_means(readings)
     return m.select(
         "node_id",
         "timestamp_utc",

@@ -20,21 +20,16 @@ KEY = ("node_id", "timestamp_utc")
 TRY_PER_EUR = 35.0
 
 
-def _settle(raw: DataFrame, pick, carry: list[str], hourly: bool = False) -> DataFrame:
+def _settle(raw: DataFrame, pick, carry: list[str]) -> DataFrame:
     kept = raw.where(F.col("price").isNotNull())
-    extra = []
-    if hourly:
-        # Cluster the landed rows once by (node_id, hour): the settle aggregate on
-        # (node_id, hour, interval) and the following hourly aggregate on (node_id, hour)
-        # then both run inside this one shuffle.
-        kept = kept.withColumn("timestamp_h", F.date_trunc("hour", F.col("timestamp_utc")))
-        kept = kept.repartition("node_id", "timestamp_h")
-        extra = ["timestamp_h"]
     order = ["landed_at", "batch_id", "price"]
     rest = [c for c in carry if c not in order]
     winner = pick(F.struct(*order, *rest)).alias("w")
-    out = kept.groupBy("node_id", *extra, "timestamp_utc").agg(winner)
-    return out.select(*KEY, *extra, *[F.col(f"w.{c}").alias(c) for c in order + rest])
+    # Partial aggregation collapses repeated landings of a key inside each map task, so
+    # even a group of copies holding a large share of all rows crosses the shuffle once
+    # per task.
+    out = kept.groupBy(*KEY).agg(winner)
+    return out.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in order + rest])
 
 
 def settle_first_landed(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -84,17 +79,18 @@ def hourly_prices(raw: DataFrame, euro: bool = False, fx: float = TRY_PER_EUR) -
     kept quarter-hour or hourly prices in each UTC hour and how many were averaged.  With
     ``euro=True`` lira prices are converted row by row before averaging.
 
-    The landed rows are shuffled once, on (node_id, hour); the settle aggregate and the
-    hourly aggregate both run inside that partitioning.  A node with a large share of the
-    rows is still spread over its hours.
+    Two keyed aggregates, each pre-aggregated on the map side: the settle on (node_id,
+    interval) and the mean on (node_id, hour).  Neither key is the node alone, so a node
+    with a large share of the rows is spread over its intervals and hours.
     """
-    clean = _settle(raw, F.min, ["zone", "currency"], hourly=True)
+    clean = _settle(raw, F.min, ["zone", "currency"])
     value = to_euro("price", "currency", fx) if euro else F.col("price")
-    return clean.groupBy("node_id", "timestamp_h").agg(
+    out = clean.groupBy("node_id", F.date_trunc("hour", "timestamp_utc").alias("timestamp_h")).agg(
         F.first("zone").alias("zone"),
         denoise(F.avg(value)).alias("price"),
         F.count(F.lit(1)).alias("intervals"),
-    ).select("node_id", "zone", "timestamp_h", "price", "intervals")
+    )
+    return out.select("node_id", "zone", "timestamp_h", "price", "intervals")
 
 
 def zone_hourly_prices(raw: DataFrame, zones: list[str] | None = None) -> DataFrame:

@@ -40,8 +40,9 @@ def hour_pair_backtest(hourly: DataFrame, buy_hour: int = 11, sell_hour: int = 1
     slices.  ``flagged`` marks days whose realised |P&L| exceeds ``min_spread``; it looks at
     the outcome of the same day, a known look-ahead, so it is not a tradable signal.
     """
+    date = F.col("date") if "date" in hourly.columns else F.to_date("timestamp_h").alias("date")
     h = hourly.where(F.hour("timestamp_h").isin(buy_hour, sell_hour)).select(
-        "node_id", F.to_date("timestamp_h").alias("date"), F.hour("timestamp_h").alias("hour"), "price"
+        "node_id", date, F.hour("timestamp_h").alias("hour"), "price"
     )
     d = h.groupBy("node_id", "date").agg(
         F.max(F.when(F.col("hour") == buy_hour, F.col("price"))).alias("buy_price"),

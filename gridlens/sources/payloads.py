@@ -166,14 +166,20 @@ def latest_blocks(payloads: DataFrame, n: int = 90) -> DataFrame:
     """Payloads of the ``n`` newest blocks of each feed and node (a block is one
     ``covers_from``); repeated landings of a kept block are all kept.
 
-    Only metadata columns are read, so the payload text never leaves the scan.
+    The blocks are ranked after collapsing repeated landings (one row per block), so the
+    ranking window holds one row per block however often a block lands; the payloads are
+    then matched to the kept blocks by an equi-join.  Only metadata columns are read.
     """
     from pyspark.sql import Window
 
     meta = payloads.select("payload_id", "feed", "node_id", "covers_from")
+    blocks = meta.groupBy("feed", "node_id", "covers_from").agg(F.count(F.lit(1)).alias("_landings"))
     w = Window.partitionBy("feed", "node_id").orderBy(F.col("covers_from").desc())
-    ranked = meta.withColumn("block_rank", F.dense_rank().over(w).cast("int"))
-    return ranked.where(F.col("block_rank") <= n)
+    ranked = blocks.select("feed", "node_id", "covers_from", F.row_number().over(w).cast("int").alias("block_rank"))
+    kept = ranked.where(F.col("block_rank") <= n)
+    return meta.join(kept, ["feed", "node_id", "covers_from"]).select(
+        "payload_id", "feed", "node_id", "covers_from", "block_rank"
+    )
 
 
 # --- price documents ----------------------------------------------------------------------

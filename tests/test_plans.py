@@ -1,5 +1,6 @@
 """Plan checks: no row-at-a-time Python, no window without a partition key, landed rows
-shuffled on keys with many values, and approximate quantiles within their rank bound."""
+pre-aggregated and shuffled on keys with many values, and approximate quantiles within
+their rank bound."""
 
 import re
 
@@ -30,11 +31,15 @@ def test_plan_stays_in_the_jvm_and_windows_are_keyed(spark, sf001, job):
         assert spec.strip(), "window without partition key"
 
 
-def test_landed_prices_shuffle_once_on_node_and_hour(spark, sf001):
+def test_landed_prices_pre_aggregate_before_shuffling_on_fine_keys(spark, sf001):
     plan = _plan(prices.resample_hourly(spark, sf001))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    assert len(exchanges) == 1
-    assert "node_id" in exchanges[0] and "timestamp_h" in exchanges[0]
+    assert len(exchanges) == 2
+    # The hour bucket may appear as Spark's own name for the grouping expression.
+    assert any("timestamp_utc" in e for e in exchanges)
+    assert any("timestamp_h" in e or "_groupingexpression" in e for e in exchanges)
+    assert all("node_id" in e for e in exchanges)
+    assert "partial_min" in plan and "partial_avg" in plan
 
 
 def _rank_ok(values, q, got, tol):
