@@ -38,19 +38,30 @@ def latest_same_hour(history: DataFrame, nth: int = 7) -> DataFrame:
     )
 
 
+def hour_statistics(history: DataFrame, q: float = 0.25) -> DataFrame:
+    """Per node and local hour: sample deviation, exact ``q`` quantile and latest price."""
+    h = history.select("node_id", F.hour("datetime").cast("int").alias("hour"), "datetime", "price")
+    return h.groupBy("node_id", "hour").agg(
+        F.stddev_samp("price").alias("sd"),
+        F.percentile("price", q).alias("qv"),
+        F.max_by("price", "datetime").alias("latest"),
+    )
+
+
 def recommend_bids(forecasts: DataFrame, history: DataFrame, band: float = 0.5, factor: float = 0.85,
-                   q: float = 0.25) -> DataFrame:
+                   q: float = 0.25, stats: DataFrame | None = None) -> DataFrame:
     """Band, bid, acceptance and risk for each (node_id, hour, forecast f).
 
     ``lower = max(0, f - band * sd)``, ``upper = f + band * sd``; ``bid = min(factor * f,
     q-quantile of the hour's history)``; acceptance is the share of the hour's history at or
     above the unrounded bid, and risk is LOW from 85%, MED from 75%, else HIGH, judged
     before rounding.  Bounds, bid and forecast are rounded to 0 dp, acceptance to 1 dp.
+    ``stats`` may pass precomputed :func:`hour_statistics` of the same history.
     """
     hist = history.select("node_id", F.hour("datetime").cast("int").alias("hour"), "price")
-    stats = hist.groupBy("node_id", "hour").agg(
-        F.stddev_samp("price").alias("sd"), F.percentile("price", q).alias("qv")
-    )
+    if stats is None:
+        stats = hour_statistics(history, q)
+    stats = stats.select("node_id", "hour", "sd", "qv")
     f = F.col("f")
     bids = forecasts.join(stats, ["node_id", "hour"]).select(
         "node_id",

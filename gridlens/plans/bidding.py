@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import bidding as B
 from gridlens.plans import sql as S
@@ -30,7 +31,9 @@ def bid_rules_naive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bid band, bid, acceptance and risk per node and local hour, with the latest
     same-hour price standing in for a model forecast."""
     hist = tr_local_prices(spark, base_dir)
-    return B.recommend_bids(B.naive_forecast(hist), hist)
+    # One aggregate gives both the stand-in forecast (latest price) and the hour statistics.
+    stats = B.hour_statistics(hist)
+    return B.recommend_bids(stats.select("node_id", "hour", F.col("latest").alias("f")), hist, stats=stats)
 
 
 BID_RULES_CTE = S.TR_LOCAL_PRICES + """,
