@@ -17,7 +17,7 @@ from gridlens.llm.shared import stored
 from gridlens.llm.words import words_of
 
 #: Longest subword piece in bytes, and how often piece weights are re-estimated.
-PIECE_BYTES, ROUNDS = 16, 2
+PIECE_BYTES, ROUNDS = 16, 4
 #: Count taken from each distinct word and given to spellings in pieces.
 DISCOUNT = 0.75
 #: Most frequent words, whose scores every task holds; those of all others are joined.
