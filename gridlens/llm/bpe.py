@@ -31,16 +31,16 @@ def load_tokenizer(path: str) -> Tokenizer:
 class WordTable(dict):
     """Token ids of distinct words, as bytes of unsigned 32-bit integers; starts anew beyond ``most`` words."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str = "", most: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, before: str = "", most: int = 600_000):
         super().__init__()
         self.tokenizer, self.before, self.most = tokenizer, before, most
 
     def add(self, words: set[str]) -> None:
         """Encode those words that are new, with ``before`` in front of each."""
-        new = words - self.keys()
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > self.most:
             self.clear()
-            new = words
+            new = list(words)
         found = self.tokenizer.encode_batch_fast([self.before + w for w in new], add_special_tokens=False)
         self.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(new, found, strict=True))
 
