@@ -58,12 +58,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     )
     rows = docs.withColumn("row of text", F.xxhash64(id_col, text_col))
     joined = rows.join(known.select(F.col("row").alias("row of text"), F.col("known").alias("surrogates of text")), "row of text", "left")
-    new = F.transform(found, lambda m: _rewritten(m, F.col("surrogates of text")))
+    known = F.col("surrogates of text")
+    new = F.transform(found, lambda m: _rewritten(m, known))
     between = F.split(F.col(text_col), PATTERN, -1)
     text = F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    # Texts without surrogates aren't searched again.
+    rewritten = F.when(known.isNotNull(), text).otherwise(F.col(text_col)).alias(text_col)
     return joined.select(
-        *[F.when(F.size(found) > 0, text).otherwise(F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"],
-        F.coalesce(F.greatest(F.size(found), F.lit(0)), F.lit(0)).alias("n_replaced"),
+        *[rewritten if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"],
+        F.when(known.isNotNull(), F.size(found)).otherwise(0).alias("n_replaced"),
     )
 
 
