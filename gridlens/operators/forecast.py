@@ -205,22 +205,22 @@ def forecast_metrics(predictions: DataFrame, key: str = "node_id", actual: str =
 # --- random forests --------------------------------------------------------------------------
 def fit_forests(train: DataFrame, features, label: str = "label", key: str = "node_id", trees: int = 100,
                 depth: int = 10, seed: int = 42, max_bins: int = 32, parallelism: int = 2,
-                max_memory_mb: int = 64, rows_per_task: int = 2_000):
+                max_memory_mb: int = 64, parts: int = 4):
     """Fit one MLlib regression forest per key (every feature considered at each split).
 
     Returns ``{key_value: model}``.  Fits for different keys run as concurrent Spark jobs.
-    Each key's rows are spread over ``ceil(rows / rows_per_task)`` tasks, so a small series
-    is not split into many tasks that each hold a full set of split statistics, and a long
-    one still trains in parallel; ``max_memory_mb`` bounds the statistics a task gathers per
-    tree level.  The per-key row counts (one row per node) are the only data collected.
+    MLlib draws its samples per partition, so each key's rows are dealt to ``parts`` partitions by
+    a hash of the features and sorted within them: the forest depends on the rows alone, not on the
+    cluster or the layout of the input.  ``max_memory_mb`` bounds the statistics a task gathers per tree
+    level.  The keys (one row per node) are the only data collected.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    data = assembler.transform(train).select(key, "features", F.col(label).alias("label"))
-    counts = {r[0]: r[1] for r in train.groupBy(key).count().collect()}
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    spread = F.xxhash64(*features, label)
+    data = assembler.transform(train).select(key, "features", F.col(label).alias("label"), spread.alias("spread"))
+    keys = [r[0] for r in train.select(key).distinct().collect()]
 
     def fit(k):
         rf = RandomForestRegressor(
@@ -228,15 +228,15 @@ def fit_forests(train: DataFrame, features, label: str = "label", key: str = "no
             subsamplingRate=1.0, bootstrap=True, labelCol="label", featuresCol="features",
             maxMemoryInMB=max_memory_mb,
         )
-        tasks = max(1, min(cores, -(-counts[k] // rows_per_task)))
-        return k, rf.fit(data.where(F.col(key) == k).coalesce(tasks))
+        own = data.where(F.col(key) == k).repartition(parts, "spread").sortWithinPartitions("spread")
+        return k, rf.fit(own)
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(counts)))) as pool:
-        return dict(pool.map(fit, counts))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(keys)))) as pool:
+        return dict(pool.map(fit, keys))
 
 
-def predict_forests(models: dict, rows: DataFrame, features, key: str = "node_id") -> DataFrame | None:
-    """Apply each key's forest to that key's rows; the column ``predicted`` is added."""
+def predict_forests(models: dict, rows: DataFrame, features, key: str = "node_id") -> DataFrame:
+    """Apply each key's forest to that key's rows; the column ``predicted`` is added.  No forests give no rows."""
     from functools import reduce
 
     from pyspark.ml.feature import VectorAssembler
@@ -248,7 +248,7 @@ def predict_forests(models: dict, rows: DataFrame, features, key: str = "node_id
         part = model.setPredictionCol("predicted").transform(part).drop("features")
         parts.append(part)
     if not parts:
-        return None
+        return rows.withColumn("predicted", F.lit(None).cast("double")).limit(0)
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.rounding import denoise, pct, rnd, safe_corr
+from gridlens.functions.rounding import denoise, pct, rnd
 
 BASE_ZONE = "DE_LU"
 # The five zones of the cross-border study, base first.
@@ -48,11 +48,13 @@ def zone_correlation(aligned: DataFrame, zones=CROSS_BORDER_ZONES, digits: int =
     Each unordered pair is computed once and mirrored, so the matrix is exactly symmetric.
     """
     panel = zone_panel(aligned, zones)
-    aggs = []
-    for i, a in enumerate(zones):
-        for b in zones[i:]:
-            aggs.append(rnd(safe_corr(F.col(a), F.col(b)), digits).alias(f"{a}|{b}"))
-    wide = panel.agg(*aggs)
+    upper = [(a, b) for i, a in enumerate(zones) for b in zones[i:]]
+    # Aligned hours have no nulls, so one deviation per zone serves all its pairs.
+    moments = panel.agg(
+        *[F.stddev_samp(a).alias(a) for a in zones], *[F.covar_samp(a, b).alias(f"{a}|{b}") for a, b in upper]
+    )
+    both = lambda a, b: F.nullif(F.col(a) * F.col(b), F.lit(0.0))
+    wide = moments.select(*[rnd(F.col(f"`{a}|{b}`") / both(a, b), digits).alias(f"{a}|{b}") for a, b in upper])
     pairs = []
     for i, a in enumerate(zones):
         for j, b in enumerate(zones):

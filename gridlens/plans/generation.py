@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.rounding import rnd
+from gridlens.functions.rounding import pct, rnd
 from gridlens.operators import features as FT
 from gridlens.operators import generation as G
 from gridlens.operators import prices as P
@@ -103,7 +103,8 @@ def generation_share_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     mean total generation over the node's timestamps in that hour, 1 dp."""
     mix = G.generation_mix(tables.generation_readings(spark, base_dir))
     agg = mix.groupBy("node_id", F.hour("timestamp_utc").cast("int").alias("hour")).agg(
-        F.avg("renewable_share_pct").alias("share"), F.avg("total_generation_mw").alias("total"),
+        F.avg(pct(F.col("total_renewable_mw"), F.col("total_generation_mw"))).alias("share"),
+        F.avg("total_generation_mw").alias("total"),
         F.count(F.lit(1)).alias("timestamps"),
     )
     return agg.select("node_id", "hour", rnd("share", 1).alias("avg_renewable_share_pct"),
@@ -114,7 +115,7 @@ def generation_share_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 GENERATION_SHARE_PROFILE_SQL = "WITH " + MIX_CTE + f""",
 s AS (SELECT node_id, timestamp_utc, total_generation_mw,
              CASE WHEN total_generation_mw <> 0
-                  THEN {S.rnd('total_renewable_mw / total_generation_mw * 100.0', 1)} END AS share
+                  THEN total_renewable_mw / total_generation_mw * 100.0 END AS share
       FROM mix)
 SELECT node_id, CAST(hour(timezone('UTC', timestamp_utc)) AS INTEGER) AS hour,
        {S.rnd('avg(share)', 1)} AS avg_renewable_share_pct, {S.rnd('avg(total_generation_mw)', 1)} AS avg_total_generation_mw,

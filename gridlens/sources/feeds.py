@@ -22,7 +22,7 @@ def local_wall_clock_text(text: Column) -> Column:
 
 def decimal_text(text: Column) -> Column:
     """Trimmed text read as a '.'-decimal number; anything else ('-', '', '1,5') is null."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

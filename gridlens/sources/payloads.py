@@ -1,10 +1,9 @@
 """Parsers for landed feed payloads (JSON and XML text in ``landed_payloads.payload``).
 
-Each feed is parsed with a declared schema by ``from_json`` / ``from_xml`` in PERMISSIVE
-mode with a corrupt-record column: a document that is not well formed (for example cut
-off in transit) yields no rows and is reported by :func:`malformed_payloads` instead, so
-every payload is either ingested or quarantined, never both.  Nested arrays are flattened
-with ``explode``/``inline``; everything stays in the JVM.
+Each feed is parsed with a declared schema by ``from_json`` / ``from_xml``.  A document that is
+not well formed (for example cut off in transit, or empty) yields no rows and is reported by
+:func:`malformed_payloads` instead, so every payload is either ingested or quarantined, never
+both.  Nested arrays are flattened with ``explode``/``inline``; everything stays in the JVM.
 
 Landings repeat: blocks are re-published with revisions and about 1% of payloads land
 twice.  Each ingest keeps, per key, the value of the earliest landed payload, as one
@@ -22,23 +21,23 @@ from gridlens.functions.rounding import rnd
 CORRUPT = "_corrupt_record"
 PAIR_FEEDS = ("price_pairs", "wind_pairs", "solar_pairs", "load_pairs")
 
-PAIR_SCHEMA = f"struct<series: array<array<double>>, {CORRUPT}: string>"
+PAIR_SCHEMA = f"struct<series: array<array<string>>, {CORRUPT}: string>"
 PRICE_XML_SCHEMA = (
     "struct<TimeSeries: array<struct<`currency_Unit.name`: string, `price_Measure_Unit.name`: string, "
     "Period: array<struct<timeInterval: struct<start: string, end: string>, resolution: string, "
-    "Point: array<struct<position: bigint, `price.amount`: double>>>>>>, "
+    "Point: array<struct<position: bigint, `price.amount`: string>>>>>>, "
     f"{CORRUPT}: string>"
 )
 GENERATION_XML_SCHEMA = (
     "struct<TimeSeries: array<struct<psrType: string, MktPSRType: struct<psrType: string>, "
     "Period: array<struct<timeInterval: struct<start: string, end: string>, resolution: string, "
-    "Point: array<struct<position: bigint, quantity: double>>>>>>, "
+    "Point: array<struct<position: bigint, quantity: string>>>>>>, "
     f"{CORRUPT}: string>"
 )
-PRICE_RECORDS_SCHEMA = f"struct<body: struct<ptfSmfList: array<struct<date: string, ptf: double>>>, {CORRUPT}: string>"
+PRICE_RECORDS_SCHEMA = f"struct<body: struct<ptfSmfList: array<struct<date: string, ptf: string>>>, {CORRUPT}: string>"
 WEATHER_SCHEMA = (
-    "struct<timezone: string, hourly: struct<time: array<string>, temperature_2m: array<double>, "
-    "cloudcover: array<double>, windspeed_10m: array<double>, shortwave_radiation: array<double>>, "
+    "struct<timezone: string, hourly: struct<time: array<string>, temperature_2m: array<string>, "
+    "cloudcover: array<string>, windspeed_10m: array<string>, shortwave_radiation: array<string>>, "
     f"{CORRUPT}: string>"
 )
 FEED_SCHEMAS = {
@@ -60,56 +59,39 @@ META = ["payload_id", "feed", "zone", "node_id", "batch_id", "landed_at"]
 
 
 def parse(payload: Column, fmt: str, schema: str) -> Column:
-    """Parse a payload column with a declared schema, keeping malformed text aside."""
+    """The parsed document, or null when the payload isn't one whole well-formed document.
+
+    Values are read as text and cast later, so that a value of another type costs that value
+    alone.  A JSON payload is read as the only element of a list, which text behind it would break.
+    """
     if fmt == "xml":
-        return F.from_xml(payload, schema, _OPTIONS)
-    return F.from_json(payload, schema, _OPTIONS)
-
-
-def parsed(payloads: DataFrame, feeds: tuple[str, ...] | list[str], fmt: str, schema: str) -> DataFrame:
-    """Well-formed payloads of ``feeds`` with their parsed document in column ``doc``."""
-    p = spread_for_parsing(payloads.where(F.col("feed").isin(*feeds)))
-    meta = [c for c in META if c in p.columns]
-    p = p.select(*meta, parse(F.col("payload"), fmt, schema).alias("doc"))
-    # A malformed document keeps its text in the corrupt-record field and may carry partly
-    # parsed fields; null the whole document instead of filtering, so the parse runs once
-    # per payload and exploding a null document yields no rows.
-    # The first explode over the document is an outer one followed by a null filter:
-    # the filter Spark infers from a plain explode would be pushed below the projection
-    # and parse every document a second time.
-    return p.select(*meta, F.when(F.col(f"doc.{CORRUPT}").isNull(), F.col("doc")).alias("doc"))
-
-
-def spread_for_parsing(payloads: DataFrame) -> DataFrame:
-    """Spread payload rows over the cluster's cores when the scan has fewer splits.
-
-    Parsing text is CPU-bound; a few large landed files would otherwise parse in a few
-    tasks.  A scan with enough splits (the normal case for large landings) is left as is,
-    so no shuffle is added there.
+        doc = F.from_xml(payload, schema, _OPTIONS)
+        return F.when((F.trim(payload) != "") & doc[CORRUPT].isNull(), doc)
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{schema}>")
+    return F.when((F.size(listed) == 1), listed[0])
+
+
+def parsed(payloads: DataFrame, feeds: tuple[str, ...] | list[str], fmt: str, schema: str, extra: dict | None = None) -> DataFrame:
+    """Payloads of ``feeds`` with their document in column ``doc``, null if malformed, and ``extra`` columns.
+
+    The first explode over the document should be an outer one followed by a null filter: the
+    filter Spark infers from a plain explode would parse every document a second time.
     """
-    try:
-        target = payloads.sparkSession.sparkContext.defaultParallelism
-        splits = payloads.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return payloads
-    return payloads.repartition(target) if splits < target else payloads
+    meta = [F.col(c) for c in META if c in payloads.columns]
+    more = [c.alias(name) for name, c in (extra or {}).items()]
+    return payloads.where(F.col("feed").isin(*feeds)).select(*meta, parse(F.col("payload"), fmt, schema).alias("doc"), *more)
 
 
 def is_malformed(feed: Column, payload: Column) -> Column:
-    """True when the payload is not well formed in its feed's format.
+    """True when the payload isn't a document that its feed's ingest job reads.
 
-    Feeds ending in ``_xml`` are XML, all others JSON; known feeds are checked against
-    the same schema their ingest job uses.
+    Feeds ending in ``_xml`` are XML, all others JSON.
     """
-    expr = None
+    expr = F.when(F.lit(False), F.lit(True))
     for name, (fmt, schema) in FEED_SCHEMAS.items():
-        bad = F.coalesce(parse(payload, fmt, schema)[CORRUPT].isNotNull(), F.lit(True))
-        expr = F.when(feed == name, bad) if expr is None else expr.when(feed == name, bad)
-    xml_doc = parse(payload, "xml", GENERIC_XML_SCHEMA)
-    json_doc = parse(payload, "json", GENERIC_JSON_SCHEMA)
-    expr = expr.when(feed.endswith("_xml"), F.coalesce(xml_doc[CORRUPT].isNotNull(), F.lit(True)))
-    return expr.otherwise(F.coalesce(json_doc[CORRUPT].isNotNull(), F.lit(True)))
+        expr = expr.when(feed == name, parse(payload, fmt, schema).isNull())
+    expr = expr.when(feed.endswith("_xml"), parse(payload, "xml", GENERIC_XML_SCHEMA).isNull())
+    return expr.otherwise(parse(payload, "json", GENERIC_JSON_SCHEMA).isNull())
 
 
 def malformed_payloads(payloads: DataFrame) -> DataFrame:
@@ -133,15 +115,16 @@ def pair_points(payloads: DataFrame, feeds=PAIR_FEEDS) -> DataFrame:
     """
     p = parsed(payloads, tuple(feeds), "json", PAIR_SCHEMA)
     pts = p.select("feed", "node_id", "payload_id", "batch_id", "landed_at", F.explode_outer("doc.series").alias("pair"))
-    pts = pts.where(F.col("pair").isNotNull() & F.col("pair")[0].isNotNull())
+    instant = F.get("pair", F.lit(0)).try_cast("double").cast("bigint")
+    pts = pts.where(instant.isNotNull())
     return pts.select(
         "feed",
         "node_id",
         "payload_id",
         "batch_id",
         "landed_at",
-        F.timestamp_millis(F.col("pair")[0].cast("bigint")).alias("timestamp"),
-        F.get(F.col("pair"), 1).alias("value"),
+        F.timestamp_millis(instant).alias("timestamp"),
+        F.get("pair", F.lit(1)).try_cast("double").alias("value"),
     )
 
 
@@ -214,12 +197,13 @@ def price_points(payloads: DataFrame) -> DataFrame:
     pts = per.select(
         "payload_id", "zone", "node_id", "batch_id", "landed_at", "currency", "unit", "start", "step",
         F.explode("p.Point").alias("pt"),
-    ).where(F.col("pt.`price.amount`").isNotNull())
+    ).withColumn("amount", F.col("pt.`price.amount`").try_cast("double"))
+    pts = pts.where("amount is not null")
     position = F.coalesce(F.col("pt.position"), F.lit(1))
     return pts.select(
         "payload_id", "zone", "node_id", "batch_id", "landed_at", "currency", "unit",
         F.timestamp_add("MINUTE", (position - 1) * F.col("step"), F.col("start")).alias("timestamp_utc"),
-        rnd(F.col("pt.`price.amount`"), 2).alias("price_eur_mwh"),
+        rnd("amount", 2).alias("price_eur_mwh"),
     )
 
 
@@ -239,15 +223,16 @@ def ingest_price_documents(payloads: DataFrame) -> DataFrame:
 def generation_points(payloads: DataFrame) -> DataFrame:
     """Points of the well-formed ``generation_xml`` documents.
 
-    The production type is the series' ``psrType`` (directly or inside ``MktPSRType``),
-    else ``Unknown``; a missing or non-hourly resolution means 15 minutes.
+    The production type is the first ``psrType`` element of the series, at any depth, else ``Unknown``; a missing or non-hourly resolution means 15 minutes.
     """
-    p = parsed(payloads, ("generation_xml",), "xml", GENERATION_XML_SCHEMA)
-    ts = p.select("payload_id", "node_id", "landed_at", F.explode_outer("doc.TimeSeries").alias("s"))
+    series = F.split("payload", r"<TimeSeries[\s>]")
+    first_type = F.transform(series, lambda x: F.nullif(F.trim(F.regexp_extract(x, r"<psrType(?:\s[^>]*)?>([^<]*)<", 1)), F.lit("")))
+    p = parsed(payloads, ("generation_xml",), "xml", GENERATION_XML_SCHEMA, {"types": first_type})
+    ts = p.select("payload_id", "node_id", "landed_at", "types", F.posexplode_outer("doc.TimeSeries").alias("at", "s"))
     ts = ts.where(F.col("s").isNotNull())
     per = ts.select(
         "payload_id", "node_id", "landed_at",
-        F.coalesce(F.col("s.psrType"), F.col("s.MktPSRType.psrType"), F.lit(UNKNOWN)).alias("psr_type"),
+        F.coalesce(F.get("types", F.col("at") + 1), F.lit(UNKNOWN)).alias("psr_type"),
         F.explode("s.Period").alias("p"),
     )
     per = per.select(
@@ -256,12 +241,13 @@ def generation_points(payloads: DataFrame) -> DataFrame:
         _step_minutes(F.col("p.resolution"), 15).alias("step"),
     ).where(F.col("start").isNotNull())
     pts = per.select("payload_id", "node_id", "landed_at", "psr_type", "start", "step", F.explode("p.Point").alias("pt"))
-    pts = pts.where(F.col("pt.quantity").isNotNull())
+    quantity = F.col("pt.quantity").try_cast("double")
+    pts = pts.where(quantity.isNotNull())
     position = F.coalesce(F.col("pt.position"), F.lit(1))
     return pts.select(
         "payload_id", "node_id", "landed_at", "psr_type",
         F.timestamp_add("MINUTE", (position - 1) * F.col("step"), F.col("start")).alias("timestamp_utc"),
-        F.col("pt.quantity").cast("double").alias("mw"),
+        quantity.alias("mw"),
     )
 
 
@@ -294,7 +280,7 @@ def ingest_price_records(payloads: DataFrame, fx: float = 35.0) -> DataFrame:
     recs = recs.select(
         "payload_id", "node_id", "landed_at",
         F.try_to_timestamp(F.col("r.date")).alias("timestamp_utc"),
-        F.col("r.ptf").alias("ptf"),
+        F.col("r.ptf").try_cast("double").alias("ptf"),
     ).where(F.col("timestamp_utc").isNotNull() & F.col("ptf").isNotNull())
     kept = first_landed(recs, ["node_id", "timestamp_utc"], ["landed_at", "payload_id", "ptf"], ["ptf"])
     return kept.select(
@@ -313,12 +299,14 @@ def ingest_weather_arrays(payloads: DataFrame) -> DataFrame:
     local wall clock, kept without zone.  The earliest landed payload wins each hour.
     """
     p = parsed(payloads, ("weather_hourly",), "json", WEATHER_SCHEMA)
-    z = F.arrays_zip(*[F.col(f"doc.hourly.{c}").alias(c) for c in ("time",) + WEATHER_FIELDS])
+    # A missing array counts as empty, so that the others keep their rows.
+    none = F.array().cast("array<string>")
+    z = F.arrays_zip(*[F.coalesce(f"doc.hourly.{c}", none).alias(c) for c in ("time",) + WEATHER_FIELDS])
     rows = p.select("payload_id", "node_id", "landed_at", F.inline_outer(z))
     rows = rows.select(
         "payload_id", "node_id", "landed_at",
         F.col("time").try_cast("timestamp_ntz").alias("datetime"),
-        *WEATHER_FIELDS,
+        *[F.col(c).try_cast("double").alias(c) for c in WEATHER_FIELDS],
     ).where(F.col("datetime").isNotNull())
     kept = first_landed(rows, ["node_id", "datetime"], ["landed_at", "payload_id"], list(WEATHER_FIELDS))
     return kept.select(

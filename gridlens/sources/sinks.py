@@ -66,7 +66,7 @@ def upsert_latest_prices(spark: SparkSession, batch: DataFrame, stored_path: str
     from gridlens.operators.prices import settle_latest
 
     incoming = settle_latest(batch).withColumn("date", F.to_date("timestamp_utc"))
-    stored = read_stored(spark, stored_path)
+    stored = read_stored(spark, stored_path, incoming.schema)
     if stored is not None:
         dates = incoming.select("date").distinct()
         # The join on the partition column lets dynamic partition pruning skip untouched dates.
@@ -78,4 +78,4 @@ def upsert_latest_prices(spark: SparkSession, batch: DataFrame, stored_path: str
     else:
         merged = incoming
     write_partitioned(merged, stored_path, ["date"])
-    return spark.read.parquet(stored_path)
+    return spark.read.schema(merged.schema).parquet(stored_path)  # readable without any row, too

@@ -7,13 +7,13 @@ each micro-batch writes its parsed points to its own ``batch=<id>`` folder with
 so a replayed batch (after a crash between the write and the commit) writes the same
 files again and the result does not change.
 
-State locations: ``work_dir`` if given, else ``spark.checkpoint.dir`` (the cluster's
-shared checkpoint folder), else the session's warehouse folder.
+State lives in ``work_dir``; pass the same folder again to go on after a stop.  Without it, a run
+starts anew in a folder of its own below the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +25,13 @@ from gridlens.sources.sinks import read_stored, write_partitioned, write_table
 from gridlens.sources.tables import table_path
 
 
-def _work_dir(spark: SparkSession, name: str, source: str, work_dir: str | None) -> str:
+def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     if work_dir:
         return work_dir.rstrip("/")
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/gridlens/{name}/{tag}"
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("pass work_dir or set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def payload_stream(spark: SparkSession, source: str, feeds: tuple[str, ...], max_files: int | None = None) -> DataFrame:
@@ -71,12 +72,14 @@ def run_price_history_stream(spark: SparkSession, source: str, work_dir: str | N
     instant) with enough earlier rows for the rolling windows, and those date partitions
     are rewritten.
     """
-    store = _work_dir(spark, "price_history", source, work_dir)
+    store = _work_dir(spark, "price_history", work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pts = H.price_points(batch).withColumn("date", F.to_date("timestamp"))
         pts.write.mode("overwrite").partitionBy("date").parquet(f"{store}/landed/batch={batch_id}")
-        start = batch.sparkSession.read.parquet(f"{store}/landed/batch={batch_id}").agg(F.min("date")).first()[0]
+        # The declared schema lets a batch without any price be read back.
+        new = batch.sparkSession.read.schema(pts.schema).parquet(f"{store}/landed/batch={batch_id}")
+        start = new.agg(F.min("date")).first()[0]
         if start is None:
             return
         landed = batch.sparkSession.read.parquet(f"{store}/landed")
@@ -86,7 +89,7 @@ def run_price_history_stream(spark: SparkSession, source: str, work_dir: str | N
             landed, ["node_id", "date", "timestamp"], ["landed_at", "batch_id", "payload_id"],
             ["price_eur_mwh", "landed_at", "batch_id", "payload_id"],
         ).select(*H.POINT_COLUMNS, "date")
-        new_keys = batch.sparkSession.read.parquet(f"{store}/landed/batch={batch_id}").select("node_id", "timestamp")
+        new_keys = new.select("node_id", "timestamp")
         H.rewrite_history_from(points, start, f"{store}/history", new_keys=new_keys)
 
     _run(payload_stream(spark, source, ("price_pairs",), max_files), handle, f"{store}/_checkpoint")
@@ -116,7 +119,7 @@ def run_zone_price_stream(spark: SparkSession, source: str, work_dir: str | None
     table keeps, per node and interval, the point of the earliest landed payload and is
     rewritten for the dates the batch touches.
     """
-    store = _work_dir(spark, "zone_prices", source, work_dir)
+    store = _work_dir(spark, "zone_prices", work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pts = PL.price_points(batch)
