@@ -84,12 +84,18 @@ def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, list
         yield at, arcs
 
 
+def _log_sum(parts: list[np.ndarray]) -> np.ndarray:
+    """Log of the sum of probabilities given as logs; each word has a finite one, as single bytes are pieces."""
+    logs = np.stack(parts)
+    most = logs.max(axis=0)
+    return most + np.log(np.exp(logs - most).sum(axis=0))
+
+
 def _forward(arcs: list[list[tuple[int, np.ndarray]]], weights: np.ndarray, n: int) -> np.ndarray:
     """Log probability of each word's first letters, over all segmentations of them."""
-    reached = np.full((len(arcs) + 1, n), -np.inf)
-    reached[0] = 0
+    reached = np.zeros((len(arcs) + 1, n))
     for end, here in enumerate(arcs, 1):
-        reached[end] = np.logaddexp.reduce([reached[start] + weights[piece] for start, piece in here], axis=0)
+        reached[end] = _log_sum([reached[start] + weights[piece] for start, piece in here])
     return reached
 
 
@@ -103,18 +109,22 @@ def marginal(words: list[bytes], pieces: Pieces) -> np.ndarray:
 
 def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """How often each piece is used, on average over the segmentations of each word."""
-    used = np.zeros(len(pieces.weights))
+    places, amounts = [np.empty(0, np.int64)], [np.empty(0)]
     for at, arcs in _arcs(words, pieces):
         reached = _forward(arcs, pieces.weights, len(at))
-        left = np.full(reached.shape, -np.inf)
-        left[-1] = 0
-        for end in range(len(arcs), 0, -1):
-            for start, piece in arcs[end - 1]:
-                through = pieces.weights[piece] + left[end]
-                left[start] = np.logaddexp(left[start], through)
-                used += np.bincount(piece, np.exp(reached[start] + through - reached[-1]), len(used))
-    used[-1] = 0
-    return used
+        onward: list[list[tuple[int, np.ndarray]]] = [[] for _ in arcs]
+        for end, here in enumerate(arcs, 1):
+            for start, piece in here:
+                onward[start].append((end, piece))
+        left = np.zeros(reached.shape)
+        for start in range(len(arcs) - 1, -1, -1):
+            through = [pieces.weights[piece] + left[end] for end, piece in onward[start]]
+            left[start] = _log_sum(through)
+            for (_, piece), log in zip(onward[start], through, strict=True):
+                some = np.flatnonzero(piece < len(pieces.weights) - 1)
+                places.append(piece[some])
+                amounts.append(np.exp((reached[start] + log - reached[-1])[some]))
+    return np.bincount(np.concatenate(places), np.concatenate(amounts), len(pieces.weights))
 
 
 def score_documents(
