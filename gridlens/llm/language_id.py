@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from gridlens.llm.shared import stored
 from gridlens.llm.words import mixed
 
 #: Slots of the filters and slots read for each n-gram.
@@ -63,8 +64,9 @@ def train_language_filters(docs: DataFrame, text_col: str = "text", lang_col: st
     )
     sample = numbered.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     grams = sample.select("bit", "text").mapInArrow(_gram_counts, "bit int, gram bigint, n bigint")
-    grams = grams.groupBy("bit", "gram").agg(F.sum("n").alias("n"))
-    share = grams.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("bit")))
+    grams = stored(grams.groupBy("bit", "gram").agg(F.sum("n").alias("n")), "language-grams")
+    totals = grams.groupBy("bit").agg(F.sum("n").alias("total"))  # one row per language
+    share = grams.join(F.broadcast(totals), "bit").withColumn("share", F.col("n") / F.col("total"))
     kept = share.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).where("8 * share >= most")
     probes = F.explode(F.array(*[_slot_column(F.col("gram"), i) for i in range(PROBES)]))
     filled = (
