@@ -34,6 +34,9 @@ class WordTable(dict):
     def __init__(self, tokenizer: Tokenizer, before: str = "", most: int = 600_000):
         super().__init__()
         self.tokenizer, self.before, self.most = tokenizer, before, most
+        pieces = {i: piece for piece, i in tokenizer.get_vocab().items()}
+        #: Which ids hold a space in front, written as Ġ in byte-level vocabularies.
+        self.spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces) + 1)])
 
     def add(self, words: set[str]) -> None:
         """Encode those words that are new, with ``before`` in front of each."""
@@ -41,6 +44,13 @@ class WordTable(dict):
         if len(self) + len(new) > self.most:
             self.clear()
             new = list(words)
+        if self.before == " ":
+            # One call for all words: each starts at a piece with a space in front.
+            plain = [w for w in new if w.split() == [w]]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(["", *plain])], add_special_tokens=False)[0].ids, np.uint32)
+            starts = np.flatnonzero(self.spaced[ids]) if plain else ids[:0]
+            self.update((w, x.tobytes()) for w, x in zip(plain, np.split(ids, starts[1:]) if plain else [], strict=True))
+            new = [w for w in new if w not in self]
         found = self.tokenizer.encode_batch_fast([self.before + w for w in new], add_special_tokens=False)
         self.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(new, found, strict=True))
 
