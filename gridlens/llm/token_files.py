@@ -53,19 +53,23 @@ def write_token_files(
     """Encode whole texts and write them in ascending order of their ids, in a new shared folder.
 
     Returns the list of files: ``part`` (their order), ``file`` and ``n_ids``.  ``end_id`` ends each
-    document.  Texts are encoded twice, for the frequencies and for the files, which costs less
-    than keeping all ids in between.  Null and empty texts hold the end alone.  Ids of documents are
+    document.  Texts are encoded once; their ids are kept in the shared folder, in two bytes each if
+    the vocabulary allows, while their frequencies are counted.  Null and empty texts hold the end alone.  Ids of documents are
     integers and may repeat; null comes first.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    used = docs.select("text").mapInArrow(lambda b: _usage(b, tokenizer, end_id), "token int, n bigint")
+    highest = max(end_id, *load_tokenizer(tokenizer).get_vocab().values())
+    width = "<u2" if highest < 1 << 16 else "<u4"
+    coded = docs.mapInArrow(lambda b: _encoded(b, tokenizer, end_id, width), "id bigint, ids binary")
+    coded = stored(coded, "token-ids", compression="zstd")
+    used = coded.select("ids").mapInArrow(lambda b: _usage(b, highest, width), "token int, n bigint")
     used = used.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").toPandas()  # one row per token
     order = docs.sparkSession.sparkContext.broadcast(used["token"].to_numpy(np.int64))
     folder = new_folder(docs.sparkSession, "token-files")
     files = (
-        docs.repartitionByRange("id")
+        coded.repartitionByRange("id")
         .sortWithinPartitions("id")
-        .mapInArrow(lambda b: _written(b, folder, order.value, tokenizer, end_id), "part int, file string, n_ids bigint")
+        .mapInArrow(lambda b: _written(b, folder, order.value, width), "part int, file string, n_ids bigint")
     )
     return stored(files, "token-file-list")
 
@@ -92,25 +96,27 @@ def read_documents(file: str) -> Iterator[tuple[int | None, np.ndarray]]:
                 yield None if key == _NO_KEY else key, part
 
 
-def _ids(text: str | None, tokenizer: str, end: bytes) -> np.ndarray:
-    return np.frombuffer(spaced_ids(text or "", word_table(tokenizer, " ")) + end, np.uint32)
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
+    table, end = word_table(tokenizer, " "), np.uint32(end_id).tobytes()
+    for batch in batches:
+        found = [np.frombuffer(spaced_ids(x.as_py() or "", table) + end, np.uint32) for x in batch.column("text")]
+        ids = pa.array([x.astype(width).tobytes() for x in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
 
-def _usage(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    end = np.uint32(end_id).tobytes()
-    n = np.zeros(max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1), np.int64)
+def _usage(batches: Iterator[pa.RecordBatch], highest: int, width: str) -> Iterator[pa.RecordBatch]:
+    n = np.zeros(highest + 1, np.int64)
     for batch in batches:
-        for text in batch.column("text"):
-            n += np.bincount(_ids(text.as_py(), tokenizer, end), minlength=len(n))
+        if len(batch):
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), width)
+            n += np.bincount(ids, minlength=len(n))
     tokens = np.flatnonzero(n)
     yield pa.RecordBatch.from_arrays([pa.array(tokens.astype(np.int32)), pa.array(n[tokens])], ["token", "n"])
 
 
-def _written(
-    batches: Iterator[pa.RecordBatch], folder: str, order: np.ndarray, tokenizer: str, end_id: int
-) -> Iterator[pa.RecordBatch]:
+def _written(batches: Iterator[pa.RecordBatch], folder: str, order: np.ndarray, width: str) -> Iterator[pa.RecordBatch]:
     """Write one task's documents; a repeated task writes a file of its own and only one is listed."""
-    part, end = TaskContext.get().partitionId(), np.uint32(end_id).tobytes()
+    part = TaskContext.get().partitionId()
     place = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     place[order] = np.arange(len(order))
     first = next(batches, None)
@@ -135,9 +141,9 @@ def _written(
 
         waiting = 0
         for batch in chain([first], batches):
-            for key, text in zip(batch.column("id"), batch.column("text"), strict=True):
+            for key, ids in zip(batch.column("id"), batch.column("ids"), strict=True):
                 keys.append(_NO_KEY if key.as_py() is None else key.as_py())
-                parts.append(_ids(text.as_py(), tokenizer, end))
+                parts.append(np.frombuffer(ids.as_py(), width))
                 waiting += len(parts[-1])
                 total += len(parts[-1])
                 if waiting >= BLOCK_IDS:
