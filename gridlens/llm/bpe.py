@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from tokenizers import Tokenizer
 #: A space that isn't alone between two other characters.
 _SPACES = re.compile(r"\s | \s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_WHITE = re.compile("[ \t-\r]+")
+#: Stands between words that are encoded together.
+_MARK = "\x01"
 
 
 @lru_cache(2)
@@ -28,36 +32,53 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class WordTable(dict):
-    """Token ids of distinct words, as bytes of unsigned 32-bit integers; starts anew beyond ``most`` words."""
+class WordTable:
+    """Token ids of distinct words, as bytes of unsigned 32-bit integers; starts anew beyond ``most`` words.
+
+    Each word has ``before`` in front: a space, or nothing for tokenizers that drop white space.
+    """
 
     def __init__(self, tokenizer: Tokenizer, before: str = "", most: int = 600_000):
-        super().__init__()
         self.tokenizer, self.before, self.most = tokenizer, before, most
+        self.ids: dict[str, bytes] = {}
         pieces = {i: piece for piece, i in tokenizer.get_vocab().items()}
         #: Which ids hold a space in front, written as Ġ in byte-level vocabularies.
-        self.spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces) + 1)])
+        self.spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces, default=-1) + 1)])
+        self.mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def add(self, words: set[str]) -> None:
-        """Encode those words that are new, with ``before`` in front of each."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.most:
-            self.clear()
-            new = list(words)
-        if self.before == " ":
-            # One call for all words: each starts at a piece with a space in front.
-            plain = [w for w in new if w.split() == [w]]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(["", *plain])], add_special_tokens=False)[0].ids, np.uint32)
-            starts = np.flatnonzero(self.spaced[ids]) if plain else ids[:0]
-            self.update((w, x.tobytes()) for w, x in zip(plain, np.split(ids, starts[1:]) if plain else [], strict=True))
-            new = [w for w in new if w not in self]
+        """Encode those words that are new."""
+        new = words.difference(self.ids)
+        if len(self.ids) + len(new) > self.most:
+            self.ids.clear()
+            new = words
+        if self.before or len(self.mark) == 1:
+            apart = " " if self.before else _MARK
+            plain = [w for w in new if w and apart not in w]
+            self.ids.update(zip(plain, self._together(plain), strict=True))
+            new = [w for w in new if w not in self.ids]
         found = self.tokenizer.encode_batch_fast([self.before + w for w in new], add_special_tokens=False)
-        self.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(new, found, strict=True))
-
-    def joined(self, words: list[str]) -> bytes:
-        """The ids of ``words`` in their order."""
-        self.add(set(words))
-        return b"".join(map(self.__getitem__, words))
+        self.ids.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(new, found, strict=True))
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from texts of many words: a piece with a space starts a word, or a mark ends it."""
+        groups = [words[i : i + 100] for i in range(0, len(words), 100)]
+        texts = [" ".join(["", *g]) if self.before else f" {_MARK} ".join([*g, ""]) for g in groups]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
+        if self.before:
+            starts = np.flatnonzero(self.spaced[ids]) * 4
+            ends = np.append(starts[1:], len(ids) * 4)[: len(starts)]
+        else:
+            ends = np.flatnonzero(ids == self.mark[0]) * 4
+            starts = np.append(0, ends + 4)[: len(ends)]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+    def joined(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text's words in their order."""
+        self.add(set(chain.from_iterable(texts)))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
 
 
 @lru_cache(2)
@@ -66,11 +87,24 @@ def word_table(path: str, before: str = "") -> WordTable:
     return WordTable(load_tokenizer(path), before)
 
 
-def spaced_ids(text: str, table: WordTable) -> bytes:
-    """Ids of a text for tokenizers that join a single space to the word behind it (``table.before`` is a space)."""
-    first, *words = _LONE_SPACE.split(text) if _SPACES.search(text) else text.split(" ")
-    start = table.tokenizer.encode(first, add_special_tokens=False).ids
-    return np.array(start, np.uint32).tobytes() + table.joined(words)
+def text_groups(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts of a column (null: empty), in groups that end with the text that reaches ``most`` characters."""
+    group, size = [], 0
+    for value in column:
+        group.append(value.as_py() or "")
+        size += len(group[-1])
+        if size >= most:
+            yield group
+            group, size = [], 0
+    yield group
+
+
+def spaced_ids(texts: list[str], table: WordTable) -> list[bytes]:
+    """Ids of each text for tokenizers that join a single space to the word behind it (``table.before`` is a space)."""
+    words = [_LONE_SPACE.split(x) if _SPACES.search(x) else x.split(" ") for x in texts]
+    first = table.tokenizer.encode_batch_fast([w[0] for w in words], add_special_tokens=False)
+    others = table.joined([w[1:] for w in words])
+    return [np.array(x.ids, np.uint32).tobytes() + y for x, y in zip(first, others, strict=True)]
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -85,7 +119,8 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
         for batch in batches:
-            found = [table.joined(re.split("[ \t-\r]+", x.as_py() or "")) for x in batch.column(text_col)]
+            groups = text_groups(batch.column(text_col))
+            found = [ids for texts in groups for ids in table.joined([_WHITE.split(x) for x in texts])]
             ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
             others = [c for c in batch.schema.names if c != text_col]

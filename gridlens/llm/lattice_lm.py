@@ -6,7 +6,8 @@ import base64
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,25 @@ FREQUENT_WORDS = 200_000
 #: Distinct words that one task counts before it passes them on.
 WORDS_AT_ONCE = 1_000_000
 _BASE = np.uint64(0x100000001B3)
+#: Slots of the filter that most strings which are no piece fail.
+_SLOT_BITS = 20
 
 
 @dataclass
 class Pieces:
-    """Subword pieces: per length the sorted hashes, where they start in ``weights``, and natural-log weights.
+    """Subword pieces: per length the sorted hashes and where they start in ``weights``, and natural-log weights.
 
-    The last weight belongs to strings that are no piece.
+    ``filled`` has the slots (:func:`_slots`) that some piece's hash falls on.
     """
 
     hashes: list[np.ndarray]
     starts: list[int]
     weights: np.ndarray
+    filled: np.ndarray
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
 
 def read_pieces(path: str) -> Pieces:
@@ -52,19 +60,24 @@ def read_pieces(path: str) -> Pieces:
         hashes.append(np.sort(rolled))
         starts.append(n)
         n += len(part)
-    return Pieces(hashes, starts, np.append(np.zeros(n), -np.inf))
+    filled = np.zeros(1 << _SLOT_BITS, bool)
+    filled[_slots(np.concatenate(hashes))] = True
+    return Pieces(hashes, starts, np.zeros(n), filled)
 
 
 def _rolled(letters: np.ndarray) -> np.ndarray:
-    """Hashes of all beginnings of each row, the empty one first."""
-    found = np.zeros((len(letters), letters.shape[1] + 1), np.uint64)
-    for j in range(letters.shape[1]):
-        found[:, j + 1] = found[:, j] * _BASE + letters[:, j] + np.uint64(1)
-    return found
+    """Hashes of all beginnings of each row, the empty one first; a column's hashes lie together in memory."""
+    found = np.zeros((letters.shape[1] + 1, len(letters)), np.uint64)
+    for j, column in enumerate(np.ascontiguousarray(letters.T)):
+        found[j + 1] = found[j] * _BASE + column + np.uint64(1)
+    return found.T
+
 
+def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]]:
+    """Words of equal length together: their places, and arcs (start, end, words that have a piece there, the pieces).
 
-def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, list[list[tuple[int, np.ndarray]]]]]:
-    """Words of equal length together: their places, and for each end the (start, piece per word) of arcs to it."""
+    Arcs are in order of their ends; those of single bytes, which all words have, come first for each end.
+    """
     sizes = np.array([len(w) for w in words])
     powers = np.cumprod(np.append(np.uint64(1), np.full(PIECE_BYTES, _BASE)), dtype=np.uint64)
     for size in np.unique(sizes):
@@ -72,30 +85,33 @@ def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, list
         letters = np.frombuffer(b"".join(b" " + words[i] for i in at), np.uint8).reshape(len(at), size + 1)
         rolled, arcs = _rolled(letters), []
         for end in range(1, size + 2):
-            here = []
-            for start in range(max(0, end - PIECE_BYTES), end):
+            for start in range(end - 1, max(0, end - PIECE_BYTES) - 1, -1):
                 known = pieces.hashes[end - start - 1]
-                if len(known):
-                    wanted = rolled[:, end] - rolled[:, start] * powers[end - start]
+                wanted = rolled[:, end] - rolled[:, start] * powers[end - start]
+                rows = np.flatnonzero(pieces.filled[_slots(wanted)])
+                if len(rows) and len(known):
+                    wanted = wanted[rows]
                     spot = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                    found = np.where(known[spot] == wanted, spot + pieces.starts[end - start - 1], len(pieces.weights) - 1)
-                    here.append((start, found))
-            arcs.append(here)
+                    same = known[spot] == wanted
+                    arcs.append((start, end, rows[same], spot[same] + pieces.starts[end - start - 1]))
         yield at, arcs
 
 
-def _log_sum(parts: list[np.ndarray]) -> np.ndarray:
-    """Log of the sum of probabilities given as logs; each word has a finite one, as single bytes are pieces."""
-    logs = np.stack(parts)
-    most = logs.max(axis=0)
-    return most + np.log(np.exp(logs - most).sum(axis=0))
-
+def _forward(arcs: list[tuple[int, int, np.ndarray, np.ndarray]], weights: np.ndarray, size: int, n: int) -> np.ndarray:
+    """Log probability of each word's first letters, over all segmentations of them.
 
-def _forward(arcs: list[list[tuple[int, np.ndarray]]], weights: np.ndarray, n: int) -> np.ndarray:
-    """Log probability of each word's first letters, over all segmentations of them."""
-    reached = np.zeros((len(arcs) + 1, n))
-    for end, here in enumerate(arcs, 1):
-        reached[end] = _log_sum([reached[start] + weights[piece] for start, piece in here])
+    Sums are taken relative to the way over the last single byte.  A piece has few bytes, so it is
+    at most e to the power of a few hundred times likelier, which a double can hold.
+    """
+    reached = np.zeros((size + 1, n))
+    for end, here in groupby(arcs, itemgetter(1)):
+        total = np.zeros(n)
+        for start, _, rows, piece in here:
+            through = reached[start][rows] + weights[piece]
+            if start == end - 1:
+                least = through
+            total[rows] += np.exp(through - least[rows])
+        reached[end] = least + np.log(total)
     return reached
 
 
@@ -103,7 +119,7 @@ def marginal(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Natural-log probability of each word, summed over all its segmentations."""
     found = np.empty(len(words))
     for at, arcs in _arcs(words, pieces):
-        found[at] = _forward(arcs, pieces.weights, len(at))[-1]
+        found[at] = _forward(arcs, pieces.weights, arcs[-1][1], len(at))[-1]
     return found
 
 
@@ -111,19 +127,21 @@ def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """How often each piece is used, on average over the segmentations of each word."""
     places, amounts = [np.empty(0, np.int64)], [np.empty(0)]
     for at, arcs in _arcs(words, pieces):
-        reached = _forward(arcs, pieces.weights, len(at))
-        onward: list[list[tuple[int, np.ndarray]]] = [[] for _ in arcs]
-        for end, here in enumerate(arcs, 1):
-            for start, piece in here:
-                onward[start].append((end, piece))
+        size = arcs[-1][1]
+        reached = _forward(arcs, pieces.weights, size, len(at))
         left = np.zeros(reached.shape)
-        for start in range(len(arcs) - 1, -1, -1):
-            through = [pieces.weights[piece] + left[end] for end, piece in onward[start]]
-            left[start] = _log_sum(through)
-            for (_, piece), log in zip(onward[start], through, strict=True):
-                some = np.flatnonzero(piece < len(pieces.weights) - 1)
-                places.append(piece[some])
-                amounts.append(np.exp((reached[start] + log - reached[-1])[some]))
+        for start, here in groupby(sorted(arcs, key=lambda arc: (-arc[0], arc[1])), itemgetter(0)):
+            total = np.zeros(len(at))
+            for _, end, rows, piece in here:
+                through = pieces.weights[piece] + left[end][rows]
+                if end == start + 1:
+                    least = through
+                    share = np.exp(reached[start] + least - reached[-1])
+                ratio = np.exp(through - least[rows])
+                total[rows] += ratio
+                places.append(piece)
+                amounts.append(ratio * share[rows])
+            left[start] = least + np.log(total)
     return np.bincount(np.concatenate(places), np.concatenate(amounts), len(pieces.weights))
 
 
@@ -160,9 +178,7 @@ def score_documents(
         rows = expected.groupBy("piece").agg(F.sum("n").alias("n")).toPandas()  # one row per piece
         used = np.full(len(pieces.weights), 0.01)
         used[rows["piece"]] += rows["n"]
-        used[-1] = 0
-        with np.errstate(divide="ignore"):
-            pieces.weights = np.log(used / used.sum())
+        pieces.weights = np.log(used / used.sum())
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     # Besides what training texts hold, an end and a spelled word count once, so that none is impossible.
     mass = total + 2

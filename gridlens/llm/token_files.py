@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.bpe import load_tokenizer, spaced_ids, word_table
+from gridlens.llm.bpe import load_tokenizer, spaced_ids, text_groups, word_table
 from gridlens.llm.shared import filesystem, new_folder, one_per_task, stored
 
 #: Ids after which a block ends, with the document that reaches it.
@@ -99,8 +99,8 @@ def read_documents(file: str) -> Iterator[tuple[int | None, np.ndarray]]:
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
     table, end = word_table(tokenizer, " "), np.uint32(end_id).tobytes()
     for batch in batches:
-        found = [np.frombuffer(spaced_ids(x.as_py() or "", table) + end, np.uint32) for x in batch.column("text")]
-        ids = pa.array([x.astype(width).tobytes() for x in found], pa.binary())
+        found = [ids + end for texts in text_groups(batch.column("text")) for ids in spaced_ids(texts, table)]
+        ids = pa.array([np.frombuffer(x, np.uint32).astype(width).tobytes() for x in found], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
 

@@ -134,7 +134,7 @@ def test_largest_inner_products(spark, monkeypatch):
 
 def test_marginal_sums_over_all_segmentations():
     pieces = lattice_lm.read_pieces(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
-    pieces.weights[:-1] = -3.0
+    pieces.weights[:] = -3.0
 
     def by_hand(text: bytes) -> float:
         sums = [1.0]
