@@ -7,13 +7,10 @@ each bid is compared with its hour's history through an equi-join on (node, hour
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.rounding import rnd
-from gridlens.operators.timeseries import top_k
-
-RISK_CLASSES = ("LOW", "MED", "HIGH")
 
 
 def latest_same_hour(history: DataFrame, nth: int = 7) -> DataFrame:
@@ -21,20 +18,26 @@ def latest_same_hour(history: DataFrame, nth: int = 7) -> DataFrame:
     ``nth`` latest (``lag_168h``).  Hours without history fall back to the node's overall
     mean; a missing ``nth`` value falls back to ``lag_24h``."""
     h = history.select("node_id", F.hour("datetime").alias("hour"), "datetime", "price")
-    ranked = top_k(h, ["node_id", "hour"], [F.col("datetime").desc()], nth, "rn")
-    picks = ranked.groupBy("node_id", "hour").agg(
+    newest = Window.partitionBy("node_id", "hour").orderBy(F.col("datetime").desc())
+    hours = h.withColumn("rn", F.row_number().over(newest)).groupBy("node_id", "hour").agg(
         F.max(F.when(F.col("rn") == 1, F.col("price"))).alias("latest"),
         F.max(F.when(F.col("rn") == nth, F.col("price"))).alias("nth"),
+        F.sum("price").alias("total"),
+        F.count("price").alias("n"),
     )
-    nodes = history.groupBy("node_id").agg(F.avg("price").alias("mean"))
-    grid = nodes.select("node_id", "mean", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    out = grid.join(picks, ["node_id", "hour"], "left")
-    lag24 = F.coalesce(F.col("latest"), F.col("mean"))
-    return out.select(
+    # The node's mean comes from its hours, so the history is read once.
+    pick = F.when(F.col("hour").isNotNull(), F.struct("hour", F.struct("latest", "nth")))
+    nodes = hours.groupBy("node_id").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias("mean"), F.map_from_entries(F.collect_list(pick)).alias("picks")
+    )
+    grid = nodes.select("node_id", "mean", "picks", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    found = F.try_element_at("picks", "hour")
+    lag24 = F.coalesce(found["latest"], F.col("mean"))
+    return grid.select(
         "node_id",
         F.col("hour").cast("int").alias("hour"),
         lag24.alias("lag_24h"),
-        F.coalesce(F.col("nth"), lag24).alias("lag_168h"),
+        F.coalesce(found["nth"], lag24).alias("lag_168h"),
     )
 
 
