@@ -2,55 +2,66 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.plans import generation, history, ingest, prices, risk
+from gridlens.operators import profiles, risk
+from gridlens.plans import generation, history, ingest
+from gridlens.session import checkpoint_dir
+from gridlens.sources.sinks import write_partitioned, write_table
 
-# Steps of the daily refresh, in order, with the job that builds each table.
-STEPS = (
-    ("price_history", history.price_history_refresh),
-    ("zone_prices", ingest.zone_price_ingest),
-    ("generation_mix", generation.generation_mix),
-    ("merged_dataset", generation.merged_dataset),
-    ("daily_summary", prices.daily_summary),
-    ("return_var_cvar", risk.return_var_cvar),
-)
 
-PARTITIONS = {
-    "price_history": ["date"],
-    "zone_prices": ["date"],
-    "generation_mix": ["date"],
-    "merged_dataset": ["date"],
-    "daily_summary": ["date"],
-}
+def summary_of_merged(merged: DataFrame) -> DataFrame:
+    """Daily summary from the stored hourly euro prices."""
+    return profiles.daily_summary(merged.select("node_id", "timestamp_h", F.col("price_eur_mwh").alias("price")))
+
+
+def risk_of_merged(merged: DataFrame) -> DataFrame:
+    """Value at risk and its tail mean from the stored hourly returns."""
+    return risk.var_cvar(merged.select("node_id", F.col("price_return_pct").alias("ret")))
+
+
+#: Tables built from the landed feeds, in order, with their job and the column that dates a row.
+LANDED = (
+    ("price_history", history.price_history_refresh, "timestamp"),
+    ("zone_prices", ingest.zone_price_ingest, "timestamp_utc"),
+    ("generation_mix", generation.generation_mix, "timestamp_utc"),
+    ("merged_dataset", generation.merged_dataset, "timestamp_h"),
+)
+#: Tables built from the merged dataset that the same run has stored.
+DERIVED = (("daily_summary", summary_of_merged), ("return_var_cvar", risk_of_merged))
 
 
 def daily_refresh_run(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the refresh and report one row per step: ``(step, position, rows)``.
+    """Write all tables of the refresh and report ``step``, ``position`` and ``rows`` of each stored one.
 
-    With ``output_dir`` every table is written under ``output_dir/<step>`` (date-partitioned
-    tables by dynamic partition overwrite) and the row counts are read back from the
-    written tables; without it the counts are computed from the plans.
+    Tables go to ``output_dir/<step>``; those with a date are partitioned by it, and a rerun replaces
+    the dates it has rows for.  The daily summary and the risk figures are computed from the stored
+    merged dataset.  Without ``output_dir`` the run gets a new folder below ``spark.checkpoint.dir``.
     """
-    from gridlens.sources.sinks import write_partitioned, write_table
+    if not output_dir:
+        shared = checkpoint_dir(spark)
+        if not shared:
+            raise RuntimeError("pass output_dir or set spark.checkpoint.dir to a folder that all executors share")
+        output_dir = f"{shared.rstrip('/')}/refresh-{uuid.uuid4().hex}"
+    output_dir = output_dir.rstrip("/")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = f"{output_dir}/{name}"
+        if "date" in df.columns:
+            # Rows of a date go together, so that each date gets few files; adaptive execution splits large dates.
+            write_partitioned(df.hint("rebalance", F.col("date")), path, ["date"])
+        else:
+            write_table(df, path)
+        return spark.read.schema(df.schema).parquet(path)  # readable without any row, too
 
-    counts = []
-    for pos, (name, job) in enumerate(STEPS, start=1):
+    tables = {}
+    for name, job, moment in LANDED:
         df = job(spark, base_dir)
-        if output_dir:
-            path = f"{output_dir.rstrip('/')}/{name}"
-            parts = PARTITIONS.get(name)
-            if parts:
-                if "date" not in df.columns:
-                    ts = "timestamp_h" if "timestamp_h" in df.columns else "timestamp_utc"
-                    df = df.withColumn("date", F.to_date(ts))
-                write_partitioned(df, path, parts)
-            else:
-                write_table(df, path)
-            df = spark.read.parquet(path)
-        counts.append(df.groupBy().count().select(F.lit(name).alias("step"), F.lit(pos).alias("position"),
-                                                  F.col("count").alias("rows")))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+        tables[name] = store(df if "date" in df.columns else df.withColumn("date", F.to_date(moment)), name)
+    for name, job in DERIVED:
+        tables[name] = store(job(tables["merged_dataset"]), name)
+    counts = [(name, position, df.count()) for position, (name, df) in enumerate(tables.items(), 1)]
+    return spark.createDataFrame(counts, "step string, position int, rows bigint")
