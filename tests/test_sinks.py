@@ -2,7 +2,7 @@
 
 import os
 
-from gridlens.plans import ingest, markets, prices, refresh
+from gridlens.plans import generation, ingest, markets, prices, refresh
 from gridlens.testing import compare_frames
 
 
@@ -19,12 +19,24 @@ def test_first_landed_rerun_gives_same_table(spark, sf001, scratch):
 def test_daily_refresh_run_writes_every_step(spark, sf001, scratch):
     out = os.path.join(scratch, "refresh")
     report = {r.step: r.rows for r in refresh.daily_refresh_run(spark, sf001, output_dir=out).collect()}
-    assert list(report) == [name for name, _ in refresh.STEPS]
-    for name, rows in report.items():
-        assert spark.read.parquet(os.path.join(out, name)).count() == rows
+    steps = ["price_history", "zone_prices", "generation_mix", "merged_dataset", "daily_summary", "return_var_cvar"]
+    assert list(report) == steps
+    stored = {name: spark.read.parquet(os.path.join(out, name)).toPandas() for name in steps}
+    assert {name: len(rows) for name, rows in stored.items()} == report
     again = {r.step: r.rows for r in refresh.daily_refresh_run(spark, sf001, output_dir=out).collect()}
     assert again == report
 
+    merged = stored["merged_dataset"]
+    wanted = generation.merged_dataset(spark, sf001).toPandas()
+    assert compare_frames(merged[wanted.columns], wanted) == []
+    daily = stored["daily_summary"].set_index(["node_id", "date"]).sort_index()
+    by_hand = merged.groupby(["node_id", "date"])["price_eur_mwh"].agg(["min", "max", "mean"]).sort_index()
+    assert (daily["min_price"] == by_hand["min"]).all() and (daily["max_price"] == by_hand["max"]).all()
+    assert ((daily["avg_price"] - by_hand["mean"]).abs() < 0.006).all()
+    returns = merged.groupby("node_id")["price_return_pct"].count()
+    risk = stored["return_var_cvar"].set_index("node_id")
+    assert (risk["n_returns"] == returns[risk.index]).all()
+
 
 def test_zone_price_ingest_counts_skipped_documents(spark, sf001, scratch):
     out = os.path.join(scratch, "zone_prices")
