@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare word n-grams find suspicious passages, local alignment scores them."""
+"""Benchmark decontamination: shared word n-grams find suspicious passages, local alignment scores them."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.shared import stored
 from gridlens.llm.words import WordHashes, shingle_hashes, words_of
 
-#: Words in a seed, and n-grams of an item among which the rarest becomes a seed.
-SEED_WORDS, STRETCH = 3, 4
+#: Words in a seed.
+SEED_WORDS = 3
 #: Bits of the filter that spares most words of the corpus the join with the seeds.
 FILTER_BITS = 24
 
@@ -31,12 +31,12 @@ def benchmark_leaks(
     Returns one row per document and item: the ids, ``score`` (1 for a full copy) and
     ``matched_words`` of the best passage.
 
-    Every stretch of ``STRETCH`` consecutive n-grams of an item gives its rarest one in the corpus as
-    a seed.  So common phrases seldom cause work, yet no item goes without seeds, even if thousands
-    of documents hold it.  Seeds join the documents' n-grams; around each hit, a passage as long as
-    the longest item on either side is aligned with the item (Smith-Waterman over words: 2 for a
-    match, -1 for a changed, added or missing word).  The score is the best alignment's share of
-    a perfect one.
+    Every n-gram of an item is a seed, so an edited copy is found by any ``SEED_WORDS`` words in a row
+    that it keeps, whatever other documents hold.  Seeds join the documents' n-grams; around each hit,
+    a passage as long as the longest item on either side is aligned with the item (Smith-Waterman over
+    words: 2 for a match, -1 for a changed, added or missing word).  The score is the best alignment's
+    share of a perfect one.  Passages with too few of the item's words to reach ``min_score`` are spared
+    the alignment, which keeps common phrases cheap.
 
     Case of A-Z, white space and other columns don't matter.  Null and short texts match nothing, nor do
     items of fewer than ``SEED_WORDS`` words.  Repeated rows give one row; ids may be null.
@@ -44,13 +44,8 @@ def benchmark_leaks(
     id_kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col)))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col("text").cast("binary").alias("text"))
-    items = stored(items.mapInArrow(_item_grams, f"item {item_kind}, words binary, at int, gram bigint"), "item-grams")
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter(items))
-    usage = docs.select("text").mapInArrow(lambda b: _usage(b, wanted.value), "gram bigint, n bigint")
-    usage = usage.groupBy("gram").agg(F.sum("n").alias("n"))
-    stretch = Window.partitionBy("item", "words", F.floor(F.col("at") / STRETCH)).orderBy("n", "at")
-    seeds = items.join(usage, "gram").withColumn("rank", F.row_number().over(stretch)).where("rank = 1")
-    seeds = stored(seeds.select("gram", "item", "words"), "seeds")
+    seeds = items.mapInArrow(_item_grams, f"item {item_kind}, words binary, gram bigint").distinct()
+    seeds = stored(seeds, "seeds")
     longest = seeds.agg(F.max(F.length("words"))).first()[0] or 0
     wanted = docs.sparkSession.sparkContext.broadcast(_filter(seeds))
     passages = docs.mapInArrow(
@@ -62,7 +57,7 @@ def benchmark_leaks(
         .select("id", "start", "passage", "item", "words")
         .dropDuplicates(["id", "start", "passage", "item", "words"])
     )
-    scored = pairs.mapInArrow(_aligned, f"id {id_kind}, item {item_kind}, score double, matched_words int")
+    scored = pairs.mapInArrow(lambda b: _aligned(b, min_score), f"id {id_kind}, item {item_kind}, score double, matched_words int")
     best = scored.where(F.col("score") >= min_score).groupBy("id", "item").agg(F.max(F.struct("score", "matched_words")).alias("b"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "b.score", "b.matched_words")
 
@@ -78,10 +73,9 @@ def _item_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [
                         pa.array([item.as_py()] * len(grams), item.type),
                         pa.array([words.tobytes()] * len(grams), pa.binary()),
-                        pa.array(np.arange(len(grams), dtype=np.int32)),
                         pa.array(grams.view(np.int64)),
                     ],
-                    ["item", "words", "at", "gram"],
+                    ["item", "words", "gram"],
                 )
 
 
@@ -108,17 +102,6 @@ def _hits(text: bytes | None, hashes: WordHashes, wanted: np.ndarray) -> tuple[n
     return words, grams, np.flatnonzero(wanted[grams >> np.uint64(64 - FILTER_BITS)])
 
 
-def _usage(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in batches:
-        found = [np.empty(0, np.uint64)]
-        for text in batch.column("text"):
-            _, grams, at = _hits(text.as_py(), hashes, wanted)
-            found.append(grams[at])
-        grams, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-
 def _passages(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, reach: int) -> Iterator[pa.RecordBatch]:
     """Passages around hits, as word hashes; hits that are within reach of each other share one."""
     hashes = WordHashes()
@@ -137,17 +120,20 @@ def _passages(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, reach: int)
         )
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterator[pa.RecordBatch], min_score: float) -> Iterator[pa.RecordBatch]:
+    """Scores of the pairs that may reach ``min_score``: no score exceeds the share of the item's words in the passage."""
     for batch in batches:
-        scores, matches = [], []
-        for passage, item in zip(batch.column("passage"), batch.column("words"), strict=True):
-            words = np.frombuffer(item.as_py(), np.uint64)
-            best = local_alignment(np.frombuffer(passage.as_py(), np.uint64), words)
-            scores.append(best / (2 * len(words)))
-            matches.append(int(np.isin(words, np.frombuffer(passage.as_py(), np.uint64)).sum()))
+        kept, scores, matches = [], [], []
+        for i, (passage, item) in enumerate(zip(batch.column("passage"), batch.column("words"), strict=True)):
+            text, words = (np.frombuffer(x.as_py(), np.uint64) for x in (passage, item))
+            matched = int(np.isin(words, text).sum())
+            if matched / len(words) >= min_score:
+                kept.append(i)
+                scores.append(local_alignment(text, words) / (2 * len(words)))
+                matches.append(matched)
+        rows = batch.select(["id", "item"]).take(pa.array(kept, pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("item"), pa.array(scores, pa.float64()), pa.array(matches, pa.int32())],
-            ["id", "item", "score", "matched_words"],
+            [*rows.columns, pa.array(scores, pa.float64()), pa.array(matches, pa.int32())], ["id", "item", "score", "matched_words"]
         )
 
 

@@ -185,6 +185,15 @@ def test_leaks(spark):
     assert decontamination.benchmark_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_beside_exact_copies(spark):
+    items = [prose(200 + i, 40, "abcdefghijklmnopqrstuvwxyz") for i in range(6)]
+    edited = [" ".join("changed" if i % 5 == 4 else w for i, w in enumerate(x.split())) for x in items]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = decontamination.benchmark_leaks(table(spark, [*items, *items, *edited]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 6) for i in range(18)}
+    assert all(r["score"] == 1 if r["doc_id"] < 12 else 0.5 < r["score"] < 1 for r in found)
+
+
 def test_local_alignment():
     assert decontamination.local_alignment(np.array([9, 1, 2, 3, 9, 4]), np.array([1, 2, 3, 4])) == 7
     assert decontamination.local_alignment(np.array([5]), np.array([1])) == 0
