@@ -16,6 +16,8 @@ from gridlens.llm.license_templates import NAMES, NOTICES, OTHERS, REFERENCES
 #: Documents whose paragraphs teach the classifier what isn't a licence, and paragraphs taken at most.
 SAMPLE_DOCUMENTS, SAMPLE_PARAGRAPHS = 300, 3000
 UNKNOWN = "unknown"
+#: Share of n-grams that a notice has in common with a template.
+MIN_SIMILARITY = 0.5
 #: Keeps letters, digits and line ends; the rest of ASCII separates words.
 _PLAIN = bytes(c if c > 127 or c == 10 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -40,12 +42,18 @@ def _grams(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {*zip(words), *zip(words, words[1:]), *zip(words, words[1:], words[2:])}
 
 
+_PLAIN_NAMES = [b" ".join(paragraphs(name)[0]) for names in NAMES.values() for name in names]
+#: N-grams that say nothing of a licence: those of sentences around names and of other legal sentences.
+_EVERYDAY = set().union(*(_grams(paragraphs(x.format(""))[0]) for x in REFERENCES + OTHERS))
+
+
 def train_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel:
     """Fit a logistic regression over word n-grams of templates, altered copies of them, and ordinary paragraphs.
 
     The latter are a bounded sample: up to ``SAMPLE_PARAGRAPHS`` lines of the ``SAMPLE_DOCUMENTS`` texts with the
-    smallest hashes.  Sampled lines that use a word which only licence notices know are left out, as
-    they may be notices.  A quarter of the examples isn't fitted but sets the temperature at which
+    smallest hashes.  Sampled lines that match a template are notices: they neither count when the words that only
+    notices know are told from common ones, nor serve as ordinary paragraphs, so a notice in most documents is
+    found like a rare one.  Other lines with such a word are left out too, as they may be notices.  A quarter of the examples isn't fitted but sets the temperature at which
     probabilities, that of the unknown class included, are right.
     """
     texts = docs.select(F.substring(text_col, 1, 20_000).alias("text")).dropna()
@@ -58,6 +66,7 @@ def train_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel
         wordings = [r.format(name) for name in names for r in REFERENCES] + NOTICES.get(family, [])
         templates[family] = [_grams(paragraphs(x)[0]) for x in wordings]
         examples += [(family, _altered(paragraphs(x)[0], chance)) for x in wordings for _ in range(6)]
+    ordinary = [words for words in ordinary if not _matches_template(words, templates)]
     known = {w for _, words in examples for w in words}
     counts = {w: 0 for w in known}
     for words in ordinary:
@@ -80,6 +89,23 @@ def train_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel
     return model
 
 
+def _matches_template(words: list[bytes], templates: dict[str, list[set[tuple[bytes, ...]]]]) -> bool:
+    """Whether a line holds the name of a licence, or resembles a notice in more than everyday phrases."""
+    line = b" %b " % b" ".join(words)
+    if any(b" %b " % name in line for name in _PLAIN_NAMES):
+        return True
+    own = _grams(words)
+    telling = own - _EVERYDAY
+    return len(words) > 2 and any(
+        not telling.isdisjoint(t) and _similarity(own, t) >= MIN_SIMILARITY for wordings in templates.values() for t in wordings
+    )
+
+
+def _similarity(a: set[tuple[bytes, ...]], b: set[tuple[bytes, ...]]) -> float:
+    """Share of the n-grams of the shorter text that the other one has."""
+    return len(a & b) / min(len(a), len(b))
+
+
 def _altered(words: list[bytes], chance: random.Random) -> list[bytes]:
     """A copy with a few words missing or repeated."""
     return [w for w in words for _ in range(chance.choices((0, 1, 2), (4, 94, 2))[0])] or words
@@ -109,7 +135,7 @@ def _fit(features: np.ndarray, labels: np.ndarray, n: int, steps: int = 400, rat
     return weights
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, text_col: str = "text", min_similarity: float = 0.5) -> DataFrame:
+def scan_licenses(docs: DataFrame, model: LicenseModel, text_col: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Find licence notices: all columns of ``docs`` but the text, with an array ``licenses``.
 
     Its elements are paragraph (line number from 0), family, probability and similarity.  Every line that
@@ -143,6 +169,6 @@ def _notices(text: str | None, model: LicenseModel, min_similarity: float) -> It
         best = int(chances.argmax())
         if model.families[best] != UNKNOWN:
             own = _grams(words)
-            similar = max(len(own & t) / min(len(own), len(t)) for t in model.templates[model.families[best]])
+            similar = max(_similarity(own, t) for t in model.templates[model.families[best]])
             if similar >= min_similarity:
                 yield {"paragraph": i, "family": model.families[best], "probability": float(chances[best]), "similarity": similar}

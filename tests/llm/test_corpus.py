@@ -234,3 +234,11 @@ def test_licenses(spark):
     assert [[(x["paragraph"], x["family"]) for x in r["licenses"]] for r in rows] == [
         [(1, "MIT")], [(0, "Apache-2.0")], [], [], [], [], [], [(0, "CC-BY-NC")]
     ]
+
+
+@pytest.mark.parametrize("footer", ["Released under the MIT License.", "(c) Ann, licensed under MIT"])
+def test_licenses_in_a_footer_of_many_documents(spark, footer):
+    texts = [prose(i, 60).replace(" a ", "\n") + ("\n" + footer if i % 3 == 0 else "\nSee the details") for i in range(60)]
+    docs = table(spark, texts)
+    rows = license_scan.scan_licenses(docs, license_scan.train_license_model(docs)).collect()
+    assert {r["doc_id"]: [x["family"] for x in r["licenses"]] for r in rows} == {i: [] if i % 3 else ["MIT"] for i in range(60)}
