@@ -15,13 +15,18 @@ from gridlens.llm.shared import stored
 _MALE = r"Mr|Herr|Monsieur|Señor|господин|г-н"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|госпожа|г-жа"
 #: What stays in front of a name or a secret.
-_TITLE = rf"(?:{_MALE}|{_FEMALE}|Dr|Prof)\.? "
+_ONE_TITLE = rf"(?:{_MALE}|{_FEMALE}|Dr|Prof)\.? "
+_TITLE = rf"(?:{_ONE_TITLE})++"
 _LABEL = r'(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?"?'
-_NAME = r"\p{Lu}[\p{L}'-]{1,40}"
+_LETTER = r"[\p{L}\p{M}]"
+_PARTICLES = r"(?:(?:von|vom|van|zu|zum|zur|der|den|dem|de|del|della|di|da|do|dos|das|du|la|le|el|al|bin|ibn|ben|ter|ten|af|av) )*+"
+_INITIALS = rf"\p{{Lu}}\.(?:-?\p{{Lu}}\.)*+|\p{{Lu}}(?= \p{{Lu}}{_LETTER})"
+_WORD = rf"\p{{Lu}}(?:['’]\p{{Lu}})?{_LETTER}++(?:['’-]{_LETTER}{{2,}}+)*+"
+_NAME = rf"{_PARTICLES}(?!{_ONE_TITLE})(?:{_INITIALS}|{_WORD})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Pattern of each kind, in the order in which they are tried.
 PATTERNS = {
-    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})*+",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "labelled secret": rf"(?<!\p{{L}}){_LABEL}[\w/+-]{{8,}}+",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-fA-F]{32,64}+)(?![A-Za-z0-9])",
@@ -34,7 +39,7 @@ PATTERN = "|".join(PATTERNS.values())
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace names after a title, e-mail and IP addresses, phone, card and identity numbers, and secrets.
+    """Replace names with a title, e-mail and IP addresses, phone, card and identity numbers, and secrets.
 
     Returns the rows of ``docs`` with the new text and ``n_replaced``.  Surrogates depend on ``key``
     and the entity alone: the same entity gets the same surrogate in every document, different
@@ -42,6 +47,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     format: punctuation, length and country code of numbers, upper case, the checksum of card
     numbers, and the gender (from the title) and script of names.
 
+    A name is any number of capitalised words, initials and particles after one or more titles.  Its words are
+    replaced wherever else they stand capitalised in the same text, with the same surrogates.
+
     Texts without personal data, empty ones and nulls stay as they are.  Rows with null or repeated
     ids are handled like others.  A column ``n_replaced`` of the input is overwritten.
     """
@@ -60,13 +68,16 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     joined = rows.join(known.select(F.col("row").alias("row of text"), F.col("known").alias("surrogates of text")), "row of text", "left")
     known = F.col("surrogates of text")
     new = F.transform(found, lambda m: _rewritten(m, known))
+    named = _names_pattern(known)
     between = F.split(F.col(text_col), PATTERN, -1)
+    untitled = F.flatten(F.transform(between, lambda part: F.regexp_extract_all(part, named, F.lit(0))))
+    between = F.when(named.isNotNull(), F.transform(between, lambda part: _without_names(part, named, known))).otherwise(between)
     text = F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     # Texts without surrogates aren't searched again.
     rewritten = F.when(known.isNotNull(), text).otherwise(F.col(text_col)).alias(text_col)
     return joined.select(
         *[rewritten if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"],
-        F.when(known.isNotNull(), F.size(found)).otherwise(0).alias("n_replaced"),
+        F.when(known.isNotNull(), F.size(found) + F.when(named.isNotNull(), F.size(untitled)).otherwise(0)).otherwise(0).alias("n_replaced"),
     )
 
 
@@ -76,7 +87,7 @@ def _is(match: Column, kind: str) -> Column:
 
 def _kept(match: Column) -> Column:
     """The title or label in front of a match; empty for most kinds."""
-    return F.regexp_extract(match, rf"^(?:{_TITLE}(?=\p{{Lu}})|{_LABEL})", 0)
+    return F.regexp_extract(match, rf"^(?:{_TITLE}|{_LABEL})", 0)
 
 
 def _body(match: Column) -> Column:
@@ -89,7 +100,8 @@ def _kind(match: Column) -> Column:
 
 
 def _gender(match: Column) -> Column:
-    return F.when(match.rlike(rf"^(?:{_FEMALE})\.? "), "female").when(match.rlike(rf"^(?:{_MALE})\.? "), "male").otherwise("any")
+    has = lambda titles: _kept(match).rlike(rf"(?<!\p{{L}})(?:{titles})\.? ")
+    return F.when(has(_FEMALE), "female").when(has(_MALE), "male").otherwise("any")
 
 
 def _plain(kind: Column, body: Column) -> Column:
@@ -98,19 +110,41 @@ def _plain(kind: Column, body: Column) -> Column:
 
 
 def _name_parts(match: Column) -> Column:
-    """Given name, if there is one, and surname, with their kinds."""
+    """Words of a name with their kinds: the last one is the surname; particles have no kind."""
     words = F.split(_body(match), " ")
     part = lambda word, i: F.struct(
-        F.when(i < F.size(words) - 1, F.concat(F.lit("given name, "), _gender(match))).otherwise("surname").alias("kind"),
+        F.when(word.rlike(r"^\p{Ll}"), None)
+        .when(i < F.size(words) - 1, F.concat(F.lit("given name, "), _gender(match)))
+        .otherwise("surname")
+        .alias("kind"),
         F.lower(word).alias("value"),
     )
     return F.transform(words, part)
 
 
+def _names_pattern(known: Column) -> Column:
+    """Pattern of the names among the entities of a text, longer ones first; null if there are none."""
+    names = F.filter(F.map_keys(known), lambda k: k.rlike(r"^(?:surname|given name, \w+):[^.]{2,}$"))
+    names = F.sort_array(F.transform(names, lambda k: F.substring_index(k, ":", -1)), asc=False)
+    pattern = F.concat(F.lit(rf"(?<!{_LETTER})(?=\p{{Lu}})(?iu:"), F.array_join(names, "|"), F.lit(rf")(?!{_LETTER})"))
+    return F.when(F.size(names) > 0, pattern)
+
+
+def _without_names(part: Column, named: Column, known: Column) -> Column:
+    kinds = ("surname", "given name, female", "given name, male", "given name, any")
+
+    def new(name: Column) -> Column:
+        surrogate = F.coalesce(*[F.element_at(known, _entry(F.lit(k), F.lower(name))) for k in kinds])
+        return F.when(name == F.upper(name), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+    names = F.transform(F.regexp_extract_all(part, named, F.lit(0)), new)
+    return F.array_join(F.zip_with(F.split(part, named, -1), F.concat(names, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+
 def _entities(match: Column) -> Column:
     kind = _kind(match)
     one = F.array(F.struct(kind.alias("kind"), _plain(kind, _body(match)).alias("value")))
-    return F.when(_is(match, "name"), _name_parts(match)).otherwise(one)
+    return F.when(_is(match, "name"), F.filter(_name_parts(match), lambda p: p["kind"].isNotNull())).otherwise(one)
 
 
 def _entry(kind: Column, value: Column) -> Column:
@@ -130,7 +164,14 @@ def _rewritten(match: Column, known: Column) -> Column:
         .when((body == F.upper(body)) & (body != F.lower(body)), F.upper(new))
         .otherwise(new)
     )
-    names = F.transform(_name_parts(match), lambda p: F.initcap(F.element_at(known, _entry(p["kind"], p["value"]))))
+    name = lambda p: F.initcap(F.element_at(known, _entry(p["kind"], p["value"])))
+    names = F.transform(
+        _name_parts(match),
+        lambda p: F.when(p["kind"].isNull(), p["value"])
+        .when(p["value"].rlike(r"\.$"), F.concat(F.substr(name(p), F.lit(1), F.lit(1)), F.lit(".")))
+        .when(F.length(p["value"]) == 1, F.substr(name(p), F.lit(1), F.lit(1)))
+        .otherwise(name(p)),
+    )
     return F.concat(_kept(match), F.when(_is(match, "name"), F.array_join(names, " ")).otherwise(plain))
 
 

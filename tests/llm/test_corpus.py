@@ -224,6 +224,21 @@ def test_surrogates(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_surrogates_of_long_names_and_later_mentions(spark):
+    texts = [
+        "Mr. John Ronald Smith came. Later Smith said that SMITH's son John left; smithy.", "Prof. Dr. Müller and Frau Dr. Eva von der Linden-Koch",
+        "Mr. J. Smith met Dr. J.R. O'Brien Mrs. Jones", "Smith stays here.",
+    ]
+    new = {r["doc_id"]: (r["text"], r["n_replaced"]) for r in replace_personal_data(table(spark, texts), "key").collect()}
+    assert [new[i][1] for i in range(4)] == [4, 2, 3, 0] and new[3][0] == texts[3]
+    a = re.fullmatch(r"Mr\. (\w+) (\w+) (\w+) came\. Later (\w+) said that (\w+)'s son (\w+) left; smithy\.", new[0][0])
+    assert a[3] == a[4] == a[5].capitalize() and a[5].isupper() and a[1] == a[6]
+    assert re.fullmatch(r"Prof\. Dr\. \w+ and Frau Dr\. \w+na von der \w+", new[1][0])
+    b = re.fullmatch(r"Mr\. [A-Z]\. (\w+) met Dr\. [A-Z]\. \w+ Mrs\. \w+", new[2][0])
+    assert b[1] == a[3]
+    assert not re.search("John|Ronald|Smith|Müller|Eva|Linden|Koch|Brien|Jones", " ".join(new[i][0] for i in range(3)))
+
+
 def test_licenses(spark):
     model = license_scan.train_license_model(table(spark, [prose(i, 300).replace(" a ", "\n") for i in range(30)]))
     texts = [
