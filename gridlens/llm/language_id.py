@@ -28,7 +28,7 @@ _LOWER = np.array([ord(x) if len(x := chr(c).lower()) == 1 else c for c in range
 
 @dataclass
 class LanguageFilters:
-    """``slots[i]`` has bit j set if slot i belongs to an n-gram of ``languages[j]``."""
+    """``slots[j // 64, i]`` has bit j % 64 set if slot i belongs to an n-gram of ``languages[j]``."""
 
     languages: list[str]
     slots: np.ndarray
@@ -36,7 +36,7 @@ class LanguageFilters:
     @property
     def false_hits(self) -> np.ndarray:
         """Chance per language that an n-gram it lacks is reported all the same."""
-        full = [(self.slots >> np.uint64(j) & np.uint64(1)).mean() for j in range(len(self.languages))]
+        full = [(self.slots[j // 64] >> np.uint64(j % 64) & np.uint64(1)).mean() for j in range(len(self.languages))]
         return np.array(full) ** PROBES
 
 
@@ -47,13 +47,14 @@ def train_language_filters(docs: DataFrame, text_col: str = "text", lang_col: st
     choice doesn't depend on the layout of the table; rarer languages give all their rows.
     A sequence belongs to a language if it is at least an eighth as frequent there as in the
     language that uses it most, which keeps quoted foreign passages out.  Rows without text or
-    language are ignored.  Raises ValueError without any labelled row or for over 64 languages.
+    language are ignored; without any labelled row, the filters know no language.
     """
     docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().limit(65).collect()}
-    if not 0 < len(counts) <= 64:
-        raise ValueError("needs labelled rows in 1 to 64 languages")
+    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     languages = sorted(counts)
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
+    if not languages:
+        return LanguageFilters(languages, slots)
     numbered = docs.join(
         F.broadcast(
             docs.sparkSession.createDataFrame(
@@ -71,12 +72,11 @@ def train_language_filters(docs: DataFrame, text_col: str = "text", lang_col: st
     probes = F.explode(F.array(*[_slot_column(F.col("gram"), i) for i in range(PROBES)]))
     filled = (
         kept.select("bit", probes.alias("slot"))
-        .groupBy("slot")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-        .toPandas()  # at most one row per slot
+        .groupBy(F.expr("bit div 64").alias("word"), "slot")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("mask"))
+        .toPandas()  # at most one row per slot and 64 languages
     )
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
-    slots[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
+    slots[filled["word"].to_numpy(np.int64), filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilters(languages, slots)
 
 
@@ -86,7 +86,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str =
     Each n-gram is looked up once and yields all languages that contain it.  A language's hits,
     less those its filter reports falsely, estimate the share of the text's n-grams that it knows.
     The largest share decides, ties going to the first name in alphabetical order; the score is
-    that share's part of all shares.  Texts that are null or have no letters are ``und``, score 0.
+    that share's part of all shares.  Texts that are null or have no letters are ``und``, score 0, and
+    so are all texts if the filters know no language.
     Columns ``lang_pred`` and ``score`` of the input are overwritten.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
@@ -120,7 +121,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, texts = batch.column("bit").to_numpy(), batch.column("text")
         for bit in np.unique(bits):
             found = [g for i in np.flatnonzero(bits == bit) for g in _grams(texts[int(i)].as_py())]
-            grams, n = np.unique(np.concatenate(found), return_counts=True)
+            grams, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(grams), bit, np.int32)), pa.array(grams.view(np.int64)), pa.array(n)],
                 ["bit", "gram", "n"],
@@ -131,16 +132,19 @@ def _predictions(
     batches: Iterator[pa.RecordBatch], filters: LanguageFilters, text_col: str
 ) -> Iterator[pa.RecordBatch]:
     false, names = filters.false_hits, filters.languages
-    bits = [np.uint64(1 << j) for j in range(len(names))]
+    bits = [[np.uint64(1 << j) for j in range(min(64, len(names) - i))] for i in range(0, len(names), 64)]
     for batch in batches:
         best, scores = [], []
         for text in batch.column(text_col):
             hits, n = np.zeros(len(names)), 0
-            for grams in _grams(text.as_py()):
-                masks = filters.slots[_slots(grams, 0)]
-                for probe in range(1, PROBES):
-                    masks &= filters.slots[_slots(grams, probe)]
-                hits += [np.count_nonzero(masks & bit) for bit in bits]
+            for grams in _grams(text.as_py()) if names else ():
+                places, found = [_slots(grams, probe) for probe in range(PROBES)], []
+                for slots, own in zip(filters.slots, bits, strict=True):
+                    masks = slots[places[0]]
+                    for place in places[1:]:
+                        masks &= slots[place]
+                    found += [np.count_nonzero(masks & bit) for bit in own]
+                hits += found
                 n += len(grams)
             known = np.clip((hits / max(n, 1) - false) / np.maximum(1 - false, 1e-9), 0, 1)
             best.append(names[int(known.argmax())] if n else "und")

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridlens.llm import bpe, decontamination, graph, lattice_lm, license_scan, metric_tree, near_duplicates, token_files, warc
@@ -170,8 +171,16 @@ def test_language_identification(spark):
     odd = identify_language(table(spark, [None, "", "12 !?", "a", "ab " * 200_000]), filters).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in odd][:3] == ["und"] * 3
     assert {r["lang_pred"] for r in odd[3:]} <= {"xx", "yy"} and odd[0]["score"] == 0
-    with pytest.raises(ValueError):
-        train_language_filters(known.limit(0))
+    for unlabelled in (known.limit(0), known.withColumn("lang", F.lit(None).cast("string"))):
+        rows = identify_language(known, train_language_filters(unlabelled)).collect()
+        assert len(rows) == 80 and {(r["lang_pred"], r["score"]) for r in rows} == {("und", 0)}
+
+
+def test_more_languages_than_bits_in_a_word(spark):
+    made = [(prose(i, 60, "".join(chr(0x4E00 + 8 * (i % 70) + j) for j in range(8))), f"l{i % 70:02}") for i in range(210)]
+    known = table(spark, [*(t for t, _ in made), ""], [*(x for _, x in made), "without letters"])
+    found = identify_language(known, train_language_filters(known.where("doc_id < 140 or text = ''"))).where("text != ''").collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: x for i, (_, x) in enumerate(made)}
 
 
 def test_leaks(spark):
