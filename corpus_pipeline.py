@@ -19,9 +19,20 @@ from gridlens.llm.shared import stored
 from gridlens.llm.surrogates import replace_personal_data
 
 
+#: Share of a text's letter sequences that its language must know.
+LEAST_KNOWN = 0.05
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language (null or without letters) and fill in missing language labels."""
-    found = identify_language(docs, train_language_filters(docs)).where("lang_pred != 'und'")
+    """Drop texts in no language and fill in missing language labels.
+
+    These are null, without letters, or of letter sequences that no labelled language uses.  Without any
+    label there is nothing to compare with: all texts with letters stay, unlabelled.
+    """
+    filters = train_language_filters(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, filters).where(F.col("known_share") >= LEAST_KNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -81,18 +81,19 @@ def train_language_filters(docs: DataFrame, text_col: str = "text", lang_col: st
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """Predict the language of each text: all columns of ``docs`` with ``lang_pred`` and ``score`` (0 to 1).
+    """Predict the language of each text: all columns of ``docs`` with ``lang_pred``, ``score`` and ``known_share``.
 
     Each n-gram is looked up once and yields all languages that contain it.  A language's hits,
     less those its filter reports falsely, estimate the share of the text's n-grams that it knows.
     The largest share decides, ties going to the first name in alphabetical order; the score is
-    that share's part of all shares.  Texts that are null or have no letters are ``und``, score 0, and
-    so are all texts if the filters know no language.
-    Columns ``lang_pred`` and ``score`` of the input are overwritten.
+    that share's part of all shares, and ``known_share`` the share itself: near 0, the text is in none of
+    the languages, whatever the score.  Texts that are null or have no letters are ``und``, score 0, and
+    so are all texts if the filters know no language.  Columns of these names in the input are overwritten.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    kept = docs.drop("lang_pred", "score")
-    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    kept = docs.drop("lang_pred", "score", "known_share")
+    found = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("known_share", DoubleType())]
+    schema = StructType([*kept.schema, *found])
     return kept.mapInArrow(lambda batches: _predictions(batches, shared.value, text_col), schema)
 
 
@@ -134,7 +135,7 @@ def _predictions(
     false, names = filters.false_hits, filters.languages
     bits = [[np.uint64(1 << j) for j in range(min(64, len(names) - i))] for i in range(0, len(names), 64)]
     for batch in batches:
-        best, scores = [], []
+        best, scores, shares = [], [], []
         for text in batch.column(text_col):
             hits, n = np.zeros(len(names)), 0
             for grams in _grams(text.as_py()) if names else ():
@@ -149,7 +150,8 @@ def _predictions(
             known = np.clip((hits / max(n, 1) - false) / np.maximum(1 - false, 1e-9), 0, 1)
             best.append(names[int(known.argmax())] if n else "und")
             scores.append(float(known.max() / known.sum()) if n and known.sum() else 0.0)
+            shares.append(float(known.max()) if n else 0.0)
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(best, pa.string()), pa.array(scores, pa.float64())],
-            [*batch.schema.names, "lang_pred", "score"],
+            [*batch.columns, pa.array(best, pa.string()), pa.array(scores, pa.float64()), pa.array(shares, pa.float64())],
+            [*batch.schema.names, "lang_pred", "score", "known_share"],
         )

@@ -21,3 +21,12 @@ def test_each_stage_decides(spark):
     assert found.keys() == {*range(20), 23}
     assert all(found[i] == plain[i] for i in plain) and "made.up@" not in found[23]
     assert corpus_pipeline.run(spark, folder).where("size(ids) > 0").count() == 21
+
+
+def test_texts_in_unknown_languages(spark):
+    texts = [("plain words of a known language", "en"), ("more words of a known language", None), ("совсем другие буквы", None), ("12", "en"), (None, None)]
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "doc_id bigint, text string, lang string")
+    languages = lambda docs: {r["doc_id"]: r["lang"] for r in corpus_pipeline.identified(spark, docs, "").collect()}
+    assert languages(docs) == {0: "en", 1: "en"}
+    assert languages(docs.where("lang is null")) == {1: None, 2: None}
+    assert languages(docs.limit(0)) == {}
