@@ -17,7 +17,7 @@ from gridlens.llm.words import mixed
 
 #: Slots of the filters and slots read for each n-gram.
 SLOT_BITS, PROBES = 20, 3
-#: Labelled rows to learn from, per language.
+#: Different labelled texts to learn from, per language.
 TRAINING_ROWS = 3000
 #: Code points handled at once, so that a long text needs little memory.
 SLICE = 1 << 18
@@ -43,14 +43,15 @@ class LanguageFilters:
 def train_language_filters(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
     """Learn which three-letter sequences each language uses.
 
-    Fits on about ``TRAINING_ROWS`` rows per language, chosen by a hash of the text, so the
-    choice doesn't depend on the layout of the table; rarer languages give all their rows.
+    Fits on about ``TRAINING_ROWS`` different texts per language, chosen by a hash of the text, so the
+    choice doesn't depend on the layout of the table; rarer languages give all their texts.  Copies
+    of a text count once.
     A sequence belongs to a language if it is at least an eighth as frequent there as in the
     language that uses it most, which keeps quoted foreign passages out.  Rows without text or
     language are ignored; without any labelled row, the filters know no language.
     """
     docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(counts)
     slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
     if not languages:
@@ -64,7 +65,7 @@ def train_language_filters(docs: DataFrame, text_col: str = "text", lang_col: st
         "lang",
     )
     sample = numbered.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    grams = sample.select("bit", "text").mapInArrow(_gram_counts, "bit int, gram bigint, n bigint")
+    grams = sample.select("bit", "text").distinct().mapInArrow(_gram_counts, "bit int, gram bigint, n bigint")
     grams = stored(grams.groupBy("bit", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = grams.groupBy("bit").agg(F.sum("n").alias("total"))  # one row per language
     share = grams.join(F.broadcast(totals), "bit").withColumn("share", F.col("n") / F.col("total"))

@@ -183,6 +183,13 @@ def test_more_languages_than_bits_in_a_word(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: x for i, (_, x) in enumerate(made)}
 
 
+def test_copies_teach_a_language_once(spark):
+    often, once = prose(1, 40, "abcde"), prose(2, 40, "mnopq")
+    filters = train_language_filters(table(spark, [often] * 100 + [once, once], ["xx"] * 101 + ["yy"]))
+    found = identify_language(table(spark, [once]), filters).first()
+    assert found["lang_pred"] == "xx" and 0.45 < found["score"] < 0.55  # both languages use its letters
+
+
 def test_leaks(spark):
     items = [prose(100 + i, 30) for i in range(4)]
     edited = [w if i % 8 else "changed" for i, w in enumerate(items[1].split())]
