@@ -7,7 +7,7 @@ each bid is compared with its hour's history through an equi-join on (node, hour
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.rounding import rnd
@@ -77,27 +77,70 @@ def recommend_bids(forecasts: DataFrame, history: DataFrame, band: float = 0.5,
     acc = hist.join(bids.select("node_id", "hour", "bid"), ["node_id", "hour"]).groupBy("node_id", "hour").agg(
         (F.avg((F.col("price") >= F.col("bid")).cast("double")) * 100.0).alias("acc")
     )
-    out = bids.join(acc, ["node_id", "hour"])
+    return _rounded_report(bids.join(acc, ["node_id", "hour"]), ["node_id", "hour"])
+
+
+def prices_before(deliveries: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``past`` to each (node_id, date, hour): the prices at that hour of earlier days, newest first.
+
+    The history is gathered once per node and hour, one value for each of its days, so its size does not
+    grow with the number of delivery days.  Hours without earlier prices are left out.
+    """
+    price = F.struct("datetime", "price")
+    hours = history.groupBy("node_id", F.hour("datetime").cast("int").alias("hour")).agg(
+        F.sort_array(F.collect_list(price), asc=False).alias("_all")
+    )
+    before = F.filter("_all", lambda p: p["datetime"] < F.col("date").cast("timestamp_ntz"))
+    found = deliveries.join(hours, ["node_id", "hour"]).withColumn("past", F.transform(before, lambda p: p["price"]))
+    return found.where(F.size("past") > 0).drop("_all")
+
+
+def quantile_of(values: Column, q: float) -> Column:
+    """The ``q`` quantile of an array without nulls, interpolated between its neighbours."""
+    ordered, place = F.array_sort(values), F.lit(q) * (F.size(values) - 1)
+    low, high = F.get(ordered, F.floor(place).cast("int")), F.get(ordered, F.ceil(place).cast("int"))
+    return low + (high - low) * (place - F.floor(place))
+
+
+def deviation_of(values: Column) -> Column:
+    """Sample deviation of an array without nulls; null for a single value."""
+    n = F.size(values)
+    mean = F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / n
+    return F.sqrt(F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)), n - 1))
+
+
+def recommend_from_past(forecasts: DataFrame, band: float = 0.5, factor: float = 0.85, q: float = 0.25) -> DataFrame:
+    """The report of :func:`recommend_bids` for rows that carry their own history in ``past``.
+
+    ``forecasts`` has ``node_id, date, hour, f, past``; ``safe_bid`` is the quantile before rounding.
+    """
+    f = F.col("f")
+    bids = forecasts.withColumn("sd", deviation_of(F.col("past"))).withColumn("safe_bid", quantile_of(F.col("past"), q))
+    bids = bids.withColumn("bid", F.least(f * factor, "safe_bid"))
+    accepted = F.size(F.filter("past", lambda price: price >= F.col("bid")))
+    report = bids.select(
+        "node_id", "date", "hour", "f", "safe_bid", "bid",
+        F.greatest(F.lit(0.0), f - band * F.col("sd")).alias("lower"),
+        (f + band * F.col("sd")).alias("upper"),
+        (accepted / F.size("past") * 100.0).alias("acc"),
+    )
+    return _rounded_report(report, ["node_id", "date", "hour"], ["safe_bid"])
+
+
+def _rounded_report(bids: DataFrame, keys: list[str], unrounded: list[str] = ()) -> DataFrame:
     a = F.col("acc")
-    risk = F.when(a >= 85, "LOW").when(a >= 75, "MED").otherwise("HIGH")
-    return out.select(
-        "node_id",
-        "hour",
+    return bids.select(
+        *keys,
         rnd("f", 0).alias("ptf_forecast"),
         rnd("lower", 0).alias("lower_bound"),
         rnd("upper", 0).alias("upper_bound"),
+        *unrounded,
         rnd("bid", 0).alias("recommended_bid"),
         rnd("acc", 1).alias("acceptance_pct"),
-        risk.alias("risk"),
+        F.when(a >= 85, "LOW").when(a >= 75, "MED").otherwise("HIGH").alias("risk"),
     )
 
 
-def naive_forecast(history: DataFrame) -> DataFrame:
-    """Stand-in forecast: the latest history price at each node and local hour."""
-    h = history.select("node_id", F.hour("datetime").cast("int").alias("hour"), "datetime", "price")
-    return h.groupBy("node_id", "hour").agg(F.max_by("price", "datetime").alias("f"))
-
-
 def bid_risk_summary(report: DataFrame) -> DataFrame:
     """Per node: delivery hours in each risk class and the ascending list of LOW hours."""
     r = F.col("risk")

@@ -20,12 +20,6 @@ def price_flags(df: DataFrame, price: str = "price", spike: float = 200.0) -> Da
     return df.withColumn("negative_price", p < 0).withColumn("price_spike", p > spike)
 
 
-def hour_bucket(df: DataFrame, ts: str = "timestamp_utc", name: str = "timestamp_h") -> DataFrame:
-    """The instant floored to its UTC hour, the join key between hourly tables.  Working on
-    instants keeps the two hours that share a local wall clock in autumn apart."""
-    return df.withColumn(name, F.date_trunc("hour", F.col(ts)))
-
-
 def spark_spread(df: DataFrame, price: str = "price_eur_mwh", gas: float | Column = 35.0,
                  efficiency: float = 0.5) -> DataFrame:
     """Gas-plant margin ``price - gas / efficiency`` (2 dp), the gas price used, and a flag

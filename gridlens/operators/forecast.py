@@ -5,14 +5,11 @@
   solves the small normal equations of each node (one row in, one row out), and predictions
   are a JVM-side dot product after a join with the coefficient table.  The data never
   leaves the executors and each node costs O(features^2) memory however long its series.
-* Random forests use MLlib, one distributed fit per node key.  Only the fitted trees
-  (model metadata) reach the driver.
+* Regression forests are in :mod:`gridlens.operators.forests`.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -200,71 +197,3 @@ def forecast_metrics(predictions: DataFrame, key: str = "node_id", actual: str =
         "mae",
         F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst).alias("r2"),
     )
-
-
-# --- random forests --------------------------------------------------------------------------
-def fit_forests(train: DataFrame, features, label: str = "label", key: str = "node_id", trees: int = 100,
-                depth: int = 10, seed: int = 42, max_bins: int = 32, parallelism: int = 2,
-                max_memory_mb: int = 64, parts: int = 4):
-    """Fit one MLlib regression forest per key (every feature considered at each split).
-
-    Returns ``{key_value: model}``.  Fits for different keys run as concurrent Spark jobs.
-    MLlib draws its samples per partition, so each key's rows are dealt to ``parts`` partitions by
-    a hash of the features and sorted within them: the forest depends on the rows alone, not on the
-    cluster or the layout of the input.  ``max_memory_mb`` bounds the statistics a task gathers per tree
-    level.  The keys (one row per node) are the only data collected.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    spread = F.xxhash64(*features, label)
-    data = assembler.transform(train).select(key, "features", F.col(label).alias("label"), spread.alias("spread"))
-    keys = [r[0] for r in train.select(key).distinct().collect()]
-
-    def fit(k):
-        rf = RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, maxBins=max_bins,
-            subsamplingRate=1.0, bootstrap=True, labelCol="label", featuresCol="features",
-            maxMemoryInMB=max_memory_mb,
-        )
-        own = data.where(F.col(key) == k).repartition(parts, "spread").sortWithinPartitions("spread")
-        return k, rf.fit(own)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(keys)))) as pool:
-        return dict(pool.map(fit, keys))
-
-
-def predict_forests(models: dict, rows: DataFrame, features, key: str = "node_id") -> DataFrame:
-    """Apply each key's forest to that key's rows; the column ``predicted`` is added.  No forests give no rows."""
-    from functools import reduce
-
-    from pyspark.ml.feature import VectorAssembler
-
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    parts = []
-    for k, model in models.items():
-        part = assembler.transform(rows.where(F.col(key) == k))
-        part = model.setPredictionCol("predicted").transform(part).drop("features")
-        parts.append(part)
-    if not parts:
-        return rows.withColumn("predicted", F.lit(None).cast("double")).limit(0)
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def save_models(models: dict, path: str, key: str = "node_id") -> None:
-    """Write each key's fitted model under ``path/<key>=<value>``."""
-    for k, model in models.items():
-        model.write().overwrite().save(f"{path.rstrip('/')}/{key}={k}")
-
-
-def importance_table(spark, models: dict, features, key: str = "node_id") -> DataFrame:
-    """Impurity importances per key and feature, ranked 1 (largest) down, ties by name."""
-    rows = []
-    for k, model in models.items():
-        imp = model.featureImportances.toArray()
-        for f, v in zip(features, imp):
-            rows.append((int(k), f, float(v)))
-    df = spark.createDataFrame(rows, f"{key} bigint, feature string, importance double")
-    w = Window.partitionBy(key).orderBy(F.col("importance").desc(), F.col("feature"))
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))

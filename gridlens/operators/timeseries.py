@@ -47,10 +47,20 @@ def returns_pct(df: DataFrame, keys=("node_id",), ts="timestamp_h", value="price
     return df.withColumn(name, (F.try_divide(F.col(value), prev) - F.lit(1.0)) * F.lit(100.0))
 
 
-def running_sum(df: DataFrame, keys, order, value: str, name: str) -> DataFrame:
-    """Cumulative sum in ``order`` within each key."""
-    w = _w(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.sum(value).over(w))
+def reachable_days(days: DataFrame, rows: int) -> DataFrame:
+    """Days on which a window over the last ``rows`` rows before a row can see a change.
+
+    ``days`` has ``node_id, date, n`` (rows of that day) and ``changed``.  A day is ``affected`` if it changed or
+    begins fewer than ``rows`` rows after one that did.  The result also holds the days whose rows the
+    windows of affected days look back to.  Each node is judged by its own row numbers.
+    """
+    node = _w(["node_id"], ["date"])
+    last_change = F.max(F.when(F.col("changed"), F.col("end"))).over(node.rowsBetween(Window.unboundedPreceding, -1))
+    next_affected = F.min(F.when(F.col("affected"), F.col("start"))).over(node.rowsBetween(1, Window.unboundedFollowing))
+    placed = days.withColumn("end", F.sum("n").over(node)).withColumn("start", F.col("end") - F.col("n"))
+    reached = F.coalesce(F.col("start") - last_change < rows, F.lit(False))
+    marked = placed.withColumn("affected", F.col("changed") | reached).withColumn("ahead", next_affected - F.col("end"))
+    return marked.where(F.col("affected") | (F.col("ahead") < rows)).select("node_id", "date", "affected")
 
 
 def top_k(df: DataFrame, keys, order_cols, k: int, rank_name: str = "rank") -> DataFrame:

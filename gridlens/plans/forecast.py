@@ -3,7 +3,6 @@ squares and random-forest price models per node, and the delivery-day bid report
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +10,11 @@ from gridlens.functions.calendar import weekday_monday0
 from gridlens.functions.rounding import safe_corr
 from gridlens.operators import bidding as B
 from gridlens.operators import forecast as FC
+from gridlens.operators.forests import TREE_SCHEMA, fit_forests, importance_table, predict_forests
 from gridlens.plans import sql as S
 from gridlens.plans.ingest import CONSUMPTION_CTE, GENERATION_FEED_CTE, PAIRS_CTE, WEATHER_CTE
 from gridlens.plans.prices import tr_local_prices
+from gridlens.session import work_folder
 from gridlens.sources import feeds as FD
 from gridlens.sources import payloads as PL
 from gridlens.sources import tables
@@ -105,17 +106,10 @@ SELECT node_id, ts AS timestamp,
        CASE WHEN rn > n - ceil(0.2::DOUBLE * n) THEN 'test' ELSE 'train' END AS split FROM sp"""
 
 
-def _split_features(features: DataFrame, ts: str) -> DataFrame:
-    """Split rows, kept in memory clustered and sorted by node: each per-node fit then reads
-    only the cached batches of its node (the in-memory scan skips batches by statistics)."""
-    split = FC.chronological_split(features, ts).sortWithinPartitions("node_id", ts)
-    return split.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def linear_price_forecast(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Least-squares price forecast per node on the ten fundamental features, scored on
     the chronological test rows.  With ``model_dir`` the coefficients are saved there."""
-    split = _split_features(fundamental_features(spark, base_dir), "timestamp")
+    split = FC.chronological_split(fundamental_features(spark, base_dir), "timestamp")
     feats = list(FC.FUNDAMENTAL_FEATURES)
     coefs = FC.fit_linear(split.where(F.col("split") == "train"), feats)
     if model_dir:
@@ -129,15 +123,21 @@ def linear_forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return FC.forecast_metrics(linear_price_forecast(spark, base_dir))
 
 
+def _stored_forests(forests: DataFrame, path: str | None) -> DataFrame:
+    """Save the trees at ``path``, if any, and go on from the saved table."""
+    if not path:
+        return forests
+    write_table(forests, path)
+    return forests.sparkSession.read.schema(forests.schema).parquet(path)
+
+
 def fundamental_forest_forecast(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Random-forest price forecast per node (100 trees, depth 10) on the ten fundamental
-    features, scored on the chronological test rows."""
-    split = _split_features(fundamental_features(spark, base_dir), "timestamp")
-    feats = list(FC.FUNDAMENTAL_FEATURES)
-    models = FC.fit_forests(split.where(F.col("split") == "train"), feats, trees=100, depth=10)
-    if model_dir:
-        FC.save_models(models, model_dir)
-    pred = FC.predict_forests(models, split.where(F.col("split") == "test"), feats)
+    features, scored on the chronological test rows.  With ``model_dir`` the trees are saved there."""
+    split = FC.chronological_split(fundamental_features(spark, base_dir), "timestamp")
+    feats = FC.FUNDAMENTAL_FEATURES
+    forests = _stored_forests(fit_forests(split.where(F.col("split") == "train"), feats, depth=10), model_dir)
+    pred = predict_forests(forests, split.where(F.col("split") == "test"), feats)
     return pred.select("node_id", "timestamp", F.col("label").alias("actual"), "predicted")
 
 
@@ -178,20 +178,19 @@ SELECT node_id, dt AS datetime, CAST(hour(dt) AS INTEGER) AS hour, CAST(month(dt
 FROM l WHERE lag_24 IS NOT NULL AND lag_168 IS NOT NULL"""
 
 
-def train_bid_forests(spark: SparkSession, base_dir: str):
-    """Fit the bid price forest (100 trees, depth 12) per Turkish node on the first 80% of
-    its bid feature rows; returns ``(models, split_rows)``."""
-    split = _split_features(bid_features(spark, base_dir), "datetime")
-    models = FC.fit_forests(split.where(F.col("split") == "train"), list(FC.BID_FEATURES), trees=100, depth=12)
-    return models, split
+def train_bid_forests(rows: DataFrame, keys=("node_id",)) -> DataFrame:
+    """The bid price forest (100 trees, depth 12) of each key, fitted to rows of :func:`bid_features`."""
+    return fit_forests(rows, FC.BID_FEATURES, keys=keys, depth=12)
 
 
 def bid_price_forecast(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Random-forest day-ahead price forecast per Turkish node, on the test hours."""
-    models, split = train_bid_forests(spark, base_dir)
-    if model_dir:
-        FC.save_models(models, model_dir)
-    pred = FC.predict_forests(models, split.where(F.col("split") == "test"), list(FC.BID_FEATURES))
+    """Random-forest day-ahead price forecast per Turkish node, on the test hours.
+
+    The first 80 % of a node's rows in time train its forest.  With ``model_dir`` the trees are saved there.
+    """
+    split = FC.chronological_split(bid_features(spark, base_dir), "datetime")
+    forests = _stored_forests(train_bid_forests(split.where(F.col("split") == "train")), model_dir)
+    pred = predict_forests(forests, split.where(F.col("split") == "test"), FC.BID_FEATURES)
     return pred.select("node_id", "datetime", F.col("label").alias("actual"), "predicted")
 
 
@@ -202,32 +201,28 @@ def bid_forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity importances of each node's bid price forest, ranked."""
-    models, _ = train_bid_forests(spark, base_dir)
-    return FC.importance_table(spark, models, list(FC.BID_FEATURES))
+    split = FC.chronological_split(bid_features(spark, base_dir), "datetime")
+    return importance_table(train_bid_forests(split.where(F.col("split") == "train")), FC.BID_FEATURES)
 
 
 def _day_start(day: str):
     return F.to_timestamp_ntz(F.lit(f"{day} 00:00:00"))
 
 
-def delivery_day_inputs(weather: DataFrame, history: DataFrame, day: str = DELIVERY_DAY) -> DataFrame:
-    """Estimated model inputs for each local hour of ``day`` with weather.
+def estimated_inputs(weather: DataFrame) -> DataFrame:
+    """Model inputs estimated from the weather of hours to come; nulls propagate.
 
     ``sun = 0.05 * radiation``; ``renewable = 15000 + 10 * sun``; ``consumption =
     max(35000 - 200 * temperature, 20000)``; ``re_share = min(renewable / 45000 * 100, 80)``;
-    ``wind = 5000``; lags are the latest and seventh latest price at that hour before the
-    day.  Weather nulls propagate.  Also keeps cloud cover and wind speed for the model.
+    ``wind = 5000``.
     """
-    start = _day_start(day)
-    w = weather.where((F.col("datetime") >= start) & (F.col("datetime") < start + F.expr("INTERVAL 1 DAY")))
-    lags = B.latest_same_hour(history.where(F.col("datetime") < start))
     temp, rad = F.col("temperature_2m"), F.col("shortwave_radiation")
     sun = F.lit(0.05) * rad
     renewable = F.lit(15000.0) + F.lit(10.0) * sun
     consumption = F.when(temp.isNotNull(), F.greatest(F.lit(35000.0) - F.lit(200.0) * temp, F.lit(20000.0)))
     re_share = F.when(renewable.isNotNull(), F.least(renewable / F.lit(45000.0) * F.lit(100.0), F.lit(80.0)))
     dow = weekday_monday0("datetime")
-    base = w.select(
+    return weather.select(
         "node_id", "datetime",
         F.hour("datetime").cast("int").alias("hour"),
         F.month("datetime").cast("int").alias("month"),
@@ -238,6 +233,14 @@ def delivery_day_inputs(weather: DataFrame, history: DataFrame, day: str = DELIV
         consumption.alias("consumption"), re_share.alias("re_share"),
         (renewable - consumption).alias("net_surplus"),
     )
+
+
+def delivery_day_inputs(weather: DataFrame, history: DataFrame, day: str = DELIVERY_DAY) -> DataFrame:
+    """Estimated model inputs for each local hour of ``day`` with weather; the lags are the
+    latest and seventh latest price at that hour before the day."""
+    start = _day_start(day)
+    base = estimated_inputs(weather.where((F.col("datetime") >= start) & (F.col("datetime") < start + F.expr("INTERVAL 1 DAY"))))
+    lags = B.latest_same_hour(history.where(F.col("datetime") < start))
     joined = base.join(lags, ["node_id", "hour"], "left")
     return joined.select(*base.columns, F.col("lag_24h").alias("lag_24"), F.col("lag_168h").alias("lag_168"))
 
@@ -276,21 +279,28 @@ SELECT e.node_id, e.dt AS datetime, e.hour, e.month, e.dayofweek, e.is_weekend,
 FROM e LEFT JOIN p ON e.node_id = p.node_id AND e.hour = p.hour LEFT JOIN nm ON e.node_id = nm.node_id"""
 
 
-def bid_report(spark: SparkSession, base_dir: str, day: str = DELIVERY_DAY, output: str | None = None) -> DataFrame:
+def bid_report(spark: SparkSession, base_dir: str, day: str = DELIVERY_DAY, output: str | None = None,
+               models: str | None = None) -> DataFrame:
     """Delivery-day bid report per Turkish node and local hour: the bid forest's forecast,
     band, recommended bid, historical acceptance and risk class.
 
+    ``models`` names the stored forests to score with, as :func:`bid_price_forecast` or
+    :func:`~gridlens.plans.bid_models.stored_model_bids` saved them.  Without it the forests are
+    trained on the first 80 % of each node's rows and stored in a new folder first.
+
     Bid statistics use the whole first-landed price history at each hour, including the
     model's test period (a known look-ahead, kept so reports stay comparable).  With ``output`` the report is
     written partitioned by delivery day.
     """
-    models, _ = train_bid_forests(spark, base_dir)
+    if not models:
+        models = work_folder(spark, "bid-models")
+        split = FC.chronological_split(bid_features(spark, base_dir), "datetime")
+        write_table(train_bid_forests(split.where(F.col("split") == "train")), models)
     weather = PL.ingest_weather_arrays(tables.landed_payloads(spark, base_dir))
     history = tr_local_prices(spark, base_dir)
-    inputs = delivery_day_inputs(weather, history, day)
-    pred = FC.predict_forests(models, inputs, list(FC.BID_FEATURES))
-    forecasts = pred.select("node_id", "hour", F.col("predicted").alias("f"))
-    report = B.recommend_bids(forecasts, history)
+    forests = spark.read.schema(f"node_id bigint, {TREE_SCHEMA}").parquet(models)
+    pred = predict_forests(forests, delivery_day_inputs(weather, history, day), FC.BID_FEATURES)
+    report = B.recommend_bids(pred.select("node_id", "hour", F.col("predicted").alias("f")), history)
     if output:
         write_partitioned(report.withColumn("delivery_day", F.lit(day).cast("date")), output, ["delivery_day"])
     return report

@@ -11,6 +11,7 @@ from gridlens.operators import generation as G
 from gridlens.operators import prices as P
 from gridlens.operators import timeseries as TS
 from gridlens.plans import sql as S
+from gridlens.session import work_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import write_partitioned
 
@@ -60,6 +61,28 @@ SELECT node_id, timestamp_utc, total_renewable_mw, total_generation_mw,
 FROM mix"""
 
 
+def store_wide_mix(readings: DataFrame, path: str) -> DataFrame:
+    """Write the generation mix with one column per named source, by date, and return the whole stored table.
+
+    A landing has columns for the sources that occur in it.  Files of other dates may have fewer or more;
+    they read as one table, with nulls where a file lacks a source.
+    """
+    by_source = G.generation_by_source(readings)
+    # The names are the published production types, and any unknown code as it is.
+    sources = sorted(r[0] for r in by_source.select("source").distinct().collect())
+    wide = G.generation_mix_wide(by_source, sources).withColumn("date", F.to_date("timestamp_utc"))
+    write_partitioned(wide, path, ["date"])
+    table = readings.sparkSession.read.option("mergeSchema", "true").parquet(path)
+    totals = ["total_renewable_mw", "total_generation_mw", "renewable_share_pct"]
+    known = sorted(set(table.columns) - {"node_id", "timestamp_utc", "date", *totals})
+    return table.select("node_id", "timestamp_utc", *[F.col(f"`{c}`") for c in known], *totals)
+
+
+def generation_mix_wide(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The stored generation mix with one column per source, as spreadsheets and dashboards read it."""
+    return store_wide_mix(tables.generation_readings(spark, base_dir), work_folder(spark, "generation-mix", output))
+
+
 def merged_dataset(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01T06:00:00Z",
                    gas_price: float = 35.0, efficiency: float = 0.5, output: str | None = None,
                    resample: bool = True) -> DataFrame:

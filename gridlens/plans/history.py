@@ -2,23 +2,22 @@
 
 Batch form: :func:`price_history_refresh` computes the whole table from the landed blocks.
 Incremental form: :func:`refresh_price_history` merges one landing of blocks into a stored
-history (stored values win), recomputes the features of the affected rows and rewrites
-only the date partitions from the earliest changed hour on.
+history and :func:`import_price_history` an existing CSV history; both recompute the features of
+the rows that a change reaches and rewrite only the dates of those rows.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import calendar_columns, is_peak
 from gridlens.functions.rounding import rnd
-from gridlens.operators.timeseries import rolling_features
+from gridlens.operators.timeseries import reachable_days, rolling_features
 from gridlens.sources import payloads as PL
 from gridlens.sources import tables
-from gridlens.sources.sinks import cut_lineage, read_stored, write_partitioned
+from gridlens.sources.sinks import cut_lineage, of_dates, read_stored, write_partitioned
+from gridlens.sources.tables import read_series_csv
 
 POINT_COLUMNS = ["node_id", "timestamp", "price_eur_mwh", "landed_at", "batch_id", "payload_id"]
 
@@ -57,81 +56,83 @@ def price_history_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_price_history(spark: SparkSession, payloads: DataFrame, store: str) -> DataFrame:
-    """Merge newly landed price blocks into the stored history under ``store``.
+    """Merge newly landed price blocks into the stored history under ``store`` and return the history.
+
+    The earliest landing of a price wins, so replaying a landing changes nothing.
+    """
+    return merge_history(spark, first_landed_points(price_points(payloads)), store)
 
-    ``store/points`` holds the settled points (date-partitioned) and ``store/history`` the
-    enriched table.  Stored values win over re-published ones (earliest landing wins), so
-    replaying a landing changes nothing.  Rolling windows count rows, so a late point
-    changes later rows; the features are recomputed and every date partition from the
-    earliest changed hour on is rewritten.  Returns the stored history.
+
+def import_price_history(spark: SparkSession, csv: str, store: str) -> DataFrame:
+    """Take an existing price history over into ``store`` and return the stored history.
+
+    ``csv`` is an export with the columns ``node_id, timestamp, price_eur_mwh``; others are ignored, as features
+    are computed anew.  Its prices replace stored ones and win over landings still to come.  Rows without
+    node, time or price are skipped; of repeated instants the lowest price counts.
+    """
+    series = read_series_csv(spark, csv, "node_id bigint, timestamp timestamp, price_eur_mwh double", ["timestamp"])
+    # An unknown landing time sorts before every known one.
+    points = series.dropna().groupBy("node_id", "timestamp").agg(F.min("price_eur_mwh").alias("price_eur_mwh")).select(
+        "*", F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("bigint").alias("batch_id"),
+        F.lit(None).cast("bigint").alias("payload_id"),
+    )
+    return merge_history(spark, points, store, prefer="incoming")
+
+
+def merge_history(spark: SparkSession, incoming: DataFrame, store: str, prefer: str = "landed") -> DataFrame:
+    """Merge price points into a stored history and recompute the features that they change.
+
+    ``store/points`` holds one point per node and instant, ``store/history`` the enriched table, both by date.
+    Of a stored and an incoming price of one instant, ``prefer`` keeps the ``stored`` one, the ``incoming`` one
+    or the one that ``landed`` first.  Only dates with new or changed rows are rewritten.  The points are
+    written last: a run that was cut off finds the same changes again.
     """
-    incoming = first_landed_points(price_points(payloads)).withColumn("date", F.to_date("timestamp"))
     points_path, history_path = f"{store}/points", f"{store}/history"
-    stored = read_stored(spark, points_path)
-    if stored is None:
-        merged = incoming
-    else:
-        dates = incoming.select("date").distinct()
-        touched = stored.join(dates, "date", "left_semi").select(*incoming.columns)
-        merged = first_landed_points(touched.unionByName(incoming).drop("date")).withColumn("date", F.to_date("timestamp"))
-        # The merged rows replace the partitions they were read from.
-        merged = cut_lineage(merged)
-    start = incoming.agg(F.min("date")).first()[0]
-    if start is None:
-        stored_history = read_stored(spark, history_path)
-        return stored_history if stored_history is not None else history_features(incoming.drop("date"))
-    write_partitioned(merged, points_path, ["date"])
-    points = spark.read.parquet(points_path).select(*POINT_COLUMNS, "date")
-    rewrite_history_from(points, start, history_path, new_keys=incoming.select("node_id", "timestamp"))
-    return spark.read.parquet(history_path)
-
-
-# Rolling windows reach back 167 rows before the row they describe.
+    incoming = cut_lineage(incoming.select(*POINT_COLUMNS).withColumn("date", F.to_date("timestamp")))
+    stored = read_stored(spark, points_path, incoming.schema)
+    stored = incoming.limit(0) if stored is None else stored
+    same_dates = of_dates(stored, incoming)
+    both = same_dates.withColumn("new", F.lit(False)).unionByName(incoming.withColumn("new", F.lit(True)))
+    rank = {"stored": F.col("new"), "incoming": ~F.col("new"), "landed": F.lit(False)}[prefer]
+    # A stored row wins ties, so that it isn't written again.
+    order = F.struct(rank.alias("rank"), "landed_at", "batch_id", "payload_id", "price_eur_mwh", "new")
+    merged = both.groupBy("node_id", "date", "timestamp").agg(
+        F.min(order).alias("w"), F.max(F.when(~F.col("new"), F.col("price_eur_mwh"))).alias("old")
+    )
+    merged = cut_lineage(merged.select("node_id", "timestamp", "w.*", "date", "old"))
+    replaced = merged.where("new")
+    changed = replaced.where("not old <=> price_eur_mwh").select("node_id", "date").distinct()
+    now = stored.join(F.broadcast(merged.select("date").distinct()), "date", "left_anti").unionByName(merged.select(incoming.columns))
+    update_history(now, changed, history_path)
+    if not replaced.isEmpty():
+        write_partitioned(of_dates(merged, replaced).select(incoming.columns), points_path, ["date"])
+    history = history_features(incoming)
+    return spark.read.schema(history.schema).parquet(history_path).select(history.columns)
+
+
+#: Rolling windows reach back this many rows before the row that they describe.
 CONTEXT_ROWS = 167
 
 
-def rewrite_history_from(points: DataFrame, start, history_path: str, new_keys: DataFrame | None = None,
-                         lookback_days: int = 14, lookahead_days: int = 14) -> None:
-    """Recompute the features of the rows a landing can change and rewrite those date
-    partitions of the history.
+def update_history(points: DataFrame, changed: DataFrame, history_path: str) -> None:
+    """Recompute the features that changed points reach, and rewrite the dates of those rows.
 
-    Rolling windows reach 167 rows back, so a new point changes itself and the next 167
-    rows of its node.  The rows dated ``start`` or later are recomputed from the points of
-    ``start - lookback_days`` on, when every node there has 167 earlier rows in that range
-    or none before it; otherwise from the whole point history.  With ``new_keys`` (the
-    ``node_id, timestamp`` of the landed points) the rewrite also stops ``lookahead_days``
-    after the last new point, when every node with new points has 167 later rows by then
-    or no rows after that date.  Both bounds only prune what is read and written; the
-    result is always exact.
+    ``points`` are all points after the change, ``changed`` the (node_id, date) of new or changed ones.  Each
+    node's reach follows from its own number of rows a day: a node with few rows reaches further, but
+    makes no other node's features be computed again.  Their rows on rewritten dates are copied.
     """
-    lo = start - datetime.timedelta(days=lookback_days)
-    hi = None
-    if new_keys is not None:
-        last = new_keys.groupBy("node_id").agg(F.max("timestamp").alias("last_new"))
-        last_date = last.agg(F.max(F.to_date("last_new"))).first()[0]
-        if last_date is not None:
-            hi = last_date + datetime.timedelta(days=lookahead_days)
-            ahead = points.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(hi))).join(last, "node_id")
-            after = ahead.groupBy("node_id").agg(F.count_if(F.col("timestamp") > F.col("last_new")).alias("n"))
-            # Nodes with new points and no row at all in the range count as short, too.
-            short_ahead = last.join(after, "node_id", "left").where(F.coalesce(F.col("n"), F.lit(0)) < CONTEXT_ROWS)
-            later = points.where(F.col("date") > F.lit(hi)).select("node_id").distinct()
-            if short_ahead.select("node_id").join(later, "node_id", "left_semi").limit(1).count():
-                hi = None
-    in_range = F.col("date") >= F.lit(lo)
-    if hi is not None:
-        in_range = in_range & (F.col("date") <= F.lit(hi))
-    recent = points.where(in_range)
-    before = recent.groupBy("node_id").agg(F.count_if(F.col("date") < F.lit(start)).alias("n"))
-    short = before.where(F.col("n") < CONTEXT_ROWS).select("node_id")
-    older = points.where(F.col("date") < F.lit(lo)).select("node_id").distinct()
-    if short.join(older, "node_id", "left_semi").limit(1).count():
-        recent = points if hi is None else points.where(F.col("date") <= F.lit(hi))
-    keep = F.col("date") >= F.lit(start)
-    if hi is not None:
-        keep = keep & (F.col("date") <= F.lit(hi))
-    features = history_features(recent.select(*POINT_COLUMNS)).where(keep)
-    write_partitioned(features, history_path, ["date"])
+    spark = points.sparkSession
+    days = points.join(changed.select("node_id").distinct(), "node_id", "left_semi").groupBy("node_id", "date").agg(F.count("*").alias("n"))
+    marked = days.join(changed.withColumn("changed", F.lit(True)), ["node_id", "date"], "left")
+    reach = cut_lineage(reachable_days(marked.withColumn("changed", F.coalesce("changed", F.lit(False))), CONTEXT_ROWS))
+    affected = reach.where("affected").select("node_id", "date")
+    seen = of_dates(points, reach).join(reach, ["node_id", "date"], "left_semi")
+    fresh = history_features(seen).join(affected, ["node_id", "date"], "left_semi")
+    stored = read_stored(spark, history_path, fresh.schema)
+    if stored is not None:
+        others = of_dates(stored, affected).join(affected, ["node_id", "date"], "left_anti")
+        fresh = cut_lineage(fresh.unionByName(others))
+    write_partitioned(fresh, history_path, ["date"])
 
 
 PRICE_HISTORY_REFRESH_SQL = """

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import profiles, risk
 from gridlens.plans import generation, history, ingest
-from gridlens.session import checkpoint_dir
+from gridlens.session import work_folder
 from gridlens.sources.sinks import write_partitioned, write_table
 
 
@@ -41,18 +39,12 @@ def daily_refresh_run(spark: SparkSession, base_dir: str, output_dir: str | None
     the dates it has rows for.  The daily summary and the risk figures are computed from the stored
     merged dataset.  Without ``output_dir`` the run gets a new folder below ``spark.checkpoint.dir``.
     """
-    if not output_dir:
-        shared = checkpoint_dir(spark)
-        if not shared:
-            raise RuntimeError("pass output_dir or set spark.checkpoint.dir to a folder that all executors share")
-        output_dir = f"{shared.rstrip('/')}/refresh-{uuid.uuid4().hex}"
-    output_dir = output_dir.rstrip("/")
+    output_dir = work_folder(spark, "refresh", output_dir)
 
     def store(df: DataFrame, name: str) -> DataFrame:
         path = f"{output_dir}/{name}"
         if "date" in df.columns:
-            # Rows of a date go together, so that each date gets few files; adaptive execution splits large dates.
-            write_partitioned(df.hint("rebalance", F.col("date")), path, ["date"])
+            write_partitioned(df, path, ["date"])
         else:
             write_table(df, path)
         return spark.read.schema(df.schema).parquet(path)  # readable without any row, too

@@ -9,7 +9,7 @@ from gridlens.functions.codes import UNKNOWN, source_name
 from gridlens.functions.rounding import denoise, rnd, safe_corr
 from gridlens.operators import generation as G
 from gridlens.operators import prices as P
-from gridlens.plans import forecast, markets
+from gridlens.plans import forecast, intraday, markets
 from gridlens.sources import tables
 
 BID_DRIVERS = ("re_share", "net_surplus", "renewable", "shortwave_radiation", "wind", "temperature_2m")
@@ -157,3 +157,80 @@ def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     gaps = covered.select("node_id", F.max("covered_to").over(before).alias("gap_start"), F.col("timestamp_utc").alias("gap_end"))
     length = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 60e6
     return gaps.where("gap_end > gap_start").select("*", length.alias("missing_minutes"))
+
+
+def price_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often landed prices come late or are revised, and by how much in euro, per zone and UTC month.
+
+    Compares the first and the last landed price of each node and interval.  Both come from one aggregate, so a
+    price that was changed and changed back is no revision and repeated rows count once.
+    """
+    prices = tables.dayahead_prices(spark, base_dir).where("price is not null")
+    landing = F.struct("landed_at", "batch_id", "price", "currency", "zone")
+    ends = prices.groupBy("node_id", "timestamp_utc").agg(F.min(landing).alias("first"), F.max(landing).alias("last"))
+    euro = {end: P.to_euro(F.col(f"{end}.price"), F.col(f"{end}.currency")) for end in ("first", "last")}
+    revised = F.col("first.price") != F.col("last.price")
+    hours = (F.unix_micros("last.landed_at") - F.unix_micros("first.landed_at")) / 3.6e9
+    rows = ends.select(
+        F.col("first.zone").alias("zone"),
+        F.trunc(F.to_date("timestamp_utc"), "month").alias("month"),
+        (F.col("first.landed_at") > F.col("timestamp_utc")).alias("late"),
+        revised.alias("revised"),
+        F.when(revised, F.abs(euro["last"] - euro["first"])).alias("revision"),
+        F.when(revised, hours).alias("hours"),
+    )
+    return rows.groupBy("zone", "month").agg(
+        F.count("*").alias("intervals"),
+        F.count_if("late").alias("late_intervals"),
+        F.count_if("revised").alias("revised_intervals"),
+        F.avg("revision").alias("avg_abs_revision"),
+        F.max("revision").alias("max_abs_revision"),
+        F.avg("hours").alias("avg_hours_to_last"),
+    )
+
+
+PRICE_REVISION_REPORT_SQL = """
+WITH r AS (SELECT *, CASE WHEN currency = 'TRY' THEN price / 35.0 ELSE price END AS euro,
+                  row_number() OVER (PARTITION BY node_id, timestamp_utc ORDER BY landed_at, batch_id, price) AS up,
+                  row_number() OVER (PARTITION BY node_id, timestamp_utc ORDER BY landed_at DESC, batch_id DESC, price DESC) AS down
+           FROM dayahead_prices WHERE price IS NOT NULL),
+e AS (SELECT f.zone, CAST(date_trunc('month', timezone('UTC', f.timestamp_utc)) AS DATE) AS month,
+             f.landed_at > f.timestamp_utc AS late, f.price <> l.price AS revised, abs(l.euro - f.euro) AS revision,
+             (epoch_us(l.landed_at) - epoch_us(f.landed_at)) / 3.6e9 AS hours
+      FROM r f JOIN r l USING (node_id, timestamp_utc) WHERE f.up = 1 AND l.down = 1)
+SELECT zone, month, count(*) AS intervals, count(*) FILTER (WHERE late) AS late_intervals,
+       count(*) FILTER (WHERE revised) AS revised_intervals, avg(revision) FILTER (WHERE revised) AS avg_abs_revision,
+       max(revision) FILTER (WHERE revised) AS max_abs_revision, avg(hours) FILTER (WHERE revised) AS avg_hours_to_last
+FROM e GROUP BY ALL"""
+
+
+def market_choice_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of a producer who sells each hour's MWh day-ahead or intraday by the mean of past spreads.
+
+    The choice for a local date knows spreads of the same hour of day up to two dates before: intraday if
+    their mean is above zero, else day-ahead.  One row per node and local month, beside the revenue of either
+    market alone and of the better price in every hour.
+    """
+    spreads = intraday.intraday_spread(spark, base_dir).withColumn("day", F.date_diff(F.to_date("delivery_time"), F.lit("1970-01-01")))
+    known = Window.partitionBy("node_id", "hour").orderBy("day").rangeBetween(Window.unboundedPreceding, -2)
+    chosen = F.coalesce(denoise(F.avg("spread").over(known)) > 0, F.lit(False))
+    sold = spreads.withColumn("late", chosen)
+    return sold.groupBy("node_id", F.trunc(F.to_date("delivery_time"), "month").alias("month")).agg(
+        F.count("*").alias("hours"),
+        F.count_if("late").alias("intraday_hours"),
+        F.sum(F.when(F.col("late"), F.col("intraday")).otherwise(F.col("day_ahead"))).alias("chosen_revenue"),
+        F.sum("day_ahead").alias("day_ahead_revenue"),
+        F.sum("intraday").alias("intraday_revenue"),
+        F.sum(F.greatest("day_ahead", "intraday")).alias("best_revenue"),
+    )
+
+
+MARKET_CHOICE_BACKTEST_SQL = "WITH " + intraday.SPREAD_CTE + """,
+c AS (SELECT a.node_id, a.dt, a.day_ahead, a.intraday,
+             coalesce((SELECT round(avg(b.spread), 9) > 0 FROM sp b WHERE b.node_id = a.node_id AND hour(b.dt) = hour(a.dt)
+                       AND CAST(b.dt AS DATE) <= CAST(a.dt AS DATE) - 2), false) AS late
+      FROM sp a)
+SELECT node_id, CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS hours, count(*) FILTER (WHERE late) AS intraday_hours,
+       sum(CASE WHEN late THEN intraday ELSE day_ahead END) AS chosen_revenue, sum(day_ahead) AS day_ahead_revenue,
+       sum(intraday) AS intraday_revenue, sum(greatest(day_ahead, intraday)) AS best_revenue
+FROM c GROUP BY 1, 2"""

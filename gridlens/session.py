@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -45,11 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the configured checkpoint folder, setting ``fallback`` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+def work_folder(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """``given``, or a new folder below the cluster's shared checkpoint folder for what a job stores."""
+    if given:
+        return given.rstrip("/")
+    shared = checkpoint_dir(spark)
+    if not shared:
+        raise RuntimeError(f"pass a folder for {name} or set spark.checkpoint.dir to one that all executors share")
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -108,21 +108,20 @@ def first_landed(points: DataFrame, key: list[str], order: list[str], values: li
 
 
 # --- pair series -------------------------------------------------------------------------
-def pair_points(payloads: DataFrame, feeds=PAIR_FEEDS) -> DataFrame:
+def pair_points(payloads: DataFrame, feeds=PAIR_FEEDS, keep_malformed: bool = False) -> DataFrame:
     """Every ``[epoch_ms, value]`` pair of the well-formed pair-series payloads.
 
-    Columns: feed, node_id, payload_id, batch_id, landed_at, timestamp, value (may be null).
+    Columns: feed, node_id, payload_id, batch_id, landed_at, timestamp, value (may be null).  With
+    ``keep_malformed`` each payload that can't be parsed gives one row without timestamp, marked in ``malformed``.
     """
     p = parsed(payloads, tuple(feeds), "json", PAIR_SCHEMA)
-    pts = p.select("feed", "node_id", "payload_id", "batch_id", "landed_at", F.explode_outer("doc.series").alias("pair"))
+    meta = ["feed", "node_id", "payload_id", "batch_id", "landed_at"] + (["malformed"] if keep_malformed else [])
+    p = p.withColumn("malformed", F.col("doc").isNull()) if keep_malformed else p
+    pts = p.select(*meta, F.explode_outer("doc.series").alias("pair"))
     instant = F.get("pair", F.lit(0)).try_cast("double").cast("bigint")
-    pts = pts.where(instant.isNotNull())
+    pts = pts.where(instant.isNotNull() | F.col("malformed") if keep_malformed else instant.isNotNull())
     return pts.select(
-        "feed",
-        "node_id",
-        "payload_id",
-        "batch_id",
-        "landed_at",
+        *meta,
         F.timestamp_millis(instant).alias("timestamp"),
         F.get("pair", F.lit(1)).try_cast("double").alias("value"),
     )

@@ -10,6 +10,8 @@ the files it overwrites.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -18,9 +20,13 @@ from gridlens.session import checkpoint_dir
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows of a partition are brought together first, so that it gets few files; adaptive execution splits
+    large partitions.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)
@@ -55,6 +61,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def of_dates(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the dates that occur in ``rows``.
+
+    The dates, which the calendar bounds, are named in the filter, so that no other partition is read.
+    """
+    dates = [r[0] for r in rows.select("date").distinct().collect()]
+    return stored.where(F.col("date").isin(dates))
+
+
+def merge_by_date(incoming: DataFrame, path: str, moment: str, settle: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into the date-partitioned table at ``path``.
+
+    ``settle`` chooses one row per key among the stored and incoming ones of the same UTC dates of
+    ``moment``; only these dates are read and rewritten.
+    """
+    incoming = cut_lineage(settle(incoming).withColumn("date", F.to_date(moment)))
+    stored = read_stored(incoming.sparkSession, path, incoming.schema)
+    merged = incoming
+    if stored is not None:
+        both = of_dates(stored, incoming).unionByName(incoming)
+        merged = cut_lineage(settle(both.drop("date")).withColumn("date", F.to_date(moment)))
+    write_partitioned(merged, path, ["date"])
+
+
 def upsert_latest_prices(spark: SparkSession, batch: DataFrame, stored_path: str) -> DataFrame:
     """Merge landed price rows into the stored latest-revision table at ``stored_path``.
 
@@ -65,17 +95,6 @@ def upsert_latest_prices(spark: SparkSession, batch: DataFrame, stored_path: str
     """
     from gridlens.operators.prices import settle_latest
 
-    incoming = settle_latest(batch).withColumn("date", F.to_date("timestamp_utc"))
-    stored = read_stored(spark, stored_path, incoming.schema)
-    if stored is not None:
-        dates = incoming.select("date").distinct()
-        # The join on the partition column lets dynamic partition pruning skip untouched dates.
-        existing = stored.join(dates, "date", "left_semi").select(*incoming.columns)
-        merged = settle_latest(existing.unionByName(incoming).drop("date")).withColumn(
-            "date", F.to_date("timestamp_utc")
-        )
-        merged = cut_lineage(merged)
-    else:
-        merged = incoming
-    write_partitioned(merged, stored_path, ["date"])
-    return spark.read.schema(merged.schema).parquet(stored_path)  # readable without any row, too
+    merge_by_date(batch, stored_path, "timestamp_utc", settle_latest)
+    schema = settle_latest(batch).withColumn("date", F.to_date("timestamp_utc")).schema
+    return spark.read.schema(schema).parquet(stored_path)  # readable without any row, too

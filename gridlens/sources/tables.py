@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from gridlens.session import ensure_utc
@@ -64,23 +64,27 @@ def realtime_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_series_csv(spark: SparkSession, path: str, schema: StructType | str, timestamp_cols: list[str] = (),
                     fmt: str | None = None) -> DataFrame:
-    """Read a CSV series export with a header row.
+    """Read the columns of ``schema`` from a CSV series export with a header row, by name.
 
-    Columns are read as declared; the ``timestamp_cols`` are read as text and parsed with
-    ``try_to_timestamp`` (ISO text with an offset such as ``+01:00`` becomes the instant),
-    unparsable values becoming null.  A missing file gives an empty table of that schema.
+    The ``timestamp_cols`` are parsed with ``try_to_timestamp`` (ISO text with an offset such as ``+01:00``
+    becomes the instant).  Values that can't be read are null, as are columns that the export lacks.  A
+    missing file gives an empty table of that schema.
     """
     ensure_utc(spark)
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    text = StructType([f if f.name not in timestamp_cols else StructField(f.name, StringType(), True) for f in struct])
     try:
-        df = spark.read.schema(text).option("header", "true").csv(path)
+        text = spark.read.option("header", "true").csv(path)
     except AnalysisException:
         return spark.createDataFrame([], struct)
-    for c in timestamp_cols:
-        parsed = F.try_to_timestamp(F.col(c), F.lit(fmt)) if fmt else F.try_to_timestamp(F.col(c))
-        df = df.withColumn(c, parsed)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct])
+
+    def value(field):
+        if field.name not in text.columns:
+            return F.lit(None).cast(field.dataType)
+        if field.name in timestamp_cols:
+            return F.try_to_timestamp(F.col(field.name), *([F.lit(fmt)] if fmt else []))
+        return F.col(field.name).try_cast(field.dataType)
+
+    return text.select(*[value(f).alias(f.name) for f in struct])
 
 
 def union_feeds(*dfs: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Landed payload files are read with a file ``readStream`` and each micro-batch is merged
 into stored tables in ``foreachBatch``.  Row windows and lags are not supported on
-streams, so the merge recomputes them on the stored points.  Progress is checkpointed;
-each micro-batch writes its parsed points to its own ``batch=<id>`` folder with overwrite,
-so a replayed batch (after a crash between the write and the commit) writes the same
-files again and the result does not change.
+streams, so the merge recomputes them on the stored points.  Progress is checkpointed, and a
+merge that is repeated changes nothing, so a replayed batch (after a crash between the write and
+the commit) does no harm.
 
 State lives in ``work_dir``; pass the same folder again to go on after a stop.  Without it, a run
 starts anew in a folder of its own below the cluster's shared checkpoint folder.
@@ -13,27 +12,16 @@ starts anew in a folder of its own below the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans import history as H
-from gridlens.session import checkpoint_dir, ensure_utc
+from gridlens.session import ensure_utc, work_folder
 from gridlens.sources import payloads as PL
-from gridlens.sources.sinks import read_stored, write_partitioned, write_table
+from gridlens.sources.sinks import merge_by_date, read_stored, write_table
 from gridlens.sources.tables import table_path
 
 
-def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
-    if work_dir:
-        return work_dir.rstrip("/")
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("pass work_dir or set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def payload_stream(spark: SparkSession, source: str, feeds: tuple[str, ...], max_files: int | None = None) -> DataFrame:
     """Stream of landed payload rows of ``feeds`` from the Parquet file or folder ``source``."""
     ensure_utc(spark)
@@ -66,31 +54,13 @@ def run_price_history_stream(spark: SparkSession, source: str, work_dir: str | N
                              max_files: int | None = None) -> str:
     """Process every landed price block under ``source`` not seen yet; returns the store.
 
-    Each micro-batch's price points go to ``store/landed/batch=<id>/date=<d>``; the history
-    rows the batch can change (from its earliest point to 167 rows after its last one, per
-    node) are then recomputed from the landed points (earliest landing wins per node and
-    instant) with enough earlier rows for the rolling windows, and those date partitions
-    are rewritten.
+    Each micro-batch is merged into the stored points and history as a landing of its own; see
+    :func:`~gridlens.plans.history.merge_history`.
     """
-    store = _work_dir(spark, "price_history", work_dir)
+    store = work_folder(spark, "price-history", work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pts = H.price_points(batch).withColumn("date", F.to_date("timestamp"))
-        pts.write.mode("overwrite").partitionBy("date").parquet(f"{store}/landed/batch={batch_id}")
-        # The declared schema lets a batch without any price be read back.
-        new = batch.sparkSession.read.schema(pts.schema).parquet(f"{store}/landed/batch={batch_id}")
-        start = new.agg(F.min("date")).first()[0]
-        if start is None:
-            return
-        landed = batch.sparkSession.read.parquet(f"{store}/landed")
-        # All landings of one (node, instant) share its date; keeping the date partition
-        # column in the key lets a date filter prune the landed partitions.
-        points = PL.first_landed(
-            landed, ["node_id", "date", "timestamp"], ["landed_at", "batch_id", "payload_id"],
-            ["price_eur_mwh", "landed_at", "batch_id", "payload_id"],
-        ).select(*H.POINT_COLUMNS, "date")
-        new_keys = new.select("node_id", "timestamp")
-        H.rewrite_history_from(points, start, f"{store}/history", new_keys=new_keys)
+        H.refresh_price_history(batch.sparkSession, batch, store)
 
     _run(payload_stream(spark, source, ("price_pairs",), max_files), handle, f"{store}/_checkpoint")
     return store
@@ -115,24 +85,18 @@ def run_zone_price_stream(spark: SparkSession, source: str, work_dir: str | None
                           max_files: int | None = None) -> str:
     """Flatten landed price documents as they arrive; malformed ones go to quarantine.
 
-    Points of each micro-batch are stored under ``store/landed/batch=<id>``; the long price
-    table keeps, per node and interval, the point of the earliest landed payload and is
-    rewritten for the dates the batch touches.
+    The long price table keeps, per node and interval, the point of the earliest landed payload.  A
+    micro-batch reads and rewrites only the dates that it has points for.
     """
-    store = _work_dir(spark, "zone_prices", work_dir)
+    store = work_folder(spark, "zone-prices", work_dir)
+
+    def settle(points: DataFrame) -> DataFrame:
+        return PL.first_landed(points, ["node_id", "timestamp_utc"], ["landed_at", "payload_id", "price_eur_mwh"],
+                               ["landed_at", "payload_id", "zone", "price_eur_mwh", "currency", "unit"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pts = PL.price_points(batch)
-        write_table(pts, f"{store}/landed/batch={batch_id}")
+        merge_by_date(PL.price_points(batch), f"{store}/prices", "timestamp_utc", settle)
         write_table(PL.malformed_payloads(batch), f"{store}/quarantine/batch={batch_id}")
-        dates = pts.select(F.to_date("timestamp_utc").alias("date")).distinct()
-        landed = batch.sparkSession.read.parquet(f"{store}/landed")
-        landed = landed.withColumn("date", F.to_date("timestamp_utc")).join(dates, "date", "left_semi")
-        table = PL.first_landed(
-            landed, ["node_id", "timestamp_utc"], ["landed_at", "payload_id", "price_eur_mwh"],
-            ["zone", "price_eur_mwh", "currency", "unit"],
-        ).withColumn("date", F.to_date("timestamp_utc"))
-        write_partitioned(table, f"{store}/prices", ["date"])
 
     _run(payload_stream(spark, source, ("price_xml",), max_files), handle, f"{store}/_checkpoint")
     return store
