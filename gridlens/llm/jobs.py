@@ -14,6 +14,7 @@ from gridlens.llm.lattice_lm import score_documents
 from gridlens.llm.license_scan import scan_licenses, train_license_model
 from gridlens.llm.metric_tree import top_inner_products
 from gridlens.llm.near_duplicates import near_duplicates
+from gridlens.llm.quality import score_quality, train_quality_model
 from gridlens.llm.surrogates import replace_personal_data
 from gridlens.llm.token_files import read_token_files, write_token_files
 from gridlens.llm.warc import read_archives, write_archives
@@ -28,9 +29,9 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(table(spark, base_dir, "documents"), shingle=3, similarity=0.85)
 
 
-def held_out(parts: int) -> Column:
+def held_out(parts: int, which: int = 2) -> Column:
     """Whether a document is kept from training: one of ``parts`` by a checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == which
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,3 +95,18 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     found = scan_licenses(docs, train_license_model(docs))
     return found.select("doc_id", F.array_sort(F.array_distinct("licenses.family")).alias("families"), "licenses")
+
+
+def document_quality(spark: SparkSession, base_dir: str, most: int = 6000, threshold: float = 0.3) -> DataFrame:
+    """Quality of each document, learned from at most ``most`` documents labelled good and as many unlabelled ones.
+
+    A fifth of the documents takes no part in training.
+    """
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    seen = docs.where(~held_out(5, 0))
+    good = table(spark, base_dir, "labels").where("quality = 1").where(~held_out(5, 0)).select("doc_id").distinct()
+    good = good.orderBy(F.xxhash64("doc_id")).limit(most)
+    model = train_quality_model(seen.join(F.broadcast(good), "doc_id", "left_semi"), seen, most=most)
+    return score_quality(docs, model).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
