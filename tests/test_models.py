@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridlens.operators import forecast as FC
+from gridlens.operators.forests import fit_forests, importance_table, predict_forests
 from gridlens.plans import forecast
+from gridlens.sources.sinks import write_table
 
 
 def _planted(spark, n=600, seed=3):
@@ -35,27 +37,36 @@ def test_least_squares_matches_numpy_with_collinear_feature(spark):
         assert np.allclose(got, want[np.argsort(g["datetime"].to_numpy())], atol=1e-6)
 
 
-def test_forest_beats_train_mean_and_importances_sum_to_one(spark, scratch):
+def test_forests_beat_the_mean_and_depend_on_rows_alone(spark, scratch):
     df = _planted(spark, n=300)
     split = FC.chronological_split(df, "datetime")
     feats = ["a", "b", "c", "d"]
     train = split.where("split = 'train'")
-    models = FC.fit_forests(train, feats, trees=20, depth=6)
-    pred = FC.predict_forests(models, split.where("split = 'test'"), feats)
-    means = {r.node_id: r.m for r in train.groupBy("node_id").agg(F.avg("label").alias("m")).collect()}
-    p = pred.toPandas()
+    write_table(fit_forests(train, feats, trees=20, depth=6), f"{scratch}/forests")
+    forests = spark.read.parquet(f"{scratch}/forests")
+    assert sorted(map(tuple, forests.groupBy("node_id").count().collect())) == [(1, 20), (2, 20)]
+    p = predict_forests(forests, split.where("split = 'test'"), feats).toPandas()
+    train_rows = train.toPandas()
     for node, g in p.groupby("node_id"):
-        assert np.mean(np.abs(g.label - g.predicted)) < np.mean(np.abs(g.label - means[node]))
-    FC.save_models(models, f"{scratch}/forests")
-    from pyspark.ml.regression import RandomForestRegressionModel
-
-    loaded = RandomForestRegressionModel.load(f"{scratch}/forests/node_id=1")
-    assert loaded.getNumTrees == 20
-    imp = FC.importance_table(spark, models, feats).toPandas()
+        seen = train_rows[train_rows.node_id == node].label
+        assert np.mean(np.abs(g.label - g.predicted)) < 0.5 * np.mean(np.abs(g.label - seen.mean()))
+        assert g.predicted.between(seen.min(), seen.max()).all()
+    again = fit_forests(train.orderBy("label").repartition(3), feats, trees=20, depth=6)
+    assert sorted(map(str, again.collect())) == sorted(map(str, forests.collect()))
+    imp = importance_table(forests, feats).toPandas()
     for _, g in imp.groupby("node_id"):
         assert abs(g.importance.sum() - 1.0) < 1e-9 and sorted(g["rank"]) == [1, 2, 3, 4]
 
 
+def test_forest_of_equal_labels_and_missing_features(spark):
+    rows = [(1, None if i % 2 else 1.0, 5.0) for i in range(20)] + [(2, float(i % 2) if i % 2 else None, float(i % 2)) for i in range(20)]
+    df = spark.createDataFrame(rows, "node_id bigint, x double, label double")
+    forests = fit_forests(df, ["x"], trees=3, depth=2)
+    found = predict_forests(forests, df.unionByName(df.withColumn("node_id", F.lit(3).cast("long"))), ["x"]).collect()
+    assert len(found) == 40 and all(r.predicted == r.label for r in found)
+    assert {(r.node_id, r.importance) for r in importance_table(forests, ["x"]).collect()} == {(1, 1.0), (2, 1.0)}
+
+
 def test_linear_forecast_on_landed_tables(spark, sf001, scratch):
     model_dir = f"{scratch}/linear_model"
     pred = forecast.linear_price_forecast(spark, sf001, model_dir=model_dir)
