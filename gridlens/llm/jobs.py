@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,14 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return benchmark_leaks(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
 
 
-def pseudonymous_documents(spark: SparkSession, base_dir: str, key: str = "change me") -> DataFrame:
+def surrogate_key() -> str:
+    """``SURROGATE_KEY`` of the environment; without it a new random key, so that nobody can compute the surrogates again."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex()
+
+
+def pseudonymous_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
     """Documents with surrogates for personal data and secrets."""
-    return replace_personal_data(table(spark, base_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+    return replace_personal_data(table(spark, base_dir, "documents"), key or surrogate_key()).select("doc_id", "text", "n_replaced")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -36,6 +36,14 @@ PATTERNS = {
     "identity number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
 }
 PATTERN = "|".join(PATTERNS.values())
+#: First digits of payment card numbers.
+_CARD_PREFIX = r"^(?:2[2-7]|3[0-9]|4|5[0-8]|6)"
+#: Names that are ordinary words, too: they are replaced with a title or beside another name of the text only.
+_WORDS_TOO = (
+    "april art august baker bill black brown carter chase christian cook day dean drew faith fisher frank gene grace grant gray green "
+    "hall hill hope hunter ivy jack jung june joy king klein koch lane lang long march mark mason may miles miller noble page pat penny "
+    "pierce price rich robin rose ruby smart stone storm summer sunny taylor violet wade ward white will wood young"
+)
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,7 +56,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     numbers, and the gender (from the title) and script of names.
 
     A name is any number of capitalised words, initials and particles after one or more titles.  Its words are
-    replaced wherever else they stand capitalised in the same text, with the same surrogates.
+    replaced wherever else they stand capitalised in the same text, with the same surrogates; those that are
+    ordinary words, too, only next to another name of the text.  A number is a card's if its prefix and its check
+    digit are.
 
     Texts without personal data, empty ones and nulls stay as they are.  Rows with null or repeated
     ids are handled like others.  A column ``n_replaced`` of the input is overwritten.
@@ -77,7 +87,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     rewritten = F.when(known.isNotNull(), text).otherwise(F.col(text_col)).alias(text_col)
     return joined.select(
         *[rewritten if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"],
-        F.when(known.isNotNull(), F.size(found) + F.when(named.isNotNull(), F.size(untitled)).otherwise(0)).otherwise(0).alias("n_replaced"),
+        F.when(known.isNotNull(), F.size(F.filter(found, _is_personal)) + F.when(named.isNotNull(), F.size(untitled)).otherwise(0)).otherwise(0).alias("n_replaced"),
     )
 
 
@@ -126,7 +136,11 @@ def _names_pattern(known: Column) -> Column:
     """Pattern of the names among the entities of a text, longer ones first; null if there are none."""
     names = F.filter(F.map_keys(known), lambda k: k.rlike(r"^(?:surname|given name, \w+):[^.]{2,}$"))
     names = F.sort_array(F.transform(names, lambda k: F.substring_index(k, ":", -1)), asc=False)
-    pattern = F.concat(F.lit(rf"(?<!{_LETTER})(?=\p{{Lu}})(?iu:"), F.array_join(names, "|"), F.lit(rf")(?!{_LETTER})"))
+    clear = F.array_except(names, F.split(F.lit(_WORDS_TOO), " "))
+    every, never = F.array_join(names, "|"), F.lit("(?!)")
+    alone = F.when(F.size(clear) > 0, F.array_join(clear, "|")).otherwise(never)
+    beside = F.concat(F.lit("(?:"), every, F.lit(")(?= (?:"), every, F.lit(f")(?!{_LETTER}))|(?<=(?:"), every, F.lit(") )(?:"), every, F.lit(")"))
+    pattern = F.concat(F.lit(rf"(?<!{_LETTER})(?=\p{{Lu}})(?iu:"), alone, F.lit("|"), beside, F.lit(rf")(?!{_LETTER})"))
     return F.when(F.size(names) > 0, pattern)
 
 
@@ -144,7 +158,14 @@ def _without_names(part: Column, named: Column, known: Column) -> Column:
 def _entities(match: Column) -> Column:
     kind = _kind(match)
     one = F.array(F.struct(kind.alias("kind"), _plain(kind, _body(match)).alias("value")))
-    return F.when(_is(match, "name"), F.filter(_name_parts(match), lambda p: p["kind"].isNotNull())).otherwise(one)
+    names = F.filter(_name_parts(match), lambda p: p["kind"].isNotNull())
+    return F.when(_is(match, "name"), names).when(_is_personal(match), one).otherwise(F.slice(one, 1, 0))
+
+
+def _is_personal(match: Column) -> Column:
+    """False for long numbers that can't be a card's, such as times in milliseconds."""
+    digits = F.regexp_replace(match, r"\D", "")
+    return (_kind(match) != "card") | (digits.rlike(_CARD_PREFIX) & F.call_function("luhn_check", digits))
 
 
 def _entry(kind: Column, value: Column) -> Column:
@@ -172,7 +193,7 @@ def _rewritten(match: Column, known: Column) -> Column:
         .when(F.length(p["value"]) == 1, F.substr(name(p), F.lit(1), F.lit(1)))
         .otherwise(name(p)),
     )
-    return F.concat(_kept(match), F.when(_is(match, "name"), F.array_join(names, " ")).otherwise(plain))
+    return F.coalesce(F.concat(_kept(match), F.when(_is(match, "name"), F.array_join(names, " ")).otherwise(plain)), match)
 
 
 def _surrogates(entities: DataFrame, key: str) -> DataFrame:
