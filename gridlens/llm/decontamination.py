@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.shared import stored
 from gridlens.llm.words import WordHashes, shingle_hashes, words_of
 
-#: Words in a seed.
-SEED_WORDS = 3
+#: Words in a seed, and different items that may share one.
+SEED_WORDS, FEW_ITEMS = 3, 3
 #: Bits of the filter that spares most words of the corpus the join with the seeds.
 FILTER_BITS = 24
 
@@ -31,8 +31,10 @@ def benchmark_leaks(
     Returns one row per document and item: the ids, ``score`` (1 for a full copy) and
     ``matched_words`` of the best passage.
 
-    Every n-gram of an item is a seed, so an edited copy is found by any ``SEED_WORDS`` words in a row
-    that it keeps, whatever other documents hold.  Seeds join the documents' n-grams; around each hit,
+    The seeds of an item are its rare n-grams: those that at most ``FEW_ITEMS`` different items hold, or twice as
+    many as its rarest one if that is more.  An edited copy is found by any ``SEED_WORDS`` words of these in a row
+    that it keeps, whatever other documents hold, while a phrase that many items and documents share makes
+    no pairs.  Seeds join the documents' n-grams; around each hit,
     a passage as long as the longest item on either side is aligned with the item (Smith-Waterman over
     words: 2 for a match, -1 for a changed, added or missing word).  The score is the best alignment's
     share of a perfect one.  Passages with too few of the item's words to reach ``min_score`` are spared
@@ -45,7 +47,7 @@ def benchmark_leaks(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col("text").cast("binary").alias("text"))
     seeds = items.mapInArrow(_item_grams, f"item {item_kind}, words binary, gram bigint").distinct()
-    seeds = stored(seeds, "seeds")
+    seeds = stored(_rare(seeds), "seeds")
     longest = seeds.agg(F.max(F.length("words"))).first()[0] or 0
     wanted = docs.sparkSession.sparkContext.broadcast(_filter(seeds))
     passages = docs.mapInArrow(
@@ -62,6 +64,13 @@ def benchmark_leaks(
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "b.score", "b.matched_words")
 
 
+def _rare(grams: DataFrame) -> DataFrame:
+    """The n-grams of each item that few different items hold; equal items count once."""
+    held = grams.select("words", "gram").distinct().groupBy("gram").agg(F.count("*").alias("held"))
+    placed = grams.join(held, "gram").withColumn("least", F.min("held").over(Window.partitionBy("words")))
+    return placed.where(F.col("held") <= F.greatest(F.lit(FEW_ITEMS), 2 * F.col("least"))).select(grams.columns)
+
+
 def _item_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:

@@ -210,6 +210,24 @@ def test_leaks_beside_exact_copies(spark):
     assert all(r["score"] == 1 if r["doc_id"] < 12 else 0.5 < r["score"] < 1 for r in found)
 
 
+def test_phrase_of_all_items_makes_no_pairs(spark, monkeypatch):
+    phrase = "which of the following answers is right"
+    items = [f"{phrase} {prose(300 + i, 12, 'abcdefghijklmnopqrstuvwxyz')}" for i in range(40)]
+    texts = [f"{prose(i, 30)} {phrase} {prose(i + 1, 30)}" for i in range(60)] + [items[3], phrase]
+    benchmark = spark.createDataFrame([*enumerate([*items, phrase])], "item_id bigint, text string")
+    pairs = spark.sparkContext.accumulator(0)
+    aligned = decontamination._aligned
+
+    def counted(batches, least):
+        for batch in aligned((pairs.add(b.num_rows) or b for b in batches), least):
+            yield batch
+
+    monkeypatch.setattr(decontamination, "_aligned", counted)
+    found = decontamination.benchmark_leaks(table(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(60, 3), *((i, 40) for i in range(62))}
+    assert pairs.value < 200
+
+
 def test_local_alignment():
     assert decontamination.local_alignment(np.array([9, 1, 2, 3, 9, 4]), np.array([1, 2, 3, 4])) == 7
     assert decontamination.local_alignment(np.array([5]), np.array([1])) == 0
@@ -240,6 +258,16 @@ def test_surrogates(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_text_without_personal_data_stays(spark):
+    texts = ["Mr. Will Brown left. Will it rain? Brown bears sleep. Will Brown came back.", "At 1735689600123 ms, order 9807915762804490.",
+             "Mrs. Rose May sings. In May every Rose blooms."]
+    new = {r["doc_id"]: (r["text"], r["n_replaced"]) for r in replace_personal_data(table(spark, texts), "key").collect()}
+    a = re.fullmatch(r"Mr\. (\w+) (\w+) left\. Will it rain\? Brown bears sleep\. (\w+) (\w+) came back\.", new[0][0])
+    assert a[1] == a[3] != "Will" and a[2] == a[4] != "Brown" and new[0][1] == 3
+    assert new[1] == (texts[1], 0)
+    assert new[2][0].endswith(" sings. In May every Rose blooms.") and "Rose May" not in new[2][0]
+
+
 def test_surrogates_of_long_names_and_later_mentions(spark):
     texts = [
         "Mr. John Ronald Smith came. Later Smith said that SMITH's son John left; smithy.", "Prof. Dr. Müller and Frau Dr. Eva von der Linden-Koch",
