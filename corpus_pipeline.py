@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.bpe import encode
 from gridlens.llm.decontamination import benchmark_leaks
+from gridlens.llm.jobs import surrogate_key
 from gridlens.llm.language_id import identify_language, train_language_filters
 from gridlens.llm.near_duplicates import near_duplicates
 from gridlens.llm.shared import stored
@@ -48,8 +49,8 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pseudonymised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets; ``SURROGATE_KEY`` in the environment keys the surrogates."""
-    replaced = replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "change me"))
+    """Replace personal data and secrets; see :func:`~gridlens.llm.jobs.surrogate_key` for the key."""
+    replaced = replace_personal_data(docs, surrogate_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
