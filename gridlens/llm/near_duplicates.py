@@ -15,8 +15,10 @@ from gridlens.llm.graph import components
 from gridlens.llm.shared import stored
 from gridlens.llm.words import WordHashes, mixed, shingle_hashes, words_of
 
-#: MinHash values per text, bits of its odd sketch, and members that one task compares at once.
-HASHES, SKETCH_BITS, BLOCK = 252, 1024, 1000
+#: MinHash values per text, bits of its odd sketch, and members and shingles in a block that a task compares.
+HASHES, SKETCH_BITS, BLOCK, BLOCK_SHINGLES = 252, 1024, 1000, 4_000_000
+#: Blocks of 64 bits in the filter that spares most texts the way to their groups.
+FILTER_BLOCKS = 1 << 18
 #: Accepted chance that no band of a pair at the threshold agrees.
 MISSED = 3e-6
 
@@ -55,7 +57,8 @@ def near_duplicates(
         signed.where("n_shingles > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("rep")), "classes"
     )
     groups = _groups(signed, classes)
-    sets = _sets(docs, groups, shingle)
+    sizes = signed.select(F.col("id").alias("rep"), "n_shingles").dropDuplicates(["rep"])
+    sets = _sets(docs, stored(groups.join(sizes, "rep"), "groups"), shingle)
     links = _links(spark, sets, similarity)
     joined = components(links).select(F.col("node").alias("rep"), "component")
     classes = classes.join(joined, "rep", "left").select("digest", F.coalesce("component", "rep").alias("component"))
@@ -138,13 +141,28 @@ def _sets(docs: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
                 ["rep", "group", "blocks", "items"],
             )
 
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = groups.groupBy("group").agg(blocks.alias("blocks"))
     kind = docs.schema["id"].dataType.simpleString()
-    texts = docs.withColumnRenamed("id", "rep").join(groups.join(sizes, "group"), "rep")
+    texts = _likely(docs.withColumnRenamed("id", "rep"), groups).join(groups.select("rep", "group").join(sizes, "group"), "rep")
     sets = texts.mapInArrow(read, f"rep {kind}, `group` {kind}, blocks int, items binary")
     return stored(sets.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int")), "sets")
 
 
+def _likely(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents whose ``rep`` may occur in ``groups``, by a Bloom filter.
+
+    The filter is a table of at most ``FILTER_BLOCKS`` rows, whatever the number of groups, so it can be broadcast.
+    """
+    hashed = F.xxhash64("rep")
+    block = F.pmod(hashed, F.lit(FILTER_BLOCKS)).cast("int").alias("place")
+    bit = lambda shift: F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+    bits = F.expr("shiftleft(1L, one) | shiftleft(1L, two)")
+    held = groups.select(block, bit(40).alias("one"), bit(50).alias("two")).groupBy("place").agg(F.bit_or(bits).alias("held"))
+    asked = docs.withColumn("place", block).withColumn("one", bit(40)).withColumn("two", bit(50)).withColumn("bits", bits)
+    return asked.join(F.broadcast(held), "place").where(F.col("held").bitwiseAND(F.col("bits")) == F.col("bits")).select(docs.columns)
+
+
 def _links(spark: SparkSession, sets: DataFrame, similarity: float) -> DataFrame:
     """Enough of the links of every group to connect whatever its links connect."""
     first = _compared(sets.where("block = 0"), sets, similarity)
