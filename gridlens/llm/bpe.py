@@ -10,16 +10,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from gridlens.llm.shared import stored
+
 #: A space that isn't alone between two other characters.
 _SPACES = re.compile(r"\s | \s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_WHITE = re.compile("[ \t-\r]+")
 #: Stands between words that are encoded together.
 _MARK = "\x01"
+#: Words in the table that every task gets, and bytes of the longest one.
+FREQUENT_WORDS, LONGEST_WORD = 1_000_000, 64
 
 
 @lru_cache(2)
@@ -33,32 +38,32 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class WordTable:
-    """Token ids of distinct words, as bytes of unsigned 32-bit integers; starts anew beyond ``most`` words.
+    """Token ids of words: those of a table of frequent words, and of others as texts bring them.
 
     Each word has ``before`` in front: a space, or nothing for tokenizers that drop white space.
     """
 
-    def __init__(self, tokenizer: Tokenizer, before: str = "", most: int = 600_000):
-        self.tokenizer, self.before, self.most = tokenizer, before, most
-        self.ids: dict[str, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, before: str = "", frequent: pa.Table | None = None):
+        self.tokenizer, self.before = tokenizer, before
         pieces = {i: piece for piece, i in tokenizer.get_vocab().items()}
         #: Which ids hold a space in front, written as Ġ in byte-level vocabularies.
         self.spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces, default=-1) + 1)])
         self.mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+        frequent = frequent if frequent is not None else pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self.words = frequent["word"].combine_chunks()
+        self.ids, self.sizes = _laid_out(frequent["ids"].to_pylist())
 
-    def add(self, words: set[str]) -> None:
-        """Encode those words that are new."""
-        new = words.difference(self.ids)
-        if len(self.ids) + len(new) > self.most:
-            self.ids.clear()
-            new = words
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as bytes of unsigned 32-bit integers."""
+        found: dict[str, bytes] = {}
         if self.before or len(self.mark) == 1:
             apart = " " if self.before else _MARK
-            plain = [w for w in new if w and apart not in w]
-            self.ids.update(zip(plain, self._together(plain), strict=True))
-            new = [w for w in new if w not in self.ids]
-        found = self.tokenizer.encode_batch_fast([self.before + w for w in new], add_special_tokens=False)
-        self.ids.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(new, found, strict=True))
+            plain = [w for w in words if w and apart not in w]
+            found.update(zip(plain, self._together(plain), strict=True))
+        others = [w for w in words if w not in found]
+        coded = self.tokenizer.encode_batch_fast([self.before + w for w in others], add_special_tokens=False)
+        found.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(others, coded, strict=True))
+        return [found[w] for w in words]
 
     def _together(self, words: list[str]) -> list[bytes]:
         """Ids of each word, from texts of many words: a piece with a space starts a word, or a mark ends it."""
@@ -75,19 +80,47 @@ class WordTable:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
-    def joined(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text's words in their order."""
-        self.add(set(chain.from_iterable(texts)))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
-
-
-@lru_cache(2)
-def word_table(path: str, before: str = "") -> WordTable:
-    """The word table of a tokenizer file, kept for the worker's next task."""
-    return WordTable(load_tokenizer(path), before)
-
-
-def text_groups(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, laid end to end, and where each text's ids end."""
+        if not texts:
+            return np.array([], np.uint32), np.array([], np.int64)
+        lists = split_words(texts, self.before)
+        coded, bounds = lists.values.dictionary_encode(), lists.offsets.to_numpy()
+        at = pc.index_in(coded.dictionary, value_set=self.words)
+        new = coded.dictionary.filter(at.is_null()).to_pylist()
+        ids, sizes = _laid_out(self.encode_words(new))
+        parts, sizes = [self.ids, ids], np.concatenate([self.sizes, sizes])
+        place = at.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        place = place[coded.indices.to_numpy()]
+        if self.before:  # nothing stands in front of a text's first word
+            first = self.tokenizer.encode_batch_fast(lists.values.take(lists.offsets[:-1]).to_pylist(), add_special_tokens=False)
+            place[bounds[:-1]] = len(sizes) + np.arange(len(texts))
+            ids, own = _laid_out([np.array(x.ids, np.uint32).tobytes() for x in first])
+            parts, sizes = [*parts, ids], np.concatenate([sizes, own])
+        starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        ends = np.cumsum(sizes)
+        return np.concatenate(parts)[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])], ends[bounds[1:] - 1]
+
+
+def _laid_out(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, end to end, and the number of each word's ids."""
+    return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+
+
+def split_words(texts: list[str], before: str = "") -> pa.ListArray:
+    """Words of each text: split at ASCII white space or, if ``before`` is a space, at spaces that stand alone."""
+    if not before:
+        return pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    odd = np.array([bool(_SPACES.search(x)) for x in texts], bool)
+    plain = pc.split_pattern(pa.array([x for x, o in zip(texts, odd, strict=True) if not o], pa.string()), " ")
+    if not odd.any():
+        return plain
+    others = pa.array([_LONE_SPACE.split(x) for x, o in zip(texts, odd, strict=True) if o], plain.type)
+    return pa.concat_arrays([plain, others]).take(pa.array(np.argsort(np.argsort(odd, kind="stable"), kind="stable")))
+
+
+def text_groups(column: pa.Array, most: int = 1 << 23) -> Iterator[list[str]]:
     """The texts of a column (null: empty), in groups that end with the text that reaches ``most`` characters."""
     group, size = [], 0
     for value in column:
@@ -99,32 +132,57 @@ def text_groups(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
     yield group
 
 
-def spaced_ids(texts: list[str], table: WordTable) -> list[bytes]:
-    """Ids of each text for tokenizers that join a single space to the word behind it (``table.before`` is a space)."""
-    words = [_LONE_SPACE.split(x) if _SPACES.search(x) else x.split(" ") for x in texts]
-    first = table.tokenizer.encode_batch_fast([w[0] for w in words], add_special_tokens=False)
-    others = table.joined([w[1:] for w in words])
-    return [np.array(x.ids, np.uint32).tobytes() + y for x, y in zip(first, others, strict=True)]
+def frequent_words(texts: DataFrame, tokenizer: str, before: str = "", most: int = FREQUENT_WORDS) -> pa.Table:
+    """The most frequent words of a column of texts, at most ``most``, with their token ids.
+
+    Words are counted over all texts and each is encoded once, by whichever task holds it.  Those that occur once
+    in some megabytes of text, or are longer than ``LONGEST_WORD`` bytes, don't count there, so the table
+    has a fixed largest size and can be sent to every task.
+    """
+    column = texts.columns[0]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in filter(None, text_groups(batch.column(column))):
+                coded = split_words(group, before).values.dictionary_encode()
+                n = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+                kept = pa.array((n > 1) & (pc.binary_length(coded.dictionary).to_numpy() <= LONGEST_WORD))
+                yield pa.RecordBatch.from_arrays([coded.dictionary.filter(kept), pa.array(n).filter(kept)], ["word", "n"])
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(load_tokenizer(tokenizer), before)
+        for batch in batches:
+            ids = table.encode_words(batch.column("word").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
+
+    words = stored(texts.mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    sizes = Window.orderBy(F.desc("n"))  # one row per frequency
+    enough = words.groupBy("n").count().withColumn("words", F.sum("count").over(sizes)).where(F.col("words") <= most)
+    least = enough.agg(F.min("n")).first()[0]
+    return words.where(F.col("n") >= F.lit(least)).select("word").mapInArrow(coded, "word string, ids binary").toArrow()
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Replace whole texts by their token ids (``ids_col``, array of int), for tokenizers that drop white space.
 
-    Each task splits its texts at ASCII white space and keeps a table of the distinct words.  A
-    word is encoded when the table first meets it; the ids then join the words by position.
-    ``tokenizer`` is the path of a JSON definition.  No special tokens are added.  Null and empty
-    texts give no ids.  Other columns are kept; a column ``ids_col`` of the input is overwritten.
+    Texts are split at ASCII white space.  The corpus's frequent words are encoded once, see
+    :func:`frequent_words`, and their ids join the words of each text by position; other words are encoded
+    with the texts that hold them.  ``docs`` is read twice.  ``tokenizer`` is the path of a JSON definition.  No
+    special tokens are added.  Null and empty texts give no ids, repeated rows equal ones.  Other columns
+    are kept; a column ``ids_col`` of the input is overwritten.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs.select(text_col), tokenizer))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(tokenizer)
+        table = WordTable(load_tokenizer(tokenizer), frequent=shared.value)
         for batch in batches:
-            groups = text_groups(batch.column(text_col))
-            found = [ids for texts in groups for ids in table.joined([_WHITE.split(x) for x in texts])]
-            ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            others = [c for c in batch.schema.names if c != text_col]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, others), ids], [*others, ids_col])
+            others, done = [c for c in batch.schema.names if c != text_col], 0
+            for texts in text_groups(batch.column(text_col)):
+                found, ends = table.encode(texts)
+                ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(found.view(np.int32)))
+                rows = batch.slice(done, len(texts))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([*map(rows.column, others), ids], [*others, ids_col])
 
     rows = docs.drop(ids_col) if ids_col != text_col else docs
     schema = StructType([*rows.drop(text_col).schema, StructField(ids_col, ArrayType(IntegerType()))])

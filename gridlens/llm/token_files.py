@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.bpe import load_tokenizer, spaced_ids, text_groups, word_table
+from gridlens.llm.bpe import WordTable, frequent_words, load_tokenizer, text_groups
 from gridlens.llm.shared import filesystem, new_folder, one_per_task, stored
 
 #: Ids after which a block ends, with the document that reaches it.
@@ -53,14 +53,15 @@ def write_token_files(
     """Encode whole texts and write them in ascending order of their ids, in a new shared folder.
 
     Returns the list of files: ``part`` (their order), ``file`` and ``n_ids``.  ``end_id`` ends each
-    document.  Texts are encoded once; their ids are kept in the shared folder, in two bytes each if
+    document.  Texts are read once for their frequent words and encoded once; their ids are kept in the shared folder, in two bytes each if
     the vocabulary allows, while their frequencies are counted.  Null and empty texts hold the end alone.  Ids of documents are
     integers and may repeat; null comes first.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     highest = max(end_id, *load_tokenizer(tokenizer).get_vocab().values())
     width = "<u2" if highest < 1 << 16 else "<u4"
-    coded = docs.mapInArrow(lambda b: _encoded(b, tokenizer, end_id, width), "id bigint, ids binary")
+    words = docs.sparkSession.sparkContext.broadcast(frequent_words(docs.select("text"), tokenizer, " "))
+    coded = docs.mapInArrow(lambda b: _encoded(b, tokenizer, words.value, end_id, width), "id bigint, ids binary")
     coded = stored(coded, "token-ids", compression="zstd")
     used = coded.select("ids").mapInArrow(lambda b: _usage(b, highest, width), "token int, n bigint")
     used = used.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").toPandas()  # one row per token
@@ -96,12 +97,17 @@ def read_documents(file: str) -> Iterator[tuple[int | None, np.ndarray]]:
                 yield None if key == _NO_KEY else key, part
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
-    table, end = word_table(tokenizer, " "), np.uint32(end_id).tobytes()
+def _encoded(
+    batches: Iterator[pa.RecordBatch], tokenizer: str, words: pa.Table, end_id: int, width: str
+) -> Iterator[pa.RecordBatch]:
+    table, end = WordTable(load_tokenizer(tokenizer), " ", words), np.array([end_id], width).tobytes()
     for batch in batches:
-        found = [ids + end for texts in text_groups(batch.column("text")) for ids in spaced_ids(texts, table)]
-        ids = pa.array([np.frombuffer(x, np.uint32).astype(width).tobytes() for x in found], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
+        found: list[bytes] = []
+        for texts in text_groups(batch.column("text")):
+            ids, ends = table.encode(texts)
+            ids = ids.astype(width)
+            found += [ids[a:b].tobytes() + end for a, b in zip([0, *ends[:-1]], ends, strict=True)] if texts else []
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "ids"])
 
 
 def _usage(batches: Iterator[pa.RecordBatch], highest: int, width: str) -> Iterator[pa.RecordBatch]:

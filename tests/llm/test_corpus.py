@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,6 +85,21 @@ def test_encoding_and_decoding(spark, texts):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize(("name", "before"), [("word_bpe_49k.json", ""), ("byte_bpe_50k.json", " ")])
+def test_encoding_by_words_equals_encoding_whole_texts(name, before):
+    chance = random.Random(3)
+    bits = [" ", " ", "  ", "\n", "\t ", "\x0b", "\xa0", "\x01", "\x1c", "Ġ", "it's", "The", "é", "e\u0301", "12", "...", "<|endoftext|>", "日本", "🙂", "\u2028", "a b"]
+    odd = ["".join(chance.choices(bits, k=chance.randint(0, 30))) for _ in range(1500)]
+    library = Tokenizer.from_file(os.path.join(FOLDER, name))
+    plain = bpe.WordTable(library, before)
+    known = ["The", "it's", "12", "é", "..."]
+    frequent = pa.table({"word": pa.array(known), "ids": pa.array(plain.encode_words(known), pa.binary())})
+    for words in (plain, bpe.WordTable(library, before, frequent)):
+        ids, ends = words.encode(odd)
+        wanted = [x.ids for x in library.encode_batch(odd, add_special_tokens=False)]
+        assert [x.tolist() for x in np.split(ids, ends[:-1])] == wanted
+
+
 def test_token_files(spark, texts, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 100)
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
