@@ -18,8 +18,7 @@ from tokenizers import Tokenizer
 
 from gridlens.llm.shared import stored
 
-#: A space that isn't alone between two other characters.
-_SPACES = re.compile(r"\s | \s")
+#: A space that is alone between two other characters.
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Stands between words that are encoded together.
 _MARK = "\x01"
@@ -112,12 +111,15 @@ def split_words(texts: list[str], before: str = "") -> pa.ListArray:
     """Words of each text: split at ASCII white space or, if ``before`` is a space, at spaces that stand alone."""
     if not before:
         return pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-    odd = np.array([bool(_SPACES.search(x)) for x in texts], bool)
-    plain = pc.split_pattern(pa.array([x for x, o in zip(texts, odd, strict=True) if not o], pa.string()), " ")
-    if not odd.any():
-        return plain
-    others = pa.array([_LONE_SPACE.split(x) for x, o in zip(texts, odd, strict=True) if o], plain.type)
-    return pa.concat_arrays([plain, others]).take(pa.array(np.argsort(np.argsort(odd, kind="stable"), kind="stable")))
+    lists = pc.split_pattern(pa.array(texts, pa.string()), " ")
+    sizes = pc.binary_length(pc.utf8_trim_whitespace(lists.values)).to_numpy()
+    beside = np.flatnonzero((sizes == 0) | (sizes < pc.binary_length(lists.values).to_numpy()))
+    odd = np.unique(np.searchsorted(lists.offsets.to_numpy(), beside, "right") - 1)  # texts with a space beside another
+    if not len(odd):
+        return lists
+    order = np.arange(len(texts))
+    order[odd] = len(texts) + np.arange(len(odd))
+    return pa.concat_arrays([lists, pa.array([_LONE_SPACE.split(texts[i]) for i in odd], lists.type)]).take(pa.array(order))
 
 
 def text_groups(column: pa.Array, most: int = 1 << 23) -> Iterator[list[str]]:
