@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.license_templates import NAMES, NOTICES, OTHERS, REFERENCES
+from gridlens.llm.license_templates import NAMES, NOTICES, OTHER_NAMES, OTHERS, REFERENCES
 
-#: Documents whose paragraphs teach the classifier what isn't a licence, and paragraphs taken at most.
-SAMPLE_DOCUMENTS, SAMPLE_PARAGRAPHS = 300, 3000
+#: Distinct documents whose lines teach the classifier what isn't a licence, lines taken at most, and characters of each.
+SAMPLE_DOCUMENTS, SAMPLE_LINES, SAMPLE_CHARACTERS = 300, 3000, 2000
 UNKNOWN = "unknown"
 #: Share of n-grams that a notice has in common with a template.
 MIN_SIMILARITY = 0.5
@@ -31,41 +31,67 @@ class LicenseModel:
     places: dict[tuple[bytes, ...], int]
     weights: np.ndarray
     templates: dict[str, list[set[tuple[bytes, ...]]]]
+    #: Phrases of each family that no other licence's wording has.
+    own: dict[str, set[tuple[bytes, ...]]]
 
 
-def paragraphs(text: str | None) -> list[list[bytes]]:
+def lines_of(text: str | None) -> list[list[bytes]]:
     """Words of each line, without case and punctuation."""
     return [line.split() for line in (text or "").encode().lower().translate(_PLAIN).split(b"\n")]
 
 
+def paragraphs(text: str | None) -> Iterator[tuple[int, list[list[bytes]]]]:
+    """First line number and lines of each paragraph.
+
+    A line goes on in the next one if that one's first word wouldn't have fitted within the longest line around,
+    as in text wrapped at some column.  Lines without words, such as those of a comment sign alone, end a paragraph.
+    """
+    lines = lines_of(text)
+    widths = [sum(map(len, words)) + len(words) for words in lines]
+    start = 0
+    while start < len(lines):
+        if not lines[start]:
+            start += 1
+            continue
+        stop = start
+        while stop < len(lines) and lines[stop]:
+            stop += 1
+        longest, first = max(widths[start:stop]), start
+        for i in range(start + 1, stop + 1):
+            # Punctuation is gone, so that a wrapped line may seem a little shorter than it was.
+            if i == stop or widths[i - 1] + len(lines[i][0]) < 0.85 * longest:
+                yield first, lines[first:i]
+                first = i
+        start = stop
+
+
 def _grams(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {*zip(words), *zip(words, words[1:]), *zip(words, words[1:], words[2:])}
 
 
-_PLAIN_NAMES = [b" ".join(paragraphs(name)[0]) for names in NAMES.values() for name in names]
+_PLAIN_NAMES = [b" ".join(lines_of(name)[0]) for names in NAMES.values() for name in names]
 #: N-grams that say nothing of a licence: those of sentences around names and of other legal sentences.
-_EVERYDAY = set().union(*(_grams(paragraphs(x.format(""))[0]) for x in REFERENCES + OTHERS))
+_EVERYDAY = set().union(*(_grams(lines_of(x.format(""))[0]) for x in REFERENCES + OTHERS))
 
 
 def train_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel:
     """Fit a logistic regression over word n-grams of templates, altered copies of them, and ordinary paragraphs.
 
-    The latter are a bounded sample: up to ``SAMPLE_PARAGRAPHS`` lines of the ``SAMPLE_DOCUMENTS`` texts with the
-    smallest hashes.  Sampled lines that match a template are notices: they neither count when the words that only
+    The latter are a bounded sample: up to ``SAMPLE_LINES`` lines, cut at ``SAMPLE_CHARACTERS``, from anywhere in
+    ``SAMPLE_DOCUMENTS`` distinct texts.  Licences of other families teach the unknown class too.  Without documents, these and
+    other legal sentences are all it learns from.  Sampled lines that match a template are notices: they neither count when the words that only
     notices know are told from common ones, nor serve as ordinary paragraphs, so a notice in most documents is
     found like a rare one.  Other lines with such a word are left out too, as they may be notices.  A quarter of the examples isn't fitted but sets the temperature at which
     probabilities, that of the unknown class included, are right.
     """
-    texts = docs.select(F.substring(text_col, 1, 20_000).alias("text")).dropna()
-    sample = texts.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).toPandas()["text"]
-    ordinary = [words for text in sample for words in paragraphs(text) if words][:SAMPLE_PARAGRAPHS]
+    ordinary = [words for line in _sampled_lines(docs, text_col) for words in lines_of(line) if words]
     chance = random.Random(7)
     examples: list[tuple[str, list[bytes]]] = []
     templates: dict[str, list[set[tuple[bytes, ...]]]] = {}
     for family, names in NAMES.items():
         wordings = [r.format(name) for name in names for r in REFERENCES] + NOTICES.get(family, [])
-        templates[family] = [_grams(paragraphs(x)[0]) for x in wordings]
-        examples += [(family, _altered(paragraphs(x)[0], chance)) for x in wordings for _ in range(6)]
+        templates[family] = [_grams(lines_of(x)[0]) for x in wordings]
+        examples += [(family, _altered(lines_of(x)[0], chance)) for x in wordings for _ in range(6)]
     ordinary = [words for words in ordinary if not _matches_template(words, templates)]
     known = {w for _, words in examples for w in words}
     counts = {w: 0 for w in known}
@@ -73,12 +99,13 @@ def train_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel
         for w in known.intersection(words):
             counts[w] += 1
     telling = frozenset(w for w, n in counts.items() if 100 * n <= len(ordinary))
-    examples += [(UNKNOWN, paragraphs(x)[0]) for x in OTHERS for _ in range(6)]
+    others = OTHERS + [r.format(name) for name in OTHER_NAMES for r in REFERENCES]
+    examples += [(UNKNOWN, _altered(lines_of(x)[0], chance)) for x in others for _ in range(6)]
     examples += [(UNKNOWN, words) for words in ordinary if telling.isdisjoint(words)]
     chance.shuffle(examples)
     families = [UNKNOWN, *NAMES]
     grams = sorted({g for f, words in examples if f != UNKNOWN for g in _grams(words) if not telling.isdisjoint(g)})
-    model = LicenseModel(families, telling, {g: i for i, g in enumerate(grams)}, np.zeros((len(grams) + 1, len(families))), templates)
+    model = LicenseModel(families, telling, {g: i for i, g in enumerate(grams)}, np.zeros((len(grams) + 1, len(families))), templates, _own_phrases(templates))
     features = np.stack([_features(words, model) for _, words in examples])
     labels = np.array([families.index(f) for f, _ in examples])
     fitted = np.arange(len(labels)) % 4 > 0
@@ -89,6 +116,17 @@ def train_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel
     return model
 
 
+def _sampled_lines(docs: DataFrame, text_col: str) -> list[str]:
+    """Lines of the texts with the smallest hashes; only hashes are compared to choose them, and copies count once."""
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).where("length(text) > 0")
+    share = min(1.0, 20 * SAMPLE_DOCUMENTS / max(docs.count(), 1))  # enough to choose from, even among copies
+    few = texts.where(F.col("hash") <= int((share - 0.5) * (2**64 - 2**12)))
+    last = few.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).agg(F.max("hash")).first()[0]
+    chosen = few.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"))
+    lines = chosen.select(F.explode(F.split("text", "\n")).alias("line")).select(F.substring("line", 1, SAMPLE_CHARACTERS).alias("line"))
+    return [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(SAMPLE_LINES).collect()]
+
+
 def _matches_template(words: list[bytes], templates: dict[str, list[set[tuple[bytes, ...]]]]) -> bool:
     """Whether a line holds the name of a licence, or resembles a notice in more than everyday phrases."""
     line = b" %b " % b" ".join(words)
@@ -106,6 +144,16 @@ def _similarity(a: set[tuple[bytes, ...]], b: set[tuple[bytes, ...]]) -> float:
     return len(a & b) / min(len(a), len(b))
 
 
+def _phrases(grams: set[tuple[bytes, ...]]) -> set[tuple[bytes, ...]]:
+    return {g for g in grams if len(g) > 1}
+
+
+def _own_phrases(templates: dict[str, list[set[tuple[bytes, ...]]]]) -> dict[str, set[tuple[bytes, ...]]]:
+    every = {family: _phrases(set().union(*wordings)) for family, wordings in templates.items()}
+    foreign = _EVERYDAY.union(*(_grams(lines_of(r.format(name))[0]) for name in OTHER_NAMES for r in REFERENCES))
+    return {f: own - foreign.union(*(x for g, x in every.items() if g != f)) for f, own in every.items()}
+
+
 def _altered(words: list[bytes], chance: random.Random) -> list[bytes]:
     """A copy with a few words missing or repeated."""
     return [w for w in words for _ in range(chance.choices((0, 1, 2), (4, 94, 2))[0])] or words
@@ -138,10 +186,12 @@ def _fit(features: np.ndarray, labels: np.ndarray, n: int, steps: int = 400, rat
 def scan_licenses(docs: DataFrame, model: LicenseModel, text_col: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Find licence notices: all columns of ``docs`` but the text, with an array ``licenses``.
 
-    Its elements are paragraph (line number from 0), family, probability and similarity.  Every line that
-    uses a word which only notices know is classified; others have no feature but the bias, which
-    means unknown.  The likeliest family counts if one of its templates shares at least
-    ``min_similarity`` of the n-grams of the shorter of both.  Null and empty texts have no licences.  A
+    Its elements are paragraph (number of its first line, from 0), family, probability and similarity.  Every paragraph that
+    uses a word which only notices know is classified; others have no feature but the bias, which means unknown.
+    Its lines are tried one by one first, as lists of notices have one on each, and the whole if none is a notice.
+    The likeliest family counts if the text has a phrase of that family alone, and one of the family's templates
+    shares at least ``min_similarity`` of the phrases of the shorter of both.  Null and empty texts have no
+    licences, an empty table gives an empty one, and repeated rows get equal results.  A
     column ``licenses`` of the input is overwritten.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -162,13 +212,23 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, text_col: str = "text",
 
 
 def _notices(text: str | None, model: LicenseModel, min_similarity: float) -> Iterator[dict]:
-    for i, words in enumerate(paragraphs(text)):
-        if model.telling.isdisjoint(words):
+    for first, lines in paragraphs(text):
+        if all(map(model.telling.isdisjoint, lines)):
             continue
-        chances = _softmax(_features(words, model) @ model.weights)
-        best = int(chances.argmax())
-        if model.families[best] != UNKNOWN:
-            own = _grams(words)
-            similar = max(_similarity(own, t) for t in model.templates[model.families[best]])
-            if similar >= min_similarity:
-                yield {"paragraph": i, "family": model.families[best], "probability": float(chances[best]), "similarity": similar}
+        found = [(i, _notice(words, model, min_similarity)) for i, words in enumerate(lines, first)]
+        if len(lines) > 1 and not any(notice for _, notice in found):
+            found = [(first, _notice([w for words in lines for w in words], model, min_similarity))]
+        yield from ({"paragraph": i, **notice} for i, notice in found if notice)
+
+
+def _notice(words: list[bytes], model: LicenseModel, min_similarity: float) -> dict | None:
+    """Family, probability and similarity of a notice; None for other text."""
+    if model.telling.isdisjoint(words):
+        return None
+    chances = _softmax(_features(words, model) @ model.weights)
+    best = int(chances.argmax())
+    family, phrases = model.families[best], _phrases(_grams(words))
+    if family == UNKNOWN or phrases.isdisjoint(model.own[family]):
+        return None
+    similar = max(_similarity(phrases, _phrases(t)) for t in model.templates[family])
+    return {"family": family, "probability": float(chances[best]), "similarity": similar} if similar >= min_similarity else None

@@ -9,12 +9,19 @@ NAMES = {
     "LGPL": ["GNU Lesser General Public License, version 2.1", "LGPL-3.0", "GNU LGPL"],
     "AGPL": ["GNU Affero General Public License, version 3", "AGPL-3.0"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
-    "CC-BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal public domain dedication"],
 }
 
+#: Licences of no family above; notices that name them are unknown.
+OTHER_NAMES = [
+    "Artistic License 2.0", "zlib License", "ISC License", "Boost Software License 1.0", "Academic Free License 3.0",
+    "European Union Public Licence 1.2", "Common Development and Distribution License 1.0", "Microsoft Public License",
+    "Python Software Foundation License, version 2", "SIL Open Font License 1.1", "Q Public License", "IBM Public License 1.0",
+]
+
 #: Sentences around those names.
 REFERENCES = [
     "Released under the {}.",
@@ -29,6 +36,9 @@ REFERENCES = [
 #: Paragraphs of the notices themselves.
 NOTICES = {
     "MIT": [
+        "MIT licensed.",
+        "Licensed under MIT.",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
@@ -38,6 +48,7 @@ NOTICES = {
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "BSD": [
+        "BSD licensed.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met: Redistributions of source code must retain the above copyright notice.",
     ],

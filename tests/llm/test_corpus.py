@@ -317,3 +317,31 @@ def test_licenses_in_a_footer_of_many_documents(spark, footer):
     docs = table(spark, texts)
     rows = license_scan.scan_licenses(docs, license_scan.train_license_model(docs)).collect()
     assert {r["doc_id"]: [x["family"] for x in r["licenses"]] for r in rows} == {i: [] if i % 3 else ["MIT"] for i in range(60)}
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at"""
+GPL = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+
+
+def test_wrapped_and_unknown_licenses(spark):
+    docs = table(spark, [prose(i, 300).replace(" a ", "\n") for i in range(30)])
+    known = {MIT: "MIT", BSD: "BSD", APACHE: "Apache-2.0", GPL: "GPL", "MIT licensed": "MIT", f"{prose(1, 90)}\n\n{MIT}\n\n{prose(2, 90)}": "MIT"}
+    unknown = ["Licensed under the Eclipse Public License 2.0", "Released under the Open Software License 3.0.", "The Public License Office is open."]
+    for sample in (docs, docs.limit(0)):
+        rows = license_scan.scan_licenses(table(spark, [*known, *unknown]).withColumn("licenses", F.lit(1)), license_scan.train_license_model(sample))
+        found = [{x["family"] for x in r["licenses"]} for r in rows.orderBy("doc_id").collect()]
+        assert found == [*({f} for f in known.values()), set(), set(), set()]
+    assert license_scan.scan_licenses(docs.limit(0), license_scan.train_license_model(docs)).count() == 0
