@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import pickle
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,10 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.shared import stored
+from gridlens.llm.shared import filesystem, new_folder, one_per_task, stored
 
-#: Vectors in a tree, entries in a page, and queries that one task takes through a tree.
-TREE_VECTORS, PAGE, QUERIES = 20_000, 128, 5_000
+#: Vectors in a tree, entries in a page, and the queries and trees of one task at most.
+TREE_VECTORS, PAGE, QUERIES, TREES = 20_000, 512, 5_000, 16
 
 
 @dataclass
@@ -41,26 +44,31 @@ def top_inner_products(
     rows without an id neither.  Vectors and queries must have one length.  Repeated ids count once.
 
     One more component gives all vectors the same length, so that the largest product is the smallest
-    distance.  Vectors are dealt by a hash of their id to trees of bounded size, each built and searched
-    in a task of its own for a block of queries; the best of all trees win.
+    distance.  Vectors are dealt by a hash of their id to trees of bounded size.  Each tree is built once and
+    kept as a file in the shared folder, and so is each block of queries; a task takes one block through several
+    trees, and what it has found in one lets it pass over more of the next.
     """
+    spark = vectors.sparkSession
     valid = f"{id_col} is not null and size({vector_col}) > 0 and not exists({vector_col}, x -> x is null)"
     columns = [F.col(id_col).alias("id"), F.col(vector_col).cast("array<bigint>").alias("vector")]
     vectors = stored(vectors.where(valid).select(columns).dropDuplicates(["id"]), "vectors")
-    queries = queries.where(valid).select(columns).dropDuplicates(["id"])
+    queries = stored(queries.where(valid).select(columns).dropDuplicates(["id"]), "queries")
     norm = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x * x)
     n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
-    trees, blocks = -(-n // TREE_VECTORS) or 1, -(-queries.count() // QUERIES) or 1
-    dealt = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    members = vectors.select(dealt(trees).alias("tree"), "id", "vector", F.lit(False).alias("asks"))
-    askers = queries.select(dealt(blocks).alias("block"), "id", "vector", F.lit(True).alias("asks"))
-    rows = members.withColumn("block", every(blocks)).unionByName(askers.withColumn("tree", every(trees)))
-    found = (
-        rows.repartition(trees * blocks, "tree", "block")
-        .groupBy("tree", "block")
-        .applyInPandas(lambda part: _searched(part, k, longest or 0), "query_id bigint, id bigint, score bigint")
+    trees = -(-n // TREE_VECTORS) or 1
+    runs = -(-trees // TREES)
+    # Few queries still give every core some.
+    blocks = max(-(-queries.count() // QUERIES), -(-2 * spark.sparkContext.defaultParallelism // runs))
+    planted = _files(vectors, trees, new_folder(spark, "trees"), lambda ids, exact: (_planted(exact, longest), exact, ids))
+    asked = _files(queries, blocks, new_folder(spark, "query-blocks"), lambda ids, exact: (ids, exact))
+    tasks = (
+        planted.groupBy(F.floor(F.col("part") / TREES).alias("run"))
+        .agg(F.sort_array(F.collect_list("file")).alias("trees"))  # at most TREES
+        .select("trees", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part"))
+        .join(asked, "part")
+        .select("trees", "file")
     )
+    found = one_per_task(tasks).mapInPandas(lambda b: _searched(b, k), "query_id bigint, id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(best))
@@ -69,18 +77,48 @@ def top_inner_products(
     )
 
 
-def _searched(part: pd.DataFrame, k: int, longest: int) -> pd.DataFrame:
-    own, asking = part[~part["asks"]].sort_values("id"), part[part["asks"]]
-    found: list[tuple[int, int, int]] = []
-    if len(own) and len(asking):
-        ids, exact = own["id"].to_numpy(), np.stack(own["vector"].to_list())
-        points = exact.astype(float)
-        points = np.column_stack([points, np.sqrt(np.maximum(longest - (points**2).sum(axis=1), 0))])
-        root = build(points, np.arange(len(points)), points.mean(axis=0))
-        for key, vector in zip(asking["id"].tolist(), asking["vector"], strict=True):
-            nearest = search(root, exact, ids, key, vector, k)
-            found += [(key, other, score) for score, other in nearest]
-    return pd.DataFrame(found, columns=["query_id", "id", "score"])
+def _files(rows: DataFrame, parts: int, folder: str, content: Callable[[np.ndarray, np.ndarray], tuple]) -> DataFrame:
+    """Deal ``rows`` to ``parts`` files, each with ``content`` of its ids and vectors, and list these.
+
+    A repeated task writes a file of its own, and only one is listed.
+    """
+
+    def write(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("id")
+        file = f"{folder}/{uuid.uuid4().hex}.pickle"
+        system, path = filesystem(file)
+        system.create_dir(path.rpartition("/")[0], recursive=True)
+        with system.open_output_stream(path) as out:
+            out.write(pickle.dumps(content(part["id"].to_numpy(), np.stack(part["vector"].to_list()))))
+        return pd.DataFrame({"part": part["part"].iloc[:1], "file": [file]})
+
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    return stored(dealt.repartition(parts, "part").groupBy("part").applyInPandas(write, "part int, file string"), "file-list")
+
+
+def _read(file: str) -> tuple:
+    system, path = filesystem(file)
+    with system.open_input_stream(path) as source:
+        return pickle.loads(source.read())
+
+
+def _planted(exact: np.ndarray, longest: int) -> Page:
+    points = exact.astype(float)
+    points = np.column_stack([points, np.sqrt(np.maximum(longest - (points**2).sum(axis=1), 0))])
+    return build(points, np.arange(len(points)), points.mean(axis=0))
+
+
+def _searched(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for trees, file in zip(batch["trees"], batch["file"], strict=True):
+            keys, asking = _read(file)
+            best: list[list[tuple[int, int]]] = [[] for _ in keys]
+            for tree in trees:
+                root, exact, ids = _read(tree)
+                for key, vector, found in zip(keys.tolist(), asking, best, strict=True):
+                    search(root, exact, ids, key, vector, k, found)
+            rows = [(key, -other, score) for key, found in zip(keys.tolist(), best, strict=True) for score, other in found]
+            yield pd.DataFrame(rows, columns=["query_id", "id", "score"])
 
 
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -105,33 +143,41 @@ def build(points: np.ndarray, rows: np.ndarray, centre: np.ndarray) -> Page:
     return Page(centres, _distances(centres, centre), radius, [build(points, g, c) for c, g in kept], rows[:0])
 
 
-def search(root: Page, exact: np.ndarray, ids: np.ndarray, key: int, vector: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """Best (score, id) pairs for one query, pages with the smallest possible distance first.
+def search(
+    root: Page, exact: np.ndarray, ids: np.ndarray, key: int, vector: np.ndarray, k: int, best: list[tuple[int, int]]
+) -> None:
+    """Bring ``best`` up to date with a tree, pages with the smallest possible distance first.
 
-    An entry's distance is computed only if the stored distances leave it a chance: by the triangle
-    inequality it is at least the difference between the query's and the entry's distance to the centre
-    of their page, less the entry's radius.
+    ``best`` is a heap of the query's ``k`` best (score, -id) so far, the worst first.  An entry's distance is
+    computed only if the stored distances leave it a chance: by the triangle inequality it is at least the
+    difference between the query's and the entry's distance to the centre of their page, less the entry's radius.
     """
     target = np.append(vector, 0).astype(float)
+    length = np.sqrt((root.centres[0] ** 2).sum())  # about that of all vectors
     slack = 1e-7 * (1 + np.sqrt(target @ target) + np.sqrt((root.centres**2).sum(axis=1).max()))
-    best: list[tuple[int, int]] = []  # a heap of (score, -id), the worst first
-    limit = np.inf
+
+    def farthest() -> float:
+        """Distance beyond which no vector is among the best."""
+        return np.sqrt(max(target @ target + length**2 - 2 * best[0][0], 0)) + slack if len(best) == k else np.inf
+
+    limit = farthest()
     # Distance to the mean is unknown for the root: no entry of it is passed over.
     pages: list[tuple[float, int, float | None, Page]] = [(0.0, 0, None, root)]
     order = 0
-    length = np.sqrt((root.centres[0] ** 2).sum())  # that of all vectors
     while pages and pages[0][0] <= limit:
         _, _, distance, page = heapq.heappop(pages)
         chance = np.arange(len(page.centres))
         if distance is not None:
             chance = chance[np.abs(distance - page.parent) - page.radius <= limit]
         if page.below is None:
-            scores = exact[page.rows[chance]] @ vector
-            for score, other in zip(scores.tolist(), ids[page.rows[chance]].tolist(), strict=True):
+            rows = page.rows[chance]
+            scores = exact[rows] @ vector
+            if len(best) == k:
+                rows, scores = rows[scores >= best[0][0]], scores[scores >= best[0][0]]
+            for score, other in zip(scores.tolist(), ids[rows].tolist(), strict=True):
                 if other != key and (len(best) < k or (score, -other) > best[0]):
                     (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (score, -other))
-            if len(best) == k:
-                limit = np.sqrt(max(target @ target + length**2 - 2 * best[0][0], 0)) + slack
+            limit = farthest()
             continue
         near = _distances(page.centres[chance], target)
         for i, away in zip(chance.tolist(), near.tolist(), strict=True):
@@ -139,5 +185,3 @@ def search(root: Page, exact: np.ndarray, ids: np.ndarray, key: int, vector: np.
             if least <= limit:
                 order += 1
                 heapq.heappush(pages, (least, order, away, page.below[i]))
-    return [(score, -other) for score, other in best]
-

@@ -138,7 +138,10 @@ def test_largest_inner_products(spark, monkeypatch):
     numbers = np.random.default_rng(5).integers(-40, 40, (400, 6))
     numbers[100:180] = numbers[100]  # ties
     rows = [(i, v) for i, v in enumerate(numbers.tolist())]
-    vectors = spark.createDataFrame([*rows, (None, [1] * 6), (900, None), (901, [None] * 6)], "vec_id bigint, vector array<bigint>")
+    monkeypatch.setattr(metric_tree, "TREES", 2)
+    odd = [*rows[:30], (None, [1] * 6), (900, None), (901, [None] * 6)]  # repeated rows, nulls
+    vectors = spark.createDataFrame([*rows, *odd], "vec_id bigint, vector array<bigint>")
+    vectors = vectors.withColumns({name: F.lit("clash") for name in ("id", "part", "score", "file")})
     found = metric_tree.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 5).collect()
     wanted = set()
     for q in range(0, 400, 20):
