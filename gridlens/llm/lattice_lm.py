@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from gridlens.llm.words import words_of
 
 #: Longest subword piece in bytes, and how often piece weights are re-estimated.
 PIECE_BYTES, ROUNDS = 16, 4
+#: Bytes of the longest words that are spelled together with others of their length.
+TOGETHER_BYTES = 64
 #: Count taken from each distinct word and given to spellings in pieces.
 DISCOUNT = 0.75
 #: Most frequent words, whose scores every task holds; those of all others are joined.
@@ -73,27 +76,34 @@ def _rolled(letters: np.ndarray) -> np.ndarray:
     return found.T
 
 
+def _known(hashes: np.ndarray, size: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are pieces of ``size`` bytes, and these pieces."""
+    known = pieces.hashes[size - 1]
+    rows = np.flatnonzero(pieces.filled[_slots(hashes)]) if len(known) else np.empty(0, np.int64)
+    if not len(rows):
+        return rows, rows
+    wanted = hashes[rows]
+    spot = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    same = known[spot] == wanted
+    return rows[same], spot[same] + pieces.starts[size - 1]
+
+
 def _arcs(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, list[tuple[int, int, np.ndarray, np.ndarray]]]]:
-    """Words of equal length together: their places, and arcs (start, end, words that have a piece there, the pieces).
+    """Words of equal length together, but for long ones: their places, and arcs (start, end, words that have a piece there, the pieces).
 
     Arcs are in order of their ends; those of single bytes, which all words have, come first for each end.
     """
     sizes = np.array([len(w) for w in words])
     powers = np.cumprod(np.append(np.uint64(1), np.full(PIECE_BYTES, _BASE)), dtype=np.uint64)
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes <= TOGETHER_BYTES]):
         at = np.flatnonzero(sizes == size)
         letters = np.frombuffer(b"".join(b" " + words[i] for i in at), np.uint8).reshape(len(at), size + 1)
         rolled, arcs = _rolled(letters), []
         for end in range(1, size + 2):
             for start in range(end - 1, max(0, end - PIECE_BYTES) - 1, -1):
-                known = pieces.hashes[end - start - 1]
-                wanted = rolled[:, end] - rolled[:, start] * powers[end - start]
-                rows = np.flatnonzero(pieces.filled[_slots(wanted)])
-                if len(rows) and len(known):
-                    wanted = wanted[rows]
-                    spot = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                    same = known[spot] == wanted
-                    arcs.append((start, end, rows[same], spot[same] + pieces.starts[end - start - 1]))
+                rows, found = _known(rolled[:, end] - rolled[:, start] * powers[end - start], end - start, pieces)
+                if len(rows):
+                    arcs.append((start, end, rows, found))
         yield at, arcs
 
 
@@ -115,11 +125,41 @@ def _forward(arcs: list[tuple[int, int, np.ndarray, np.ndarray]], weights: np.nd
     return reached
 
 
+def _arcs_of_one(word: bytes, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and pieces of all arcs of a long word, found for all its letters at once."""
+    letters = np.frombuffer(b" " + word, np.uint8)
+    hashes, found = np.zeros(len(letters) + 1, np.uint64), []
+    for size in range(1, min(PIECE_BYTES, len(letters)) + 1):
+        hashes = hashes[:-1] * _BASE + letters[size - 1 :] + np.uint64(1)
+        starts, piece = _known(hashes, size, pieces)
+        found.append((starts, starts + size, piece))
+    starts, ends, piece = map(np.concatenate, zip(*found, strict=True))
+    return starts, ends, piece
+
+
+def _forward_of_one(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """As :func:`_forward`, for the arcs of one word in any order."""
+    order = np.lexsort((-starts, ends))
+    reached, at, least, total = [0.0] * (int(ends.max()) + 1), 0, 0.0, 1.0
+    for start, end, weight in zip(starts[order].tolist(), ends[order].tolist(), weights[order].tolist(), strict=True):
+        if end == at:
+            total += math.exp(reached[start] + weight - least)
+        else:
+            reached[at] = least + math.log(total)
+            at, least, total = end, reached[start] + weight, 1.0
+    reached[at] = least + math.log(total)
+    return np.array(reached)
+
+
 def marginal(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Natural-log probability of each word, summed over all its segmentations."""
     found = np.empty(len(words))
     for at, arcs in _arcs(words, pieces):
         found[at] = _forward(arcs, pieces.weights, arcs[-1][1], len(at))[-1]
+    for i, word in enumerate(words):
+        if len(word) > TOGETHER_BYTES:
+            starts, ends, piece = _arcs_of_one(word, pieces)
+            found[i] = _forward_of_one(starts, ends, pieces.weights[piece])[-1]
     return found
 
 
@@ -142,6 +182,14 @@ def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
                 places.append(piece)
                 amounts.append(ratio * share[rows])
             left[start] = least + np.log(total)
+    for word in words:
+        if len(word) > TOGETHER_BYTES:
+            starts, ends, piece = _arcs_of_one(word, pieces)
+            weights, size = pieces.weights[piece], len(word) + 1
+            reached = _forward_of_one(starts, ends, weights)
+            left = _forward_of_one(size - ends, size - starts, weights)[::-1]
+            places.append(piece)
+            amounts.append(np.exp(reached[starts] + weights + left[ends] - reached[-1]))
     return np.bincount(np.concatenate(places), np.concatenate(amounts), len(pieces.weights))
 
 

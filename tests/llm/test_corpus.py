@@ -166,6 +166,19 @@ def test_marginal_sums_over_all_segmentations():
     assert np.allclose(lattice_lm.marginal(words, pieces), [by_hand(b" " + w) for w in words])
 
 
+def test_long_words_are_spelled_like_others(monkeypatch):
+    pieces = lattice_lm.read_pieces(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    pieces.weights = np.log(np.random.default_rng(3).dirichlet(np.ones(len(pieces.weights))))
+    words = [b"a", b"international", "größenwahn".encode(), b"\x00\xff", b"ab" * 30]
+    scores, counts = lattice_lm.marginal(words, pieces), lattice_lm.expected_counts(words, pieces)
+    monkeypatch.setattr(lattice_lm, "TOGETHER_BYTES", 0)
+    assert np.allclose(lattice_lm.marginal(words, pieces), scores)
+    assert np.allclose(lattice_lm.expected_counts(words, pieces), counts)
+    text = b"textwithoutanyspace" * 10_000
+    assert np.isfinite(lattice_lm.marginal([text], pieces)).all()
+    assert lattice_lm.expected_counts([text], pieces).sum() <= len(text) + 1
+
+
 def test_language_model(spark, texts):
     docs = table(spark, texts)
     rows = lattice_lm.score_documents(docs, "doc_id % 3 > 0", os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).collect()
