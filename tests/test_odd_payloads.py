@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from gridlens.operators.forecast import fit_forests, predict_forests
+from gridlens.operators.forests import fit_forests, predict_forests
 from gridlens.sources import payloads as PL
 from gridlens.streaming import refresh
 
@@ -63,4 +63,4 @@ def test_forests_do_not_depend_on_the_layout_of_their_rows(spark):
         models = fit_forests(rows.repartition(parts), ["x"], trees=5, depth=4)
         found.append(sorted((r["node_id"], r["x"], r["predicted"]) for r in predict_forests(models, rows, ["x"]).collect()))
     assert found[0] == found[1]
-    assert predict_forests({}, rows, ["x"]).count() == 0
+    assert predict_forests(models.limit(0), rows, ["x"]).count() == 0
