@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,7 +34,7 @@ def fit_forests(
     depth: int = 10,
     bins: int = 32,
     seed: int = 42,
-    per_task: int = 10,
+    per_task: int = 25,
 ) -> DataFrame:
     """Fit a forest to the rows of each key; every split considers all features.
 
@@ -57,8 +58,10 @@ def fit_forests(
         x, y = _matrix(rows, features), rows["_label"].to_numpy()
         order = np.lexsort([*x, y])
         x, y = x[:, order], y[order]
+        largest, binned = _binned(x, bins)
         first = rows["_batch"][0].as_py() * per_task
-        grown = [_grow(x, y, depth, bins, np.random.default_rng([seed, t])) for t in range(first, min(first + per_task, trees))]
+        rngs = [np.random.default_rng([seed, t]) for t in range(first, min(first + per_task, trees))]
+        grown = _grow(largest, binned, y, depth, rngs)
         columns = {k: [rows[k][0].as_py()] * len(grown) for k in keys}
         columns["tree"] = list(range(first, first + len(grown)))
         for i, name in enumerate(("feature", "threshold", "child", "value", "importance")):
@@ -74,48 +77,77 @@ def _matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
     return np.where(np.isnan(x), np.inf, x)
 
 
-def _grow(x: np.ndarray, y: np.ndarray, depth: int, bins: int, rng: np.random.Generator):
-    """One tree, grown level by level from sums of the labels in each node and bin."""
-    weight = np.bincount(rng.integers(len(y), size=len(y)), minlength=len(y))
-    rows = np.flatnonzero(weight)
+def _binned(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest value of each feature's bins, infinite for the last, and the bin of every value."""
+    edges = [np.unique(np.quantile(f, np.arange(1, bins) / bins, method="lower")) for f in x]
+    largest = np.stack([np.append(e, np.full(bins - len(e), np.inf)) for e in edges])
+    return largest, np.stack([np.searchsorted(e, f) for e, f in zip(edges, x, strict=True)])
+
+
+def _grow(largest: np.ndarray, binned: np.ndarray, y: np.ndarray, depth: int, rngs: Sequence[np.random.Generator]) -> list[list]:
+    """One tree for each random generator, all grown together, level by level, from sums of the labels in each node and bin."""
+    trees, size, bins = len(rngs), len(y), largest.shape[1]
+    weight = np.concatenate([np.bincount(rng.integers(size, size=size), minlength=size) for rng in rngs]).astype(float)
+    drawn = np.flatnonzero(weight)
+    tree, rows = np.arange(trees), drawn % size
+    at, weight = drawn // size, weight[drawn]
     mean, lowest, highest = y.mean(), y.min(), y.max()
-    weight = weight[rows]
     sums = weight * (y[rows] - mean)
-    edges = [np.unique(np.quantile(f, np.arange(1, bins) / bins, method="lower")) for f in x]
-    binned = np.stack([np.searchsorted(e, f[rows]) for e, f in zip(edges, x, strict=True)])
-    feature, threshold, child, value = [], [], [], []
-    importance = np.zeros(len(x))
-    at, nodes, seen = np.zeros(len(rows), int), 1, 0
+    importance, seen, levels = np.zeros((trees, len(binned))), np.zeros(trees, int), []
     for level in range(depth + 1):
+        nodes = len(tree)
         count, total = np.bincount(at, weight, nodes), np.bincount(at, sums, nodes)
         best, asks, cut = np.full(nodes, 1e-9), np.full(nodes, -1), np.zeros(nodes, int)
-        for f in range(len(x)) if level < depth else ():
-            place = at * bins + binned[f]
-            left_n = np.bincount(place, weight, nodes * bins).reshape(nodes, bins).cumsum(axis=1)[:, :-1]
-            left = np.bincount(place, sums, nodes * bins).reshape(nodes, bins).cumsum(axis=1)[:, :-1]
-            right_n, right = count[:, None] - left_n, total[:, None] - left
-            gain = left**2 / np.maximum(left_n, 1) + right**2 / np.maximum(right_n, 1)
-            gain = np.where((left_n > 0) & (right_n > 0), gain - (total**2 / count)[:, None], 0.0)
-            at_bin = gain.argmax(axis=1)
-            gain = gain[np.arange(nodes), at_bin]
-            better = gain > best
-            best[better], asks[better], cut[better] = gain[better], f, at_bin[better]
+        several = np.bincount(at, minlength=nodes) > 1  # a node of one row stays whole
+        if level < depth and several.any():
+            kept = several[at]
+            at, rows, weight, sums = at[kept], rows[kept], weight[kept], sums[kept]
+            best[several], asks[several], cut[several] = _best_splits(
+                (np.cumsum(several) - 1)[at], binned, rows, weight, sums, count[several], total[several], bins
+            )
         splits = asks >= 0
-        np.add.at(importance, asks[splits], best[splits])
-        children = np.where(splits, seen + nodes + 2 * (np.cumsum(splits) - 1), -1)
-        feature.append(asks)
-        threshold.append([edges[f][b] if f >= 0 else 0.0 for f, b in zip(asks, cut, strict=True)])
-        child.append(children)
-        value.append(np.clip(mean + total / count, lowest, highest))
-        seen += nodes
+        np.add.at(importance, (tree[splits], asks[splits]), best[splits])
+        seen += np.bincount(tree, minlength=trees)
+        pairs, earlier = np.cumsum(splits) - 1, np.cumsum(np.bincount(tree, splits, trees).astype(int))
+        children = np.where(splits, seen[tree] + 2 * (pairs - np.append(0, earlier)[tree]), -1)
+        levels.append((tree, asks, np.where(splits, largest[asks, cut], 0.0), children, np.clip(mean + total / count, lowest, highest)))
         if not splits.any():
             break
         kept = splits[at]
-        at, weight, sums, binned = at[kept], weight[kept], sums[kept], binned[:, kept]
-        at = children[at] - seen + (binned[asks[at], np.arange(len(at))] > cut[at])
-        nodes = 2 * int(splits.sum())
-    share = importance / importance.sum() if importance.any() else importance
-    return [np.concatenate(c) for c in (feature, threshold, child, value)] + [share]
+        at, rows, weight, sums = at[kept], rows[kept], weight[kept], sums[kept]
+        at = 2 * pairs[at] + (binned[asks[at], rows] > cut[at])
+        tree = np.repeat(tree[splits], 2)
+    tree, *columns = map(np.concatenate, zip(*levels, strict=True))
+    shares = [i / i.sum() if i.any() else i for i in importance]
+    return [[*(c[tree == t] for c in columns), shares[t]] for t in range(trees)]
+
+
+def _best_splits(at, binned, rows, weight, sums, count, total, bins):
+    """The largest gain of each node from a split, its feature (-1: none gains) and the last bin of its left side.
+
+    Deep nodes are many and hold few rows, so gains are only computed for bins that hold rows of their node.
+    """
+    nodes, whole = len(count), total * total / count
+    best, asks, cut = np.full(nodes, 1e-9), np.full(nodes, -1), np.zeros(nodes, int)
+    node_of, all_gains = np.tile(np.arange(nodes), bins), np.zeros((bins, nodes))
+    for f, codes in enumerate(binned):
+        gains = all_gains[: codes.max() + 1]
+        place = codes[rows] * nodes + at
+        left_n, left = np.bincount(place, weight, gains.size), np.bincount(place, sums, gains.size)
+        filled = np.flatnonzero(left_n > 0)
+        for running in left_n.reshape(gains.shape), left.reshape(gains.shape):
+            for before, here in zip(running, running[1:], strict=False):
+                here += before
+        node, left_n, left = node_of[filled], left_n[filled], left[filled]
+        right_n, right = count[node] - left_n, total[node] - left
+        gain = left * left / left_n + right * right / np.maximum(right_n, 1) - whole[node]
+        gains.ravel()[filled] = np.where(right_n > 0, gain, 0.0)
+        most = gains.max(axis=0)
+        better = np.flatnonzero(most > best)
+        best[better], asks[better] = most[better], f
+        cut[better] = (gains[:, better] == most[better]).argmax(axis=0)
+        gains.ravel()[filled] = 0.0
+    return best, asks, cut
 
 
 def predict_forests(forests: DataFrame, rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ("node_id",)) -> DataFrame:
@@ -128,8 +160,11 @@ def predict_forests(forests: DataFrame, rows: DataFrame, features: Sequence[str]
             return given.select(names).slice(0, 0).append_column("predicted", pa.array([], pa.float64()))
         x, total, every = _matrix(given, features), np.zeros(len(given)), np.arange(len(given))
         lowest, highest = np.inf, -np.inf
-        for tree in trees.sort_by("tree").select(["feature", "threshold", "child", "value"]).to_pylist():
-            feature, threshold, child, value = map(np.array, tree.values())
+        columns = trees.sort_by("tree").select(["feature", "threshold", "child", "value"]).combine_chunks().columns
+        ends = np.cumsum(pc.list_value_length(columns[0]).to_numpy())
+        columns = [pc.list_flatten(c).to_numpy() for c in columns]
+        for first, end in zip([0, *ends[:-1]], ends, strict=True):
+            feature, threshold, child, value = (c[first:end] for c in columns)
             at = np.zeros(len(given), int)
             while (inner := feature[at] >= 0).any():
                 at = np.where(inner, child[at] + (x[feature[at], every] > threshold[at]), at)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridlens.operators import forecast as FC
+from gridlens.operators import forests as trees
 from gridlens.operators.forests import fit_forests, importance_table, predict_forests
 from gridlens.plans import forecast
 from gridlens.sources.sinks import write_table
@@ -58,6 +59,28 @@ def test_forests_beat_the_mean_and_depend_on_rows_alone(spark, scratch):
         assert abs(g.importance.sum() - 1.0) < 1e-9 and sorted(g["rank"]) == [1, 2, 3, 4]
 
 
+def test_trees_grown_together_equal_trees_grown_alone():
+    rng = np.random.default_rng(8)
+    x, y = np.round(rng.normal(size=(3, 400)), 1), np.round(rng.normal(size=400), 2)
+    largest, binned = trees._binned(x, 16)
+
+    def grown(*seeds):
+        return trees._grow(largest, binned, y, 7, [np.random.default_rng(s) for s in seeds])
+
+    together = grown(1, 2, 3)
+    for tree, alone in zip(together, [grown(s)[0] for s in (1, 2, 3)], strict=True):
+        assert all(np.array_equal(a, b) for a, b in zip(tree, alone, strict=True))
+    # The first split is the best of all: no other leaves a smaller squared error.
+    drawn = np.random.default_rng(1).integers(400, size=400)
+    x, y = x[:, drawn], y[drawn]
+
+    def error(f, at):
+        return sum(part.var() * len(part) for part in (y[x[f] <= at], y[x[f] > at]) if len(part))
+
+    feature, threshold = together[0][0][0], together[0][1][0]
+    assert error(feature, threshold) <= min(error(f, at) for f in range(3) for at in largest[f]) + 1e-9
+
+
 def test_forest_of_equal_labels_and_missing_features(spark):
     rows = [(1, None if i % 2 else 1.0, 5.0) for i in range(20)] + [(2, float(i % 2) if i % 2 else None, float(i % 2)) for i in range(20)]
     df = spark.createDataFrame(rows, "node_id bigint, x double, label double")
