@@ -49,8 +49,12 @@ class WordTable:
         self.spaced = np.array([pieces.get(i, "").startswith("Ġ") for i in range(max(pieces, default=-1) + 1)])
         self.mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
         frequent = frequent if frequent is not None else pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
-        self.words = frequent["word"].combine_chunks()
-        self.ids, self.sizes = _laid_out(frequent["ids"].to_pylist())
+        self.words, self.ids = frequent["word"].combine_chunks(), _id_lists(frequent["ids"].combine_chunks())
+
+    def encode_column(self, words: pa.Array) -> pa.Array:
+        """:meth:`encode_words` for a column.  Few words are encoded at once, as the tokenizer notes much about each."""
+        parts = (words.slice(i, 10_000).to_pylist() for i in range(0, len(words), 10_000))
+        return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(self.encode_words(part), pa.binary()) for part in parts)])
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, as bytes of unsigned 32-bit integers."""
@@ -86,25 +90,25 @@ class WordTable:
         lists = split_words(texts, self.before)
         coded, bounds = lists.values.dictionary_encode(), lists.offsets.to_numpy()
         at = pc.index_in(coded.dictionary, value_set=self.words)
-        new = coded.dictionary.filter(at.is_null()).to_pylist()
-        ids, sizes = _laid_out(self.encode_words(new))
-        parts, sizes = [self.ids, ids], np.concatenate([self.sizes, sizes])
-        place = at.fill_null(-1).to_numpy().astype(np.int64)
+        new = coded.dictionary.filter(at.is_null())
+        known = [self.ids, _id_lists(self.encode_column(new))]
+        place = at.fill_null(-1).to_numpy().astype(np.int32)
         place[place < 0] = len(self.words) + np.arange(len(new))
         place = place[coded.indices.to_numpy()]
         if self.before:  # nothing stands in front of a text's first word
             first = self.tokenizer.encode_batch_fast(lists.values.take(lists.offsets[:-1]).to_pylist(), add_special_tokens=False)
-            place[bounds[:-1]] = len(sizes) + np.arange(len(texts))
-            ids, own = _laid_out([np.array(x.ids, np.uint32).tobytes() for x in first])
-            parts, sizes = [*parts, ids], np.concatenate([sizes, own])
-        starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
-        ends = np.cumsum(sizes)
-        return np.concatenate(parts)[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])], ends[bounds[1:] - 1]
+            place[bounds[:-1]] = len(self.words) + len(new) + np.arange(len(texts))
+            known.append(_id_lists(pa.array([np.array(x.ids, np.uint32).tobytes() for x in first], pa.binary())))
+        ids = pa.concat_arrays(known).take(pa.array(place))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:]].astype(np.int64)
 
 
-def _laid_out(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words, end to end, and the number of each word's ids."""
-    return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+def _id_lists(ids: pa.Array) -> pa.Array:
+    """Lists of ids from their bytes."""
+    _, offsets, data = ids.buffers()
+    offsets = np.frombuffer(offsets or b"\0" * 4, np.int32)[ids.offset : ids.offset + len(ids) + 1]
+    values = np.frombuffer(data or b"", np.uint32, offsets[-1] // 4)
+    return pa.ListArray.from_arrays(pa.array(offsets // 4), pa.array(values))
 
 
 def split_words(texts: list[str], before: str = "") -> pa.ListArray:
@@ -154,14 +158,14 @@ def frequent_words(texts: DataFrame, tokenizer: str, before: str = "", most: int
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(load_tokenizer(tokenizer), before)
         for batch in batches:
-            ids = table.encode_words(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), table.encode_column(batch.column("word"))], ["word", "ids"])
 
     words = stored(texts.mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
     sizes = Window.orderBy(F.desc("n"))  # one row per frequency
     enough = words.groupBy("n").count().withColumn("words", F.sum("count").over(sizes)).where(F.col("words") <= most)
     least = enough.agg(F.min("n")).first()[0]
-    return words.where(F.col("n") >= F.lit(least)).select("word").mapInArrow(coded, "word string, ids binary").toArrow()
+    found = words.where(F.col("n") >= F.lit(least)).select("word").mapInArrow(coded, "word string, ids binary").toArrow()
+    return found.combine_chunks()  # so that tasks need not copy it
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -179,7 +183,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
         table = WordTable(load_tokenizer(tokenizer), frequent=shared.value)
         for batch in batches:
             others, done = [c for c in batch.schema.names if c != text_col], 0
-            for texts in text_groups(batch.column(text_col)):
+            for texts in text_groups(batch.column(text_col), 1 << 22):
                 found, ends = table.encode(texts)
                 ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(found.view(np.int32)))
                 rows = batch.slice(done, len(texts))
@@ -201,9 +205,13 @@ def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: s
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_tokenizer(tokenizer)
-        pieces = [model.id_to_token(i) for i in range(model.get_vocab_size())]
+        pieces = pa.array([model.id_to_token(i) for i in range(model.get_vocab_size())])
         for batch in batches:
-            texts = [" ".join(map(pieces.__getitem__, x.as_py() or [])) for x in batch.column(ids_col)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+            for first in range(0, batch.num_rows, 500):
+                rows = batch.slice(first, 500)
+                ids = rows.column(ids_col)
+                ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(), dtype=np.int32)
+                words = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pieces.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(words, " ")], [*rows.schema.names, text_col])
 
     return kept.mapInArrow(read, StructType([*kept.schema, StructField(text_col, StringType())]))

@@ -100,6 +100,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, before):
         assert [x.tolist() for x in np.split(ids, ends[:-1])] == wanted
 
 
+def test_columns_of_words_are_encoded_part_by_part(monkeypatch):
+    table = bpe.WordTable(Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json")))
+    words, sizes, encode_words = [f"w{i}" for i in range(25_000)], [], table.encode_words
+    monkeypatch.setattr(table, "encode_words", lambda part: sizes.append(len(part)) or encode_words(part))
+    assert table.encode_column(pa.array(words)).to_pylist() == encode_words(words)
+    assert max(sizes) <= 10_000
+
+
 def test_token_files(spark, texts, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 100)
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
