@@ -2,9 +2,10 @@
 
 Readings are long: one row per node, interval, production type and flow direction, with
 exact repeats and both directions for pumped storage.  The mix is two nested aggregates
-(per source, then per interval), each pre-aggregated on the map side, so repeated rows
-collapse before they shuffle and a node with a large share of the rows is spread over its
-intervals.
+(per source, then per interval).  Nearly every reading is a group of its own, so the rows are
+dealt by node and interval first: aggregating them where they are read would hold all groups of
+a file in one task, however large it is.  One shuffle serves both aggregates, and a node with a
+large share of the rows is spread over its intervals.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ def source_means(readings: DataFrame) -> DataFrame:
     r = readings.where(F.col("quantity_mw").isNotNull()).select(
         "node_id", "timestamp_utc", F.coalesce(F.col("psr_type"), F.lit(UNKNOWN)).alias("psr_type"), "quantity_mw"
     )
-    return r.groupBy("node_id", "timestamp_utc", "psr_type").agg(F.avg("quantity_mw").alias("mw"))
+    # A fixed number of tasks, as few large ones would each hold many groups.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return r.repartition(tasks, "node_id", "timestamp_utc").groupBy("node_id", "timestamp_utc", "psr_type").agg(
+        F.avg("quantity_mw").alias("mw")
+    )
 
 
 def generation_by_source(readings: DataFrame) -> DataFrame:

@@ -83,3 +83,9 @@ def test_tables_are_read_with_pruned_columns(spark, sf001):
     schema = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "unit" not in schema and "resolution" not in schema
     assert tables.read_table(spark, sf001, "dayahead_prices", ["node_id"]).columns == ["node_id"]
+
+
+def test_generation_readings_are_dealt_before_they_are_aggregated(spark, sf001):
+    final = _plan(generation.generation_by_source(spark, sf001)).split("== Initial Plan ==")[-1]
+    read = final[final.index("Exchange"):]
+    assert final.count("Exchange hashpartitioning") == 1 and "Aggregate" not in read
