@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.functions.codes import UNKNOWN, source_name
 from gridlens.functions.rounding import pct, rnd
 from gridlens.operators import features as FT
 from gridlens.operators import generation as G
@@ -69,7 +70,8 @@ def store_wide_mix(readings: DataFrame, path: str) -> DataFrame:
     """
     by_source = G.generation_by_source(readings)
     # The names are the published production types, and any unknown code as it is.
-    sources = sorted(r[0] for r in by_source.select("source").distinct().collect())
+    read = readings.where(F.col("quantity_mw").isNotNull()).select(source_name(F.coalesce("psr_type", F.lit(UNKNOWN))).alias("source"))
+    sources = sorted(r[0] for r in read.distinct().collect())
     wide = G.generation_mix_wide(by_source, sources).withColumn("date", F.to_date("timestamp_utc"))
     write_partitioned(wide, path, ["date"])
     table = readings.sparkSession.read.option("mergeSchema", "true").parquet(path)
