@@ -7,6 +7,8 @@ each bid is compared with its hour's history through an equi-join on (node, hour
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,18 +97,28 @@ def prices_before(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     return found.where(F.size("past") > 0).drop("_all")
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it occurs there, also inside lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def quantile_of(values: Column, q: float) -> Column:
     """The ``q`` quantile of an array without nulls, interpolated between its neighbours."""
-    ordered, place = F.array_sort(values), F.lit(q) * (F.size(values) - 1)
-    low, high = F.get(ordered, F.floor(place).cast("int")), F.get(ordered, F.ceil(place).cast("int"))
-    return low + (high - low) * (place - F.floor(place))
+    place = F.lit(q) * (F.size(values) - 1)
+
+    def interpolated(ordered: Column) -> Column:
+        low, high = F.get(ordered, F.floor(place).cast("int")), F.get(ordered, F.ceil(place).cast("int"))
+        return low + (high - low) * (place - F.floor(place))
+
+    return _computed_once(F.sort_array(values), interpolated)
 
 
 def deviation_of(values: Column) -> Column:
     """Sample deviation of an array without nulls; null for a single value."""
     n = F.size(values)
     mean = F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / n
-    return F.sqrt(F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)), n - 1))
+    squares = _computed_once(mean, lambda m: F.aggregate(values, F.lit(0.0), lambda a, x: a + (x - m) * (x - m)))
+    return F.sqrt(F.try_divide(squares, n - 1))
 
 
 def recommend_from_past(forecasts: DataFrame, band: float = 0.5, factor: float = 0.85, q: float = 0.25) -> DataFrame:

@@ -1,11 +1,13 @@
 """Bid models over time on made-up features, and the laws of the bid reports on landed tables."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.operators import bidding
 from gridlens.operators.forecast import BID_FEATURES
 from gridlens.plans import bid_models, forecast
 
@@ -63,3 +65,18 @@ def test_reports_from_stored_models(spark, sf001, tmp_path):
     assert (near_limit | (expected == report["risk"])).all()
     last = rows[rows["date"] == dt.date(2025, 12, 31)].set_index("hour")["ptf_forecast"].sort_index()
     assert (last == report.set_index("hour")["ptf_forecast"].sort_index()[last.index]).all()
+
+
+def test_report_work_grows_with_the_history(spark):
+    # So many prices that comparing each with a freshly computed mean or quantile would take minutes.
+    prices = np.round(np.random.default_rng(2).normal(100, 30, size=60_000), 2)
+    row = spark.range(1).select(
+        F.lit(1).alias("node_id"), F.lit("2025-12-01").cast("date").alias("date"), F.lit(3).alias("hour"), F.lit(90.0).alias("f")
+    ).crossJoin(spark.createDataFrame([(prices.tolist(),)], "past array<double>"))
+    started = time.monotonic()
+    report = bidding.recommend_from_past(row).first()
+    assert time.monotonic() - started < 30
+    bid = min(90 * 0.85, np.quantile(prices, 0.25))
+    assert report["safe_bid"] == pytest.approx(np.quantile(prices, 0.25))
+    assert report["upper_bound"] == round(90 + 0.5 * prices.std(ddof=1))
+    assert report["acceptance_pct"] == pytest.approx(100 * np.mean(prices >= bid), abs=0.051)
