@@ -24,6 +24,9 @@ TREE_SCHEMA = (
     "tree int, feature array<int>, threshold array<double>, child array<int>, value array<double>, importance array<double>"
 )
 
+#: Trees grown together: enough for long array operations, few enough for their sums to stay in the processor's cache.
+TOGETHER = 5
+
 
 def fit_forests(
     train: DataFrame,
@@ -61,7 +64,8 @@ def fit_forests(
         largest, binned = _binned(x, bins)
         first = rows["_batch"][0].as_py() * per_task
         rngs = [np.random.default_rng([seed, t]) for t in range(first, min(first + per_task, trees))]
-        grown = _grow(largest, binned, y, depth, rngs)
+        few = [rngs[i : i + TOGETHER] for i in range(0, len(rngs), TOGETHER)]
+        grown = [tree for some in few for tree in _grow(largest, binned, y, depth, some)]
         columns = {k: [rows[k][0].as_py()] * len(grown) for k in keys}
         columns["tree"] = list(range(first, first + len(grown)))
         for i, name in enumerate(("feature", "threshold", "child", "value", "importance")):
@@ -125,28 +129,30 @@ def _grow(largest: np.ndarray, binned: np.ndarray, y: np.ndarray, depth: int, rn
 def _best_splits(at, binned, rows, weight, sums, count, total, bins):
     """The largest gain of each node from a split, its feature (-1: none gains) and the last bin of its left side.
 
-    Deep nodes are many and hold few rows, so gains are only computed for bins that hold rows of their node.
+    Deep nodes are many and hold few rows, so gains are only computed for bins that hold rows of their node,
+    and only gains above the node's best so far are looked at again.
     """
     nodes, whole = len(count), total * total / count
     best, asks, cut = np.full(nodes, 1e-9), np.full(nodes, -1), np.zeros(nodes, int)
-    node_of, all_gains = np.tile(np.arange(nodes), bins), np.zeros((bins, nodes))
+    node_of, place = np.tile(np.arange(nodes), bins), np.empty(len(rows), int)
     for f, codes in enumerate(binned):
-        gains = all_gains[: codes.max() + 1]
-        place = codes[rows] * nodes + at
-        left_n, left = np.bincount(place, weight, gains.size), np.bincount(place, sums, gains.size)
+        shape = codes.max() + 1, nodes
+        np.take(codes * nodes, rows, out=place, mode="clip")
+        place += at
+        left_n, left = np.bincount(place, weight, shape[0] * nodes), np.bincount(place, sums, shape[0] * nodes)
         filled = np.flatnonzero(left_n > 0)
-        for running in left_n.reshape(gains.shape), left.reshape(gains.shape):
+        for running in left_n.reshape(shape), left.reshape(shape):
             for before, here in zip(running, running[1:], strict=False):
                 here += before
         node, left_n, left = node_of[filled], left_n[filled], left[filled]
         right_n, right = count[node] - left_n, total[node] - left
         gain = left * left / left_n + right * right / np.maximum(right_n, 1) - whole[node]
-        gains.ravel()[filled] = np.where(right_n > 0, gain, 0.0)
-        most = gains.max(axis=0)
-        better = np.flatnonzero(most > best)
-        best[better], asks[better] = most[better], f
-        cut[better] = (gains[:, better] == most[better]).argmax(axis=0)
-        gains.ravel()[filled] = 0.0
+        better = np.flatnonzero((gain > best[node]) & (right_n > 0))
+        filled, node, gain = filled[better], node[better], gain[better]
+        np.maximum.at(best, node, gain)
+        # The first of equal bins counts: it is written last.
+        most = np.flatnonzero(gain == best[node])[::-1]
+        asks[node[most]], cut[node[most]] = f, filled[most] // nodes
     return best, asks, cut
 
 

@@ -80,3 +80,11 @@ def test_report_work_grows_with_the_history(spark):
     assert report["safe_bid"] == pytest.approx(np.quantile(prices, 0.25))
     assert report["upper_bound"] == round(90 + 0.5 * prices.std(ddof=1))
     assert report["acceptance_pct"] == pytest.approx(100 * np.mean(prices >= bid), abs=0.051)
+
+
+def test_delivery_day_report_reads_its_inputs_once(spark, sf001):
+    report = forecast.bid_report(spark, sf001)
+    # Training has read the tables; the report itself goes on from what was kept, and from the stored trees.
+    files = report.inputFiles()
+    assert files and not any("landed_payloads" in f or "dayahead_prices" in f for f in files)
+    assert report.count() == 24
